@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-PACKAGES = ("sources", "plans", "quality", "reports", "streaming", "mining")
+PACKAGES = ("sources", "plans", "quality", "reports", "streaming", "mining", "models")
 
 
 def package_queries(package: str) -> dict[str, Query]:

@@ -5,7 +5,8 @@ import pytest
 from starloom.operators import joins
 from starloom.runtime.session import build_session
 from starloom.sources.warehouse import Warehouse
-from tests.support import session_settings
+from tests.messy_market import messy_market
+from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,16 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_market())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

@@ -3,11 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from starloom.schemas import EXTRACT_LINES, ORDER_FEED, RAW_ORDERS
+from starloom.schemas import RAW_ORDERS
 from starloom.sources.delimited import HEADER
 
 ODD_IDS = [None, "", " ", "9", "10", "É", "\N{GRINNING FACE}", "\N{HALFWIDTH KATAKANA LETTER A}", "#1", "NULL"]
@@ -23,19 +19,17 @@ ODD_LINES = ["", " ", "\t", ",", "short", '"open', HEADER, "," * 22, "," * 30, '
 ODD_NUMBERS = ["", r"\N", " 1.5 ", "+2e3", ".5", "5.", "1d", "NaN", "Infinity", "0x10", "\t1", '"9,9"', '"7"', "$9"]
 
 
-def write_messy_market(folder, seed=0):
-    """Write the four input tables into a folder."""
+def messy_market(seed=0):
+    """The rows of the four input tables, in no order."""
     rng = random.Random(seed)
     raw = _items(rng, 600)
     tables = {
-        "raw_orders": (raw, RAW_ORDERS),
-        "prior_orders": (rng.sample(raw, 200) + _items(rng, 60), RAW_ORDERS),
-        "order_feed": (_messages(rng), ORDER_FEED),
-        "extract_lines": (_lines(rng), EXTRACT_LINES),
+        "raw_orders": raw,
+        "prior_orders": rng.sample(raw, 200) + _items(rng, 60),
+        "order_feed": _messages(rng),
+        "extract_lines": _lines(rng),
     }
-    for name, (rows, schema) in tables.items():
-        rng.shuffle(rows)
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), f"{folder}/{name}.parquet")
+    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
 def _items(rng, count, start=datetime(2022, 11, 1), step=timedelta(hours=37), steps=500):

@@ -8,12 +8,19 @@ from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.schemas import ORDER_FEED, RAW_ORDERS
+from starloom.schemas import EXTRACT_LINES, ORDER_FEED, RAW_ORDERS
+from starloom.sqlspec import with_definitions
 
-INPUT_TABLES = ("raw_orders", "prior_orders", "extract_lines", "order_feed")
+INPUT_TABLES = {
+    "raw_orders": RAW_ORDERS,
+    "prior_orders": RAW_ORDERS,
+    "extract_lines": EXTRACT_LINES,
+    "order_feed": ORDER_FEED,
+}
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -52,6 +59,13 @@ def feed_frame(spark, rows):
     return frame(spark, rows, ORDER_FEED)
 
 
+def write_tables(folder, **rows):
+    """Make ``folder`` a data folder. Tables that are not given are empty."""
+    for table, schema in INPUT_TABLES.items():
+        pq.write_table(pa.Table.from_pylist(rows.get(table, []), to_arrow_schema(schema)), f"{folder}/{table}.parquet")
+    return str(folder)
+
+
 def rows_of(rows, *columns):
     """The rows of a DataFrame or list as tuples in a fixed order, nulls first."""
     if not isinstance(rows, list):
@@ -78,6 +92,12 @@ def duckdb_over(data_dir):
     return connection
 
 
+def sql_rows(data_dir, statement):
+    """The rows of a DuckDB statement, which may use the shared definitions."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(with_definitions(statement)).fetchall()
+
+
 def assert_matches_sql(result, statement, data_dir):
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(statement)
@@ -86,6 +106,10 @@ def assert_matches_sql(result, statement, data_dir):
         assert_same_rows(result, expected.fetchall())
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def stored_files(location):
     """The data files under a local folder, with their contents."""
     paths = Path(urlparse(str(location)).path).rglob("*")

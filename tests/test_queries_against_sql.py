@@ -4,9 +4,9 @@ from importlib import resources
 
 import pytest
 
+from starloom.plans.checks import EmptyTableError
 from starloom.registry import PACKAGES, package_queries
 from starloom.sqlspec import spec_sql
-from tests.messy_market import write_messy_market
 from tests.support import assert_matches_sql
 
 SPECIFIED = [
@@ -17,13 +17,6 @@ SPECIFIED = [
 ]
 
 
-@pytest.fixture(scope="module")
-def messy_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("messy")
-    write_messy_market(folder)
-    return str(folder)
-
-
 @pytest.mark.parametrize("query, statement", SPECIFIED)
 def test_on_sample_data(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)
@@ -32,3 +25,13 @@ def test_on_sample_data(spark, data_dir, query, statement):
 @pytest.mark.parametrize("query, statement", SPECIFIED)
 def test_on_messy_data_with_the_plans_for_large_inputs(spark, as_if_large, messy_dir, query, statement):
     assert_matches_sql(query(spark, messy_dir), statement, messy_dir)
+
+
+@pytest.mark.parametrize("query, statement", SPECIFIED)
+def test_on_empty_tables(spark, empty_dir, query, statement):
+    try:
+        result = query(spark, empty_dir)
+    except EmptyTableError:
+        assert query.__name__ in ("nightly_warehouse_load", "star_publish_under_readers")
+    else:
+        assert_matches_sql(result, statement, empty_dir)
