@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_null_safe
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import shuffle_partitions
 
 _SLICE, _ROW = "_slice", "_row"
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -152,7 +153,9 @@ class OrderedGroups:
     def with_measures(self, **measures: Measure) -> "OrderedGroups":
         """Add one new column per measure."""
         piece = [*self.groups, _SLICE]
-        carried = join_null_safe(self.sliced, F.broadcast(self._carries(measures)), piece, "left")
+        # One slice to each task; hashing would give some tasks several and others none.
+        placed = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
+        carried = join_null_safe(placed, F.broadcast(self._carries(measures)), piece, "left")
         in_slice = Window.partitionBy(*piece).orderBy(_ROW)
         results = {name: measure.result(F.col(name), in_slice) for name, measure in measures.items()}
         return replace(self, sliced=carried.withColumns(results))

@@ -33,14 +33,16 @@ def verify_star(warehouse: Warehouse) -> None:
         log.info("%s.%s has rows", warehouse.database, table)
 
 
-def verification_report(warehouse: Warehouse) -> dict[str, str]:
-    """``OK`` or ``FAIL`` for each table that :func:`verify_star` gets to."""
+def verification_report(warehouse: Warehouse) -> DataFrame:
+    """``table_name`` and ``status``, ``OK`` or ``FAIL``, for each table that :func:`verify_star` gets to."""
     tables = list(STAR_TABLES)
+    statuses = ["OK"] * len(tables)
     try:
         verify_star(warehouse)
     except EmptyTableError as error:
-        return {**dict.fromkeys(tables[: tables.index(error.table)], "OK"), error.table: "FAIL"}
-    return dict.fromkeys(tables, "OK")
+        statuses[tables.index(error.table) :] = ["FAIL"]
+    report = F.map_from_arrays(F.lit(tables[: len(statuses)]), F.lit(statuses))
+    return warehouse.spark.range(1).select(F.explode(report).alias("table_name", "status"))
 
 
 def row_counts(warehouse: Warehouse) -> DataFrame:

@@ -126,5 +126,5 @@ def folder_label(file_name: Column | str) -> Column:
 def _delivered_name() -> Column:
     """The name under which a line's file was delivered: that in its landing label, or else its own."""
     label = F.regexp_extract("_metadata.file_path", r"/file=(-[^/]*)/piece=[^/]+/[^/]+\z", 1)
-    name = F.url_decode(F.translate(F.substr(label, F.lit(2)), "~!", "%*"))
-    return F.when(label != "", name).otherwise(F.col("_metadata.file_name"))
+    own = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.when(label != "", F.translate(F.substr(label, F.lit(2)), "~!", "%*")).otherwise(own))

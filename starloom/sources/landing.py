@@ -13,7 +13,17 @@ from starloom.sources.delimited import HEADER, NULL_MARKER, folder_label, read_d
 
 LINES_PER_PIECE = 500_000
 
-_LANDED_ENTRY = re.compile(r"part-\d+-.*\.txt|file=-.*")
+_LANDED_ENTRY = re.compile(r"part-\d+-.*\.(csv|txt)|file=-.*")
+
+# Quoting cannot be switched off, so its characters are set to one that no landed value holds.
+_VERBATIM_CSV = {
+    **dict.fromkeys(("quote", "escape", "comment"), "\r"),
+    "header": True,
+    "nullValue": NULL_MARKER,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def land_rows(rows: DataFrame, folder: str) -> DataFrame:
@@ -24,9 +34,7 @@ def land_rows(rows: DataFrame, folder: str) -> DataFrame:
     texts = [F.col(name) for name, kind in rows.dtypes if kind == "string"]
     faults = F.array(*(text.rlike(r"[,\r\n]") | (text == NULL_MARKER) for text in texts))
     unfit = F.coalesce(F.array_contains(faults, True), F.lit(False))
-    fields = F.array(*(F.col(name).cast("string") for name in rows.columns))
-    lines = rows.where(~unfit).select(F.array_join(fields, ",", NULL_MARKER).alias("line_text"))
-    _land_under_header(lines, ",".join(rows.columns), folder)
+    _replacing_writer(rows.where(~unfit), folder).options(**_VERBATIM_CSV).csv(folder)
     return rows.where(unfit)
 
 
@@ -35,7 +43,9 @@ def land_files(spark: SparkSession, source: str, folder: str) -> None:
     source_path, landing_path = (f"{files.qualified(spark, path)}/" for path in (source, folder))
     if source_path.startswith(landing_path) or landing_path.startswith(source_path):
         raise ValueError(f"the source {source} and the landing folder {folder} must not hold each other")
-    _land_under_header(read_data_lines(spark, source), HEADER, folder)
+    # Each task of the scan writes one file, so its first line brings the header along.
+    text = F.concat(F.when(row_in_partition() == 0, f"{HEADER}\n").otherwise(""), "line_text")
+    _replacing_writer(read_data_lines(spark, source).select(text), folder).text(folder)
 
 
 def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -61,12 +71,6 @@ def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_P
     _replacing_writer(ordered.drop("line_no"), folder).partitionBy("file", "piece").text(folder)
 
 
-def _land_under_header(lines: DataFrame, header: str, folder: str) -> None:
-    """Each task writes one file, so the first row of each task brings the header along."""
-    text = F.when(row_in_partition() == 0, F.concat(F.lit(f"{header}\n"), "line_text")).otherwise(F.col("line_text"))
-    _replacing_writer(lines.select(text), folder).text(folder)
-
-
 def _replacing_writer(text: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces the last landing. A folder that holds anything else is refused."""
     foreign = [name for name in files.list_names(text.sparkSession, folder) if not _LANDED_ENTRY.fullmatch(name)]

@@ -22,15 +22,14 @@ _DAYS = "sale_date date, category string, items bigint, revenue_cents bigint"
 class DailyCategorySales(BatchwiseJob):
     """Daily items and revenue from the newest version of each order.
 
-    ``categories`` maps ``product_id`` to ``category`` and is read for every batch, so it should be a stored
-    table. The log keeps the category that a message was counted under, which is where it is taken back.
+    Categories come from the warehouse's ``dim_product``, and are null for products that it lacks. The log keeps
+    the category that a message was counted under, so it is taken back there even after a nightly load.
     """
 
     name = "daily_category_sales"
 
-    def __init__(self, warehouse: Warehouse, categories: DataFrame):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._categories = categories
         self._log = MessageLog(warehouse, f"{self.name}_messages", _MESSAGES)
         self._days = UpsertTable(warehouse, self.name, _DAYS, ["sale_date", "category"])
 
@@ -46,7 +45,8 @@ class DailyCategorySales(BatchwiseJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        categories = lookup(self._categories, batch.select("product_id").distinct(), "product_id", "semi")
+        products = self.warehouse.read("dim_product").selectExpr("product_id", "product_category_name AS category")
+        categories = lookup(products, batch.select("product_id").distinct(), "product_id", "semi")
         categorized = materialize(lookup(batch, categories, "product_id", "left"))
         changes = self._changes(self._log.admit(categorized, batch_id).fresh, batch_id)
         days = (

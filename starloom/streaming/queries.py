@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.sales import product_categories
+from starloom.plans.refresh import load_tables
 from starloom.sources.inputs import extract_lines, order_feed, raw_orders
 from starloom.sources.landing import land_lines
 from starloom.sources.warehouse import Warehouse
@@ -37,8 +37,8 @@ def stream_dim_seller_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily sales per category live from the feed, with the categories of the full extract."""
     warehouse = Warehouse.scratch(spark)
-    categories = warehouse.overwrite("product_categories", product_categories(raw_orders(spark, data_dir)))
-    return replay_rows(DailyCategorySales(warehouse, categories), order_feed(spark, data_dir))
+    load_tables(warehouse, raw_orders(spark, data_dir), ["dim_product"])
+    return replay_rows(DailyCategorySales(warehouse), order_feed(spark, data_dir))
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
