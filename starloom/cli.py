@@ -72,7 +72,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _declare_raw(spark: SparkSession, args: Namespace) -> None:
     """Declare the raw table over the landed files, and count its rows."""
     warehouse = _warehouse(spark, args)
-    declare_raw_table(warehouse, landing_folder(args.location))
+    declare_raw_table(warehouse, landing_folder(warehouse))
     _print_counts({RAW_TABLE: warehouse.read(RAW_TABLE).count()})
 
 

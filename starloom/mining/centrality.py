@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.mining.baskets import accompanied_items, basket_items
-from starloom.operators.joins import hot_keys, lookup, pair_key, salted_join, tiled_join
+from starloom.operators.joins import hot_keys, lookup, lookup_all, pair_key, salted_join, tiled_join
 from starloom.operators.relational import union_all
 from starloom.runtime.scratch import materialize
 
@@ -25,25 +25,29 @@ def copurchase_rank(raw: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 
 def _page_rank(items: DataFrame, iterations: int, damping: float) -> DataFrame:
+    # Numbers stand in for the text ids, since every iteration sorts and shuffles them. Storing fixes them.
     products = materialize(
-        items.groupBy("product_id").agg((1 / F.sum(F.col("size") - 1)).alias("pays"), F.count("*").alias("baskets"))
+        items.groupBy("product_id")
+        .agg((1 / F.sum(F.col("size") - 1)).alias("pays"), F.count("*").alias("baskets"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    baskets = materialize(items.select("order_id").distinct().withColumn("pool", F.monotonically_increasing_id()))
+    numbered = lookup_all(items, {"product_id": products, "order_id": baskets})
     # Each product also has a pool of its own, which takes back what it would draw of its own shares.
-    in_baskets = lookup(items, products, "product_id").selectExpr("product_id", "'o' || order_id pool", "pays", "1 draws")
-    alone = products.selectExpr("product_id", "'p' || product_id pool", "pays", "-baskets draws")
-    links = materialize(union_all([in_baskets, alone]))
-    hot_products, hot_pools = hot_keys(links, "product_id"), hot_keys(links, "pool")
+    own_pools = products.selectExpr("node", "-1 - node AS pool", "pays", "-baskets AS draws")
+    links = materialize(union_all([numbered.selectExpr("node", "pool", "pays", "1 AS draws"), own_pools]))
+    hot_nodes, hot_pools = hot_keys(links, "node"), hot_keys(links, "pool")
 
     even_share = 1 / max(products.count(), 1)
     paid = F.sum(F.col("score") * F.col("pays")).alias("paid")
     next_score = ((1 - damping) * even_share + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score")
-    scores = products.select("product_id", F.lit(even_share).alias("score"))
+    scores = products.select("node", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        pools = salted_join(links, scores, "product_id", hot_products).groupBy("pool").agg(paid)
-        scores = salted_join(links, pools, "pool", hot_pools).groupBy("product_id").agg(next_score)
+        pools = salted_join(links, scores, "node", hot_nodes).groupBy("pool").agg(paid)
+        scores = salted_join(links, pools, "pool", hot_pools).groupBy("node").agg(next_score)
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores
+    return scores.join(products, "node").select("product_id", "score")
 
 
 def _neighbour_counts(items: DataFrame) -> DataFrame:

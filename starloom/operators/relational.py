@@ -18,6 +18,15 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
 
 
+def computed_once(value: Column) -> Column:
+    """The value, for a new column that is filtered on next.
+
+    Spark would copy a plain expression into the filter and compute it twice; it pushes no filter through a
+    generator.
+    """
+    return F.explode(F.array(value))
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int, place: str = "place"
 ) -> DataFrame:

@@ -64,5 +64,16 @@ def describe_star(warehouse: Warehouse) -> DataFrame:
     return union_all(described(table) for table in warehouse.table_names() if table in STAR_TABLES)
 
 
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """Every table that the database lists, with its ``kind`` (managed, external or view), columns and rows."""
+
+    def listed(table: str) -> DataFrame:
+        rows, kind = warehouse.read(table), warehouse.spark.catalog.getTable(warehouse.qualified(table)).tableType
+        shape = (F.lit(kind.lower()).alias("kind"), F.lit(len(rows.columns)).alias("column_count"))
+        return _counted(rows, table).select("table_name", *shape, "row_count")
+
+    return union_all(map(listed, warehouse.table_names()))
+
+
 def _counted(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))

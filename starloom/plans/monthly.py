@@ -1,8 +1,8 @@
 """Tables that are partitioned by month, so that a correction rewrites only the months that it concerns."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, month_key, purchase_date
@@ -14,13 +14,10 @@ from starloom.sources.warehouse import Warehouse
 MONTHLY_SALES = "sales_by_month"
 
 
-def replace_months(warehouse: Warehouse, table: str, rows: DataFrame, months: Collection[int | None]) -> None:
-    """Replace the months in which ``rows`` has a row, and drop those of ``months`` in which it has none."""
-    written = Observation()
+def replace_months(warehouse: Warehouse, table: str, rows: DataFrame, emptied: Iterable[int | None] = ()) -> None:
+    """Replace the months in which ``rows`` has a row, and drop the ``emptied`` ones."""
     # Rebalancing gives each month few files, yet splits a large month among many tasks.
-    observed = rows.hint("rebalance", "month_key").observe(written, F.collect_set(F.struct("month_key")).alias("months"))
-    warehouse.overwrite_partitions(table, observed)
-    emptied = set(months) - {month.month_key for month in written.get["months"]}
+    warehouse.overwrite_partitions(table, rows.hint("rebalance", "month_key"))
     warehouse.drop_partitions(table, "month_key", emptied)
 
 
@@ -38,10 +35,12 @@ def load_monthly_sales(warehouse: Warehouse, raw: DataFrame, from_month: int | N
         rows = rows.where((F.col(TIMESTAMP) >= start) & (F.col("month_key") >= from_month))
     rows = rows.select("order_id", "date_key", "customer_id", "product_id", "seller_id", *MEASURES, "month_key")
     warehouse.create_table(MONTHLY_SALES, rows.schema, partition_by="month_key")
-    months = warehouse.partitions(MONTHLY_SALES)
+    emptied = warehouse.partitions(MONTHLY_SALES)
     if from_month is not None:
-        months = {month for month in months if month is not None and month >= from_month}
-    replace_months(warehouse, MONTHLY_SALES, rows, months)
+        emptied = {month for month in emptied if month is not None and month >= from_month}
+    if emptied:
+        emptied -= {row.month_key for row in rows.select("month_key").distinct().collect()}
+    replace_months(warehouse, MONTHLY_SALES, rows, emptied)
 
 
 def monthly_totals(warehouse: Warehouse) -> DataFrame:

@@ -14,9 +14,9 @@ from starloom.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def landing_folder(location: str) -> str:
-    """Where the warehouse at ``location`` keeps its last extract."""
-    return f"{location.rstrip('/')}/landing"
+def landing_folder(warehouse: Warehouse) -> str:
+    """Where a warehouse keeps its last extract."""
+    return f"{warehouse.location}/landing"
 
 
 def run_nightly_load(spark: SparkSession, source: str | DataFrame, database: str, location: str) -> dict[str, int]:
@@ -25,11 +25,11 @@ def run_nightly_load(spark: SparkSession, source: str | DataFrame, database: str
     ``source`` is the path of a delivered file or folder, or the files' lines as rows of ``file_name``,
     ``line_no`` and ``line_text``. Running the job twice leaves equal tables.
     """
+    warehouse = Warehouse.open(spark, database, location)
     if isinstance(source, str):
-        land_files(spark, source, landing_folder(location))
+        land_files(spark, source, landing_folder(warehouse))
     else:
-        land_lines(source, landing_folder(location))
-    warehouse = Warehouse.open(spark, database, location)
+        land_lines(source, landing_folder(warehouse))
     counts = load_landed_extract(warehouse)
     verify_star(warehouse)
     return counts
@@ -40,7 +40,7 @@ def load_landed_extract(warehouse: Warehouse) -> dict[str, int]:
 
     An extract without rows raises :class:`EmptyTableError` before any star table is touched.
     """
-    declare_raw_table(warehouse, landing_folder(warehouse.location))
+    declare_raw_table(warehouse, landing_folder(warehouse))
     with scratch_scope(warehouse.spark):
         # Parsing is the dearest step, so it is done once, and each table's load reads just its columns.
         raw = materialize(scan_raw_table(warehouse).drop("cust_city", "cust_state"))

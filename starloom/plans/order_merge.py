@@ -40,7 +40,7 @@ class MergedStar:
     def load(self, raw: DataFrame) -> None:
         """Fill the empty star from a full extract."""
         with scratch_scope(self._warehouse.spark):
-            replace_months(self._warehouse, _FACT, _facts(raw, self._dimensions.upsert(raw, 0)), months=())
+            replace_months(self._warehouse, _FACT, _facts(raw, self._dimensions.upsert(raw, 0)))
 
     def merge(self, feed: DataFrame, batch_id: int) -> None:
         """Let the newest version of each order in ``feed`` replace all of that order's stored rows.
@@ -54,16 +54,25 @@ class MergedStar:
             placed = materialize(messages.where(non_empty("order_id")))
             newest = materialize(self._newest_versions(placed, batch_id))
             current = lookup(placed, newest.toDF("order_id", "newest"), "order_id").where("sent_at = newest")
-            added = materialize(_facts(current, self._dimensions.upsert(placed, batch_id)))
-
-            stored, orders = self._warehouse.read(_FACT), newest.select("order_id")
-            touched = union_all([lookup(stored, orders, "order_id", "semi"), added]).select("month_key").distinct()
-            months = [row.month_key for row in touched.collect()]
-            in_months = F.col("month_key").isin(months) | (F.isnull("month_key") & F.lit(None in months))
-            kept = lookup(stored.where(in_months), orders, "order_id", "anti")
-            replace_months(self._warehouse, _FACT, union_all([kept, added]), months)
+            self._replace_orders(newest, materialize(_facts(current, self._dimensions.upsert(placed, batch_id))))
             self._versions.append(newest, batch_id)
 
+    def _replace_orders(self, orders: DataFrame, facts: DataFrame) -> None:
+        """Take the stored rows of these orders out of the fact, and put ``facts`` in."""
+        stored, restated = self._warehouse.read(_FACT), orders.select("order_id", F.lit(True).alias("goes"))
+        fates = [
+            lookup(stored, restated, "order_id", "left").select("month_key", "goes", F.isnull("goes").alias("stays")),
+            facts.select("month_key", F.lit(True).alias("comes"), F.lit(True).alias("stays")),
+        ]
+        changed = F.expr("bool_or(comes OR goes) AS changed")
+        months = union_all(fates).groupBy("month_key").agg(F.bool_or("stays"), changed)
+        has_rows = dict(months.where("changed").drop("changed").collect())
+
+        is_changed = F.col("month_key").isin(*has_rows) | (F.isnull("month_key") & F.lit(None in has_rows))
+        kept = lookup(stored.where(is_changed), restated, "order_id", "anti")
+        emptied = [month for month in has_rows if not has_rows[month]]
+        replace_months(self._warehouse, _FACT, union_all([kept, facts]), emptied)
+
     def _newest_versions(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Each order's greatest ``sent_at`` among the messages, unless a greater one was merged before."""
         arrived = messages.groupBy("order_id").agg(F.max("sent_at").alias("sent_at"))

@@ -13,24 +13,26 @@ from starloom.runtime.scratch import materialize
 
 
 def order_headers(raw: DataFrame) -> DataFrame:
-    """One row per order, with its item totals and its payment and review counted once."""
-    return (
-        order_sales(raw)
-        .withColumn("sale_date", purchase_date())
-        .groupBy("order_id")
-        .agg(
-            date_key(F.min("sale_date")).alias("date_key"),
-            F.min("customer_id").alias("customer_id"),
-            F.count("*").alias("items"),
-            F.count_distinct("product_id").alias("products"),
-            F.count_distinct("seller_id").alias("sellers"),
-            F.sum("price").alias("price_total"),
-            F.sum("freight_value").alias("freight_total"),
-            F.sum("item_revenue").alias("revenue"),
-            F.max("total_payment_value").alias("payment"),
-            F.avg("review_score").alias("review_score"),
-        )
+    """One row per order, with its item totals and its payment and review counted once.
+
+    Two distinct counts in one aggregate would triple its rows. Apart, both end partitioned by order, so their
+    join needs no further shuffle.
+    """
+    by_order = order_sales(raw).groupBy("order_id")
+    totals = by_order.agg(
+        date_key(F.min(purchase_date())).alias("date_key"),
+        F.count("*").alias("items"),
+        F.count_distinct("product_id").alias("products"),
+        F.sum("price").alias("price_total"),
+        F.sum("freight_value").alias("freight_total"),
+        F.sum("item_revenue").alias("revenue"),
+        F.max("total_payment_value").alias("payment"),
+        F.avg("review_score").alias("review_score"),
     )
+    parties = by_order.agg(F.min("customer_id").alias("customer_id"), F.count_distinct("seller_id").alias("sellers"))
+    counts = ("order_id", "date_key", "customer_id", "items", "products", "sellers")
+    amounts = ("price_total", "freight_total", "revenue", "payment", "review_score")
+    return totals.join(parties, "order_id").select(*counts, *amounts)
 
 
 def allocate_payments(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import union_all
-from starloom.plans.checks import describe_star
+from starloom.plans.checks import describe_star, inventory
 from starloom.plans.drill import rehearse_restart
 from starloom.plans.monthly import load_monthly_sales, monthly_totals
 from starloom.plans.nightly import run_nightly_load
@@ -24,9 +24,12 @@ from starloom.sources.warehouse import Warehouse
 
 def nightly_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nightly job on the delivered files, and return the stored fact."""
-    warehouse = Warehouse.scratch(spark)
-    run_nightly_load(spark, extract_lines(spark, data_dir), warehouse.database, warehouse.location)
-    return warehouse.read("fact_sales")
+    return _after_nightly_load(spark, data_dir).read("fact_sales")
+
+
+def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the nightly job, and list all tables that it leaves in the database with their sizes."""
+    return inventory(_after_nightly_load(spark, data_dir))
 
 
 def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +167,12 @@ def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate_payments(raw_orders(spark, data_dir))
 
 
+def _after_nightly_load(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    run_nightly_load(spark, extract_lines(spark, data_dir), warehouse.database, warehouse.location)
+    return warehouse
+
+
 def _loaded(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     load_tables(warehouse, raw_orders(spark, data_dir), [table])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import purchase_date
 from starloom.functions.text import non_empty
 from starloom.operators.joins import lookup
-from starloom.operators.relational import latest_per_key
+from starloom.operators.relational import computed_once, latest_per_key
 from starloom.schemas import PRODUCT, TIMESTAMP, Dimension
 
 # The person behind one or more customer accounts.
@@ -41,7 +41,7 @@ def order_sales(raw: DataFrame) -> DataFrame:
 
 def dated_sales(raw: DataFrame) -> DataFrame:
     """The sales whose timestamp holds a date, with that date as ``sale_date``."""
-    return sales(raw).withColumn("sale_date", purchase_date()).where(F.isnotnull("sale_date"))
+    return sales(raw).withColumn("sale_date", computed_once(purchase_date())).where(F.isnotnull("sale_date"))
 
 
 def buyer_sales(raw: DataFrame) -> DataFrame:

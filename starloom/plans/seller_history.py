@@ -9,7 +9,7 @@ from starloom.functions.dates import purchase_time
 from starloom.functions.text import non_empty
 from starloom.operators.as_of import as_of_join
 from starloom.operators.ordering import OrderedGroups, following, position, previous
-from starloom.operators.relational import first_per_group
+from starloom.operators.relational import computed_once, first_per_group
 from starloom.schemas import SELLER
 
 
@@ -44,6 +44,7 @@ def seller_address_at_purchase(feed: DataFrame, raw: DataFrame) -> DataFrame:
 
 def _sightings(raw: DataFrame, address: Sequence[str]) -> DataFrame:
     """One address per seller and exact time, ``known_at``: the least of those seen then."""
-    rows = raw.where(non_empty("seller_id")).select("seller_id", purchase_time().alias("known_at"), *address)
+    known_at = computed_once(purchase_time()).alias("known_at")
+    rows = raw.where(non_empty("seller_id")).select("seller_id", known_at, *address)
     least_first = [F.asc_nulls_last(name) for name in address]
     return first_per_group(rows.where(F.isnotnull("known_at")), ["seller_id", "known_at"], least_first)

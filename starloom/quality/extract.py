@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import total
+from starloom.functions.text import non_empty
 from starloom.operators.relational import union_all
-from starloom.schemas import DOUBLE, RAW_ORDERS
-from starloom.sources.delimited import HEADER, NULL_MARKER, NUMERAL
+from starloom.schemas import DOUBLE, RAW_ORDERS, TIMESTAMP
+from starloom.sources.delimited import HEADER, NULL_MARKER, NUMERAL, parse_lines, parse_quoted_lines
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE_FAULTS = ("empty_lines", "short_lines", "long_lines", "repeated_headers", "bad_number_lines")
+_ORDER_COLUMNS = (TIMESTAMP, "customer_unique_id", "customer_id", "total_payment_value", "review_score")
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -34,6 +36,19 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def misread_values(lines: DataFrame) -> DataFrame:
+    """Per column, on how many well-formed data lines the lenient rules read another value than was meant.
+
+    They ignore quotes, so a quoted comma shifts every later field into the wrong column without any error.
+    """
+    meant = parse_quoted_lines(lines.select("line_text", F.col("line_text").alias("original"))).rows
+    both = parse_lines(meant.select(F.struct(*RAW_ORDERS.names).alias("meant"), F.col("original").alias("line_text")))
+    differences = (F.count_if(F.expr(f"NOT {name} <=> meant.{name}")).alias(name) for name in RAW_ORDERS.names)
+    totals = both.agg(F.count("*").alias("well_formed_lines"), *differences)
+    by_column = totals.unpivot("well_formed_lines", RAW_ORDERS.names, "column_name", "misread_lines")
+    return by_column.select("column_name", "well_formed_lines", "misread_lines")
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per column, its missing values, exact number of distinct values, and longest text or range of numbers.
 
@@ -65,6 +80,17 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def inconsistent_orders(raw: DataFrame) -> DataFrame:
+    """The orders whose rows disagree on what describes the whole order, with those columns in ``conflicts``."""
+
+    def varies(name: str) -> Column:
+        return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
+
+    conflicts = F.concat_ws(",", *(F.when(varies(name), name) for name in _ORDER_COLUMNS))
+    by_order = raw.where(non_empty("order_id")).groupBy("order_id")
+    return by_order.agg(F.count("*").alias("row_count"), conflicts.alias("conflicts")).where(non_empty("conflicts"))
+
+
 def _line_fault() -> Column:
     """The index in ``_LINE_FAULTS`` of a line's fault, or null. A line has at most one."""
     numbers = [F.get("fields", index) for index, column in enumerate(RAW_ORDERS) if column.dataType == DOUBLE]

@@ -34,20 +34,26 @@ def fill_translations(raw: DataFrame) -> DataFrame:
 
 
 def _latest_row_facts(raw: DataFrame, dimension: Dimension) -> DataFrame:
-    """Aggregates stand in for a rank here, because any number of rows may tie for an id's latest."""
+    """A version of an id's attributes ties if it was last seen at the id's greatest timestamp.
+
+    Aggregates stand in for a rank here, because any number of rows may tie.
+    """
     natural_id = dimension.natural_id
-    versions = raw.where(non_empty(natural_id)).select(natural_id, TIMESTAMP, *dimension.attributes).distinct()
-    moments = versions.groupBy(natural_id, F.col(TIMESTAMP).alias("latest_timestamp")).agg(
-        F.count("*").alias("tied_versions")
-    )
-    is_dated = F.isnotnull(purchase_date("latest_timestamp"))
-    members = moments.groupBy(natural_id).agg(
-        F.max(F.struct("latest_timestamp", "tied_versions")).alias("latest"), F.bool_or(is_dated).alias("has_dated_row")
+    any_dated = F.bool_or("dated").alias("dated")
+    members = (
+        raw.where(non_empty(natural_id))
+        .withColumn("dated", F.isnotnull(purchase_date()))
+        .groupBy(natural_id, *dimension.attributes)
+        .agg(F.max(TIMESTAMP).alias("last_seen"), any_dated)
+        .groupBy(natural_id, "last_seen")
+        .agg(F.count("*").alias("versions"), any_dated)
+        .groupBy(natural_id)
+        .agg(F.max(F.struct("last_seen", "versions")).alias("latest"), any_dated)
     )
-    return members.select(natural_id, "latest.*", "has_dated_row").select(
+    return members.select(
         F.lit(dimension.table).alias("dimension"),
         F.col(natural_id).alias("natural_id"),
-        "latest_timestamp",
-        "tied_versions",
-        (F.col("has_dated_row") & ~is_dated).alias("hides_dated_row"),
+        F.col("latest.last_seen").alias("latest_timestamp"),
+        F.col("latest.versions").alias("tied_versions"),
+        (F.col("dated") & F.isnull(purchase_date("latest.last_seen"))).alias("hides_dated_row"),
     )

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.refresh import load_tables
 from starloom.plans.star import build_dimensions, build_fact_sales
-from starloom.quality import amounts, extract, integrity, members, rejects, snapshots, towns
+from starloom.quality import amounts, extract, integrity, lineage, members, rejects, snapshots, towns
+from starloom.sources.delimited import read_data_lines
 from starloom.sources.inputs import extract_lines, prior_orders, raw_orders
+from starloom.sources.landing import land_in_scratch
 from starloom.sources.warehouse import Warehouse
 
 
@@ -14,6 +16,11 @@ def extract_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.audit_lines(extract_lines(spark, data_dir))
 
 
+def quoted_comma_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per column, the values that the lenient rules misread because they ignore quotes."""
+    return extract.misread_values(read_data_lines(spark, land_in_scratch(extract_lines(spark, data_dir))))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the extract's columns: missing values, distinct values and ranges."""
     return extract.profile_columns(raw_orders(spark, data_dir))
@@ -24,6 +31,27 @@ def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.repeated_rows(raw_orders(spark, data_dir))
 
 
+def order_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders whose rows disagree on the time, the customer, the payment or the review."""
+    return extract.inconsistent_orders(raw_orders(spark, data_dir))
+
+
+def timestamp_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the calendar dimension makes of each date text, junk included."""
+    return lineage.date_readings(raw_orders(spark, data_dir))
+
+
+def dimension_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each dimension member's key and attributes to the order that they came from."""
+    return lineage.member_origins(raw_orders(spark, data_dir))
+
+
+def fact_load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that each filter and join of the fact load drops."""
+    raw = raw_orders(spark, data_dir)
+    return lineage.load_funnel(raw, build_dimensions(raw))
+
+
 def fact_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that the fact load drops, with the reasons."""
     return Warehouse.scratch(spark).overwrite("rejected_rows", rejects.rejected_rows(raw_orders(spark, data_dir)))

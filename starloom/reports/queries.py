@@ -21,6 +21,11 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_revenue(raw_orders(spark, data_dir))
 
 
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days whose number of sales is far from the usual for their weekday."""
+    return trends.unusual_days(raw_orders(spark, data_dir))
+
+
 def rolling_active_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every day, the distinct buyers of the last 1, 7 and 30 days."""
     return trends.active_buyers(raw_orders(spark, data_dir))
@@ -61,6 +66,11 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.scorecards(raw_orders(spark, data_dir))
 
 
+def seller_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much revenue the star assigns to another state than the seller was in at the time."""
+    return sellers.states_then_and_now(raw_orders(spark, data_dir))
+
+
 def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend."""
     return buyers.rfm_scores(raw_orders(spark, data_dir))

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import purchase_date
-from starloom.functions.money import total
+from starloom.functions.dates import purchase_date, purchase_time
+from starloom.functions.money import cents, total
 from starloom.functions.text import non_empty
-from starloom.plans.sales import BUYER, LOW_SCORE, sales
+from starloom.operators.as_of import as_of_join
+from starloom.plans.sales import BUYER, LOW_SCORE, current_attribute, sales
+from starloom.plans.seller_history import seller_versions
+from starloom.schemas import SELLER
 
 
 def scorecards(raw: DataFrame) -> DataFrame:
@@ -43,3 +46,25 @@ def scorecards(raw: DataFrame) -> DataFrame:
         F.min("first_sale").alias("first_sale"),
         F.max("last_sale").alias("last_sale"),
     )
+
+
+def states_then_and_now(raw: DataFrame) -> DataFrame:
+    """Sales with an exact time, by the state their seller was in then and the state the star shows now.
+
+    The star keeps only a seller's latest address, so a move shifts all its past sales. Rows whose two states
+    differ show how much revenue the star's reports place in the wrong state.
+    """
+    moments = (
+        sales(raw)
+        .groupBy("seller_id", purchase_time().alias("sold_at"))
+        .agg(F.count("*").alias("items"), total(cents("item_revenue")).alias("revenue_cents"))
+    )
+    history = seller_versions(raw).select("seller_id", "valid_from", F.col("seller_state").alias("state_then"))
+    return (
+        as_of_join(moments.where(F.isnotnull("sold_at")), history, "seller_id", "sold_at", "valid_from")
+        .groupBy("seller_id", "state_then")
+        .agg(F.sum("items").alias("items"), F.sum("revenue_cents").alias("revenue_cents"))
+        .join(current_attribute(raw, SELLER, "seller_state").toDF("seller_id", "state_now"), "seller_id")
+        .groupBy("state_then", "state_now")
+        .agg(F.count("*").alias("sellers"), F.sum("items").alias("items"), F.sum("revenue_cents").alias("revenue_cents"))
+    )

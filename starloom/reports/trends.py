@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_key, purchase_time
 from starloom.functions.money import cents, total
 from starloom.functions.text import empty_as_null
+from starloom.operators.relational import computed_once
 from starloom.plans.sales import BUYER, buyer_sales, dated_sales, sales
 
 
@@ -31,6 +32,22 @@ def daily_revenue(raw: DataFrame) -> DataFrame:
     )
 
 
+def unusual_days(raw: DataFrame, weeks: int = 4) -> DataFrame:
+    """The days with far fewer or more sales than usual, as after a lost or doubled delivery, or a promotion.
+
+    The ``usual_items`` are the median of that weekday over the ``weeks`` on both sides. A day is listed if it is
+    off by over half of that, and by over four times its square root, which chance rarely explains.
+    """
+    days = _without_gaps(dated_sales(raw).groupBy("sale_date").agg(F.count("*").alias("items")), "sale_date", "DAY")
+    around = Window.partitionBy(F.dayofweek("sale_date")).orderBy("sale_date").rowsBetween(-weeks, weeks)
+    items, usual = F.col("items"), F.col("usual_items")
+    return (
+        days.withColumn("usual_items", F.percentile("items", 0.5).over(around))
+        .where(F.abs(items - usual) > F.greatest(usual / 2, 4 * F.sqrt(usual + 1)))
+        .withColumn("status", F.when(items == 0, "missing").when(items < usual, "low").otherwise("high"))
+    )
+
+
 def active_buyers(raw: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For every day, the exact number of distinct buyers in each of the last ``spans`` days.
 
@@ -78,7 +95,7 @@ def seller_churn(raw: DataFrame) -> DataFrame:
 
 def demand_by_hour(raw: DataFrame) -> DataFrame:
     """Items, orders and revenue in each of the week's 168 hours. Sales without an exact time are ignored."""
-    timed = sales(raw).withColumn("time", purchase_time()).where(F.isnotnull("time"))
+    timed = sales(raw).withColumn("time", computed_once(purchase_time())).where(F.isnotnull("time"))
     busy = timed.groupBy(F.dayofweek("time").alias("day_of_week"), F.hour("time").alias("hour_of_day")).agg(
         F.count("*").alias("items"),
         F.count_distinct(empty_as_null("order_id")).alias("orders"),

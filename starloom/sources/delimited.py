@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from starloom.operators.relational import computed_once
 from starloom.schemas import RAW_ORDERS
 
 NULL_MARKER = r"\N"
@@ -62,22 +63,27 @@ def parse_lines(lines: DataFrame, schema: StructType = RAW_ORDERS, numerals_only
 
 
 def parse_quoted_lines(lines: DataFrame, schema: StructType = RAW_ORDERS) -> QuotedExtract:
-    """Parse column ``line_text`` with quotes honoured, so that commas inside values shift nothing.
+    """Like :func:`parse_lines`, but with quotes honoured, so that commas inside values shift nothing.
 
     A field that starts with a quote runs to its closing quote; inside it, two quotes mean one. A line is
     malformed if a quote stays open, text follows a closing quote, or the number of fields is wrong.
     """
-    terminated = F.concat("line_text", F.lit(","))
-    tokenized = lines.withColumn("tokens", F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD), 1))
+    line = F.col("line_text")
+    # Few lines hold a quote, and the others need no more than a split.
+    is_plain = ~line.contains('"')
+    scanned = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    tokenized = lines.withColumn("tokens", computed_once(F.when(is_plain, F.split(line, ",")).otherwise(scanned)))
     # Tokens stop at the first fault, so they add up to the line only if it has none.
-    well_formed = (F.size("tokens") == len(schema)) & (F.array_join("tokens", ",") == F.col("line_text"))
+    well_formed = (F.size("tokens") == len(schema)) & (is_plain | (F.array_join("tokens", ",") == line))
 
     def unquoted(token: Column) -> Column:
         inside = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
         return F.when(token.startswith('"'), inside).otherwise(token)
 
-    fields = tokenized.where(well_formed).select(F.transform("tokens", unquoted).alias("fields"))
-    return QuotedExtract(fields.selectExpr(*typed_columns_sql(schema)), tokenized.where(~well_formed).drop("tokens"))
+    fields = F.when(is_plain, F.col("tokens")).otherwise(F.transform("tokens", unquoted))
+    others = [name for name in lines.columns if name != "line_text"]
+    rows = tokenized.where(well_formed).withColumn("fields", fields).selectExpr(*others, *typed_columns_sql(schema))
+    return QuotedExtract(rows, tokenized.where(~well_formed).drop("tokens"))
 
 
 def data_lines(text: DataFrame) -> DataFrame:
@@ -125,6 +131,7 @@ def folder_label(file_name: Column | str) -> Column:
 
 def _delivered_name() -> Column:
     """The name under which a line's file was delivered: that in its landing label, or else its own."""
-    label = F.regexp_extract("_metadata.file_path", r"/file=(-[^/]*)/piece=[^/]+/[^/]+\z", 1)
+    grandparent = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    labelled = F.translate(F.substr(grandparent, F.lit(len("file=-") + 1)), "~!", "%*")
     own = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(label != "", F.translate(F.substr(label, F.lit(2)), "~!", "%*")).otherwise(own))
+    return F.url_decode(F.when(grandparent.startswith("file=-"), labelled).otherwise(own))

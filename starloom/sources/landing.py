@@ -9,9 +9,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 from starloom.operators.ordering import row_in_partition
 from starloom.operators.relational import union_all
 from starloom.runtime import files
+from starloom.runtime.scratch import new_folder
 from starloom.sources.delimited import HEADER, NULL_MARKER, folder_label, read_data_lines
 
-LINES_PER_PIECE = 500_000
+# About 50 MB of text.
+LINES_PER_PIECE = 200_000
 
 _LANDED_ENTRY = re.compile(r"part-\d+-.*\.(csv|txt)|file=-.*")
 
@@ -32,8 +34,7 @@ def land_rows(rows: DataFrame, folder: str) -> DataFrame:
     The format has no quoting, so it cannot hold text with a comma or a line break, nor the null marker.
     """
     texts = [F.col(name) for name, kind in rows.dtypes if kind == "string"]
-    faults = F.array(*(text.rlike(r"[,\r\n]") | (text == NULL_MARKER) for text in texts))
-    unfit = F.coalesce(F.array_contains(faults, True), F.lit(False))
+    unfit = F.concat_ws("", *texts).rlike(r"[,\r\n]") | F.lit(NULL_MARKER).isin(*texts).eqNullSafe(True)
     _replacing_writer(rows.where(~unfit), folder).options(**_VERBATIM_CSV).csv(folder)
     return rows.where(unfit)
 
@@ -71,6 +72,13 @@ def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_P
     _replacing_writer(ordered.drop("line_no"), folder).partitionBy("file", "piece").text(folder)
 
 
+def land_in_scratch(lines: DataFrame) -> str:
+    """:func:`land_lines` into a new scratch folder, whose path is returned."""
+    folder = new_folder(lines.sparkSession, "landing")
+    land_lines(lines, folder)
+    return folder
+
+
 def _replacing_writer(text: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces the last landing. A folder that holds anything else is refused."""
     foreign = [name for name in files.list_names(text.sparkSession, folder) if not _LANDED_ENTRY.fullmatch(name)]

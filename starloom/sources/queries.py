@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.runtime.scratch import new_folder
-from starloom.sources import inputs
 from starloom.sources.delimited import parse_quoted_lines, read_data_lines, read_extract
-from starloom.sources.landing import land_lines, land_rows
+from starloom.sources.inputs import extract_lines, prior_orders, raw_orders
+from starloom.sources.landing import land_in_scratch, land_rows
 from starloom.sources.raw_table import RAW_TABLE, declare_raw_table, drop_raw_table
 from starloom.sources.warehouse import Warehouse
 
@@ -14,33 +14,27 @@ from starloom.sources.warehouse import Warehouse
 def land_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the earlier extract, replace it with the current one, and read the folder back."""
     warehouse, folder = Warehouse.scratch(spark), new_folder(spark, "landing")
-    for extract in (inputs.prior_orders, inputs.raw_orders):
+    for extract in (prior_orders, raw_orders):
         warehouse.overwrite("unlanded_rows", land_rows(extract(spark, data_dir), folder))
     return read_extract(spark, folder, numerals_only=False)
 
 
 def read_extract_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files into typed rows by the lenient rules."""
-    return read_extract(spark, _landed_files(spark, data_dir))
+    return read_extract(spark, land_in_scratch(extract_lines(spark, data_dir)))
 
 
 def read_extract_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered files with quotes honoured, and quarantine the malformed lines."""
-    extract = parse_quoted_lines(read_data_lines(spark, _landed_files(spark, data_dir)))
+    extract = parse_quoted_lines(read_data_lines(spark, land_in_scratch(extract_lines(spark, data_dir))))
     Warehouse.scratch(spark).overwrite("malformed_lines", extract.malformed)
-    return extract.rows
+    return extract.rows.drop("file_name")
 
 
 def register_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the raw table over the delivered files, drop and declare it again, and count its rows."""
-    warehouse, folder = Warehouse.scratch(spark), _landed_files(spark, data_dir)
+    warehouse, folder = Warehouse.scratch(spark), land_in_scratch(extract_lines(spark, data_dir))
     declare_raw_table(warehouse, folder)
     drop_raw_table(warehouse)
     declare_raw_table(warehouse, folder)
     return warehouse.read(RAW_TABLE).agg(F.count("*").alias("total_rows"))
-
-
-def _landed_files(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "landing")
-    land_lines(inputs.extract_lines(spark, data_dir), folder)
-    return folder

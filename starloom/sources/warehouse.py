@@ -37,6 +37,9 @@ class Warehouse:
         warehouse = cls(spark, database, files.qualified(spark, location))
         if not spark.catalog.databaseExists(database):
             warehouse._create_database()
+        actual = spark.catalog.getDatabase(database).locationUri
+        if actual != warehouse.location:
+            raise ValueError(f"database {database} is at {actual}, not at {warehouse.location}")
         return warehouse
 
     @classmethod

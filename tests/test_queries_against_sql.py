@@ -32,6 +32,6 @@ def test_on_empty_tables(spark, empty_dir, query, statement):
     try:
         result = query(spark, empty_dir)
     except EmptyTableError:
-        assert query.__name__ in ("nightly_warehouse_load", "star_publish_under_readers")
+        assert query.__name__ in ("nightly_warehouse_load", "warehouse_inventory", "star_publish_under_readers")
     else:
         assert_matches_sql(result, statement, empty_dir)

@@ -54,6 +54,12 @@ def test_a_database_name_must_be_plain(spark, tmp_path):
         Warehouse.open(spark, "a`b", str(tmp_path))
 
 
+def test_a_database_cannot_be_opened_at_another_location(spark, warehouse, tmp_path):
+    assert Warehouse.open(spark, warehouse.database, f"{warehouse.location}/") == warehouse
+    with pytest.raises(ValueError, match="not at"):
+        Warehouse.open(spark, warehouse.database, str(tmp_path))
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     table = AppendTable(warehouse, "log", "id bigint")
     for batch_id, size in [(0, 2), (1, 1), (1, 5)]:
