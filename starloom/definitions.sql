@@ -35,8 +35,8 @@ item_rows AS (
            order_purchase_timestamp AS stamp,
            if(regexp_matches(stamp, '^\d{4}-\d\d-\d\d'), try_strptime(left(stamp, 10), '%Y-%m-%d'), NULL)::DATE
                AS sale_date,
-           if(regexp_full_match(stamp, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'), try_strptime(stamp, '%Y-%m-%d %H:%M:%S'), NULL)
-               AS sale_time,
+           if(regexp_full_match(stamp, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'),
+              try_strptime(stamp, '%Y-%m-%d %H:%M:%S'), NULL) AS sale_time,
            strftime(sale_date, '%Y%m%d')::INTEGER AS date_key,
            strftime(sale_date, '%Y%m')::INTEGER AS month_key,
            round(item_revenue * 100)::BIGINT AS cents,

@@ -12,3 +12,8 @@ def cents(amount: str) -> Column:
 def total(values: Column | str) -> Column:
     """The sum of the non-null values, and 0 if there is none."""
     return F.coalesce(F.sum(values), F.lit(0))
+
+
+def totals(*names: str) -> list[Column]:
+    """The :func:`total` of each named column, under the same name."""
+    return [total(name).alias(name) for name in names]

@@ -18,8 +18,9 @@ def identity_groups(raw: DataFrame) -> DataFrame:
     """
     named = raw.where(non_empty("customer_id"))
     links = materialize(named.select("customer_id", empty_as_null(BUYER).alias("person")).distinct())
-    accounts = materialize(links.groupBy("customer_id").agg(F.min("person").alias("node"), F.count("person").alias("n")))
-    edges = lookup(links, accounts.where("n > 1"), "customer_id").select("node", "person").toDF("a", "b")
+    by_account = links.groupBy("customer_id")
+    accounts = materialize(by_account.agg(F.min("person").alias("node"), (F.count("person") > 1).alias("is_shared")))
+    edges = lookup(links, accounts.where("is_shared"), "customer_id").select("node", "person").toDF("a", "b")
     labels = connected_components(edges)
 
     labelled = lookup(accounts, labels, "node", "left")

@@ -27,7 +27,8 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     """Estimated distinct buyers per state for each month, each year and ``all``, from :func:`buyer_sketches`."""
     periods = F.array("month", F.substring("month", 1, 4), F.lit("all"))
     by_period = sketches.withColumn("period_label", F.explode(periods)).groupBy("customer_state", "period_label")
-    return by_period.agg(F.sum("items").alias("items"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
+    buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return by_period.agg(F.sum("items").alias("items"), buyers.alias("buyers"))
 
 
 def price_quantiles(raw: DataFrame, accuracy: int = 2_000) -> DataFrame:

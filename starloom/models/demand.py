@@ -23,7 +23,8 @@ def forecast_demand(raw: DataFrame, start: date, days: int = 28) -> DataFrame:
 
     Small categories sell too little to show a level or a weekly rhythm, so they borrow both from the whole shop.
     """
-    counts = materialize(with_category(dated_sales(raw), raw).groupBy("category", "sale_date").agg(F.count("*").alias("items")))
+    by_day = with_category(dated_sales(raw), raw).groupBy("category", "sale_date")
+    counts = materialize(by_day.agg(F.count("*").alias("items")))
     history = counts.where(F.col("sale_date") < start)
     calendar = materialize(_shop_calendar(history, start))
 

@@ -38,7 +38,8 @@ def quote_freight(raw: DataFrame, cutoff: date) -> DataFrame:
 
     # Multiples of 1/4096 add up exactly, in whatever order.
     excess = F.rint((F.log("freight_value") - tariff) * 4096) / 4096
-    evidence = materialize(charged.groupBy("product_id", _CATEGORY).agg(F.sum(excess).alias("sum"), F.count("*").alias("n")))
+    by_product = charged.groupBy("product_id", _CATEGORY)
+    evidence = materialize(by_product.agg(F.sum(excess).alias("sum"), F.count("*").alias("n")))
     totals = {
         key: evidence.groupBy(key).agg(F.sum("sum").alias(f"{key}_sum"), F.sum("n").alias(f"{key}_n"))
         for key in (_CATEGORY, "product_id")

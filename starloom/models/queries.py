@@ -1,4 +1,4 @@
-"""The models, run on the tables of a data folder. The default dates leave a period after them to judge by."""
+"""The models, run on the tables of a data folder. The default dates leave a later period to test on."""
 
 from datetime import date
 

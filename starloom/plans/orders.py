@@ -70,4 +70,5 @@ def allocate_payments(raw: DataFrame) -> DataFrame:
         .rows()
         .withColumn("paid_cents", F.expr("paid_cents + if(place <= all_rests div whole, 1, 0)"))
     )
-    return union_all([shares.where("rest = 0"), topped_up]).select("order_id", "seller_id", "weight_cents", "paid_cents")
+    settled = union_all([shares.where("rest = 0"), topped_up])
+    return settled.select("order_id", "seller_id", "weight_cents", "paid_cents")

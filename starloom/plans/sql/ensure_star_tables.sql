@@ -1,6 +1,7 @@
 WITH declared(table_name, names) AS (
     VALUES ('dim_date', 'date_key full_date year quarter month month_name day day_of_week week_of_year'),
-           ('dim_customer', 'customer_key customer_id customer_unique_id customer_city customer_state cust_lat cust_lng'),
+           ('dim_customer', 'customer_key customer_id customer_unique_id '
+                            || 'customer_city customer_state cust_lat cust_lng'),
            ('dim_product', 'product_key product_id product_category_name product_category_name_eng'),
            ('dim_seller', 'seller_key seller_id seller_city seller_state seller_lat seller_lng'),
            ('fact_sales', 'date_key customer_key product_key seller_key order_id '

@@ -58,7 +58,8 @@ class StableDimension:
         status = (
             F.when(F.isnull("earlier"), "inserted").when(F.col("earlier") == details, "unchanged").otherwise("updated")
         )
-        return self.read().join(earlier, natural_id, "left").select(*self.dimension.schema.names, status.alias("status"))
+        compared = self.read().join(earlier, natural_id, "left")
+        return compared.select(*self.dimension.schema.names, status.alias("status"))
 
 
 class StableCalendar:

@@ -11,7 +11,8 @@ SELECT file_name,
        count(*) FILTER (is_data AND len(fields) > 23) AS long_lines,
        count(*) FILTER (is_data AND line_text = header) AS repeated_headers,
        count(*) FILTER (is_data AND len(fields) = 23 AND line_text <> header AND NOT list_bool_and(
-           [regexp_full_match(f, '|\\N| *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') FOR f IN fields[9:15] || fields[20:21]]
+           [regexp_full_match(f, '|\\N| *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            FOR f IN fields[9:15] || fields[20:21]]
        )) AS bad_number_lines
 FROM lines
 GROUP BY file_name

@@ -1,5 +1,6 @@
 WITH ids AS (
-    UNPIVOT (SELECT source, customer_id AS dim_customer, product_id AS dim_product, seller_id AS dim_seller FROM item_rows)
+    UNPIVOT (SELECT source, customer_id AS dim_customer, product_id AS dim_product, seller_id AS dim_seller
+             FROM item_rows)
     ON dim_customer, dim_product, dim_seller INTO NAME dimension VALUE natural_id
 ),
 keyed AS (

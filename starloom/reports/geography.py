@@ -49,4 +49,5 @@ def nearest_sellers(raw: DataFrame, within_m: int = 50_000) -> DataFrame:
     """Each customer's nearest seller and the distance in metres; both null if none is within reach."""
     customers = latest_members(raw, CUSTOMER).select("customer_id", *CUSTOMER_POINT).toDF("customer_id", "lat", "lng")
     sellers = latest_members(raw, SELLER).select("seller_id", *SELLER_POINT).toDF("site", "lat", "lng")
-    return nearest_site(customers, sellers, within_m).select("customer_id", F.col("site").alias("seller_id"), "distance_m")
+    nearest = nearest_site(customers, sellers, within_m)
+    return nearest.select("customer_id", F.col("site").alias("seller_id"), "distance_m")

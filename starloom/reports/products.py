@@ -54,7 +54,8 @@ def revenue_classes(raw: DataFrame) -> DataFrame:
     )
     ahead = (F.col("running_cents") - F.col("revenue_cents")).cast("decimal(19)")
     whole = F.col("all_cents").cast("decimal(19)")
-    abc_class = F.coalesce(*(F.when(ahead * 100 < whole * limit, name) for name, limit in ABC_LIMITS.items()), F.lit("C"))
+    classes = (F.when(ahead * 100 < whole * limit, name) for name, limit in ABC_LIMITS.items())
+    abc_class = F.coalesce(*classes, F.lit("C"))
     return ranked.rows().select("product_id", "place", "revenue_cents", "running_cents", abc_class.alias("abc_class"))
 
 

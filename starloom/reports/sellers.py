@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import purchase_date, purchase_time
-from starloom.functions.money import cents, total
+from starloom.functions.money import cents, total, totals
 from starloom.functions.text import non_empty
 from starloom.operators.as_of import as_of_join
 from starloom.plans.sales import BUYER, LOW_SCORE, current_attribute, sales
@@ -63,8 +63,8 @@ def states_then_and_now(raw: DataFrame) -> DataFrame:
     return (
         as_of_join(moments.where(F.isnotnull("sold_at")), history, "seller_id", "sold_at", "valid_from")
         .groupBy("seller_id", "state_then")
-        .agg(F.sum("items").alias("items"), F.sum("revenue_cents").alias("revenue_cents"))
+        .agg(*totals("items", "revenue_cents"))
         .join(current_attribute(raw, SELLER, "seller_state").toDF("seller_id", "state_now"), "seller_id")
         .groupBy("state_then", "state_now")
-        .agg(F.count("*").alias("sellers"), F.sum("items").alias("items"), F.sum("revenue_cents").alias("revenue_cents"))
+        .agg(F.count("*").alias("sellers"), *totals("items", "revenue_cents"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import total
+from starloom.functions.money import totals
 from starloom.functions.text import empty_as_null
 from starloom.operators.relational import union_all
 from starloom.plans.sales import current_attribute, dated_sales, sales, with_category
@@ -17,7 +17,11 @@ def calendar_rollup(raw: DataFrame) -> DataFrame:
     order_months = (
         dated_sales(raw)
         .groupBy(F.trunc("sale_date", "month").alias("start"), empty_as_null("order_id").alias("orders"))
-        .agg(F.count("*").alias("items"), F.sum("item_revenue").alias("revenue"), F.sum("freight_value").alias("freight"))
+        .agg(
+            F.count("*").alias("items"),
+            F.sum("item_revenue").alias("revenue"),
+            F.sum("freight_value").alias("freight"),
+        )
         .withColumns({"year": F.year("start"), "quarter": F.quarter("start"), "month": F.month("start")})
     )
     grains = {"month": ["year", "quarter", "month"], "quarter": ["year", "quarter"], "year": ["year"]}
@@ -49,10 +53,10 @@ def _subtotals(parts: DataFrame, grains: Mapping[str, list[str]], distinct: str,
         grain = F.when(F.grouping_id() == summed_over, name).otherwise(grain)
     # Grouping sets give no row for an empty input, so a part without items keeps the overall row present.
     seeded = union_all([parts, parts.sparkSession.range(1).select(F.lit(0).alias("items"))])
-    totals = seeded.groupingSets([*grains.values(), []], *columns).agg(
+    report = seeded.groupingSets([*grains.values(), []], *columns).agg(
         grain.alias("grain"),
         F.sum("items").alias("items"),
         F.count_distinct(distinct).alias(distinct),
-        *(total(name).alias(name) for name in sums),
+        *totals(*sums),
     )
-    return totals.where("items > 0 OR grain = 'total'").select("grain", *columns, "items", distinct, *sums)
+    return report.where("items > 0 OR grain = 'total'").select("grain", *columns, "items", distinct, *sums)

@@ -57,7 +57,8 @@ def active_buyers(raw: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFram
     counts = [f"buyers_{span}d" for span in spans]
     visits = buyer_sales(raw).select(BUYER, "sale_date").distinct()
     gap = F.datediff(F.lead("sale_date").over(Window.partitionBy(BUYER).orderBy("sale_date")), "sale_date")
-    periods = visits.select("sale_date", F.least(gap, F.lit(max(spans))).alias("gap")).groupBy("sale_date", "gap").count()
+    longest_period = F.least(gap, F.lit(max(spans))).alias("gap")
+    periods = visits.select("sale_date", longest_period).groupBy("sale_date", "gap").count()
 
     start = F.struct(F.col("sale_date").alias("day"), F.col("count").alias("step"))
     end = F.struct(F.date_add("sale_date", F.least("gap", "span")).alias("day"), (-F.col("count")).alias("step"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import purchase_date
-from starloom.functions.money import cents, total
+from starloom.functions.money import cents, totals
 from starloom.functions.text import non_empty
 from starloom.operators.joins import lookup
 from starloom.operators.relational import union_all
@@ -52,7 +52,7 @@ class DailyCategorySales(BatchwiseJob):
         days = (
             union_all([self._days.read(before=batch_id), changes.withColumn("changed", F.lit(True))])
             .groupBy("sale_date", "category")
-            .agg(*(total(name).alias(name) for name in ("items", "revenue_cents")), F.bool_or("changed").alias("changed"))
+            .agg(*totals("items", "revenue_cents"), F.bool_or("changed").alias("changed"))
             .where("changed")
         )
         self._days.upsert(days.withColumn("deleted", F.col("items") == 0), batch_id)
@@ -71,5 +71,5 @@ class DailyCategorySales(BatchwiseJob):
         return (
             lookup(history.where(F.isnotnull("sale_date")), newest, "order_id")
             .where(sign != 0)
-            .select("sale_date", "category", sign.alias("items"), (sign * F.col("revenue_cents")).alias("revenue_cents"))
+            .withColumns({"items": sign, "revenue_cents": sign * F.col("revenue_cents")})
         )

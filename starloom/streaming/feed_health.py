@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import purchase_date
-from starloom.functions.money import total
+from starloom.functions.money import totals
 from starloom.operators.relational import union_all
 from starloom.plans.sales import is_sale
 from starloom.sources.batch_tables import UpsertTable
@@ -43,8 +43,7 @@ class FeedHealth(BatchwiseJob):
             batch.select(hour, F.lit(1).alias("deliveries")),
             self._log.admit(batch, batch_id).fresh.select(hour, F.lit(1).alias("messages"), *_FLAGS),
         ]
-        hours = union_all(parts).groupBy("hour_start").agg(*(total(name).alias(name) for name in _COUNTS))
-        self._hours.upsert(hours, batch_id)
+        self._hours.upsert(union_all(parts).groupBy("hour_start").agg(*totals(*_COUNTS)), batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read()

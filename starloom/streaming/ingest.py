@@ -19,7 +19,8 @@ class ExtractIngest(StreamJob):
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         rows = parse_lines(data_lines(stream))
         self.warehouse.create_table(self.name, rows.schema)
-        return rows.writeStream.format("orc").options(path=f"{self.warehouse.location}/{self.name}", compression="snappy")
+        folder = f"{self.warehouse.location}/{self.name}"
+        return rows.writeStream.format("orc").options(path=folder, compression="snappy")
 
     def read(self) -> DataFrame:
         self.warehouse.spark.catalog.refreshTable(self.warehouse.qualified(self.name))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.money import cents, total
+from starloom.functions.money import cents, totals
 from starloom.functions.text import non_empty
 from starloom.operators.relational import union_all
 from starloom.sources.batch_tables import UpsertTable
@@ -28,7 +28,8 @@ class OrderTotals(BatchwiseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         placed = stream.where(non_empty("order_id"))
-        return placed.select("feed_id", "sent_at", "order_id", cents("item_revenue").alias("revenue_cents"), "review_score")
+        revenue = cents("item_revenue").alias("revenue_cents")
+        return placed.select("feed_id", "sent_at", "order_id", revenue, "review_score")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh, earlier = self._log.admit(batch, batch_id)
@@ -43,10 +44,7 @@ class OrderTotals(BatchwiseJob):
         versions = (
             union_all(parts)
             .groupBy("order_id", F.col("sent_at").alias("last_sent_at"))
-            .agg(
-                *(total(name).alias(name) for name in ("versions", "items", "revenue_cents")),
-                F.min("review_score").alias("review_score"),
-            )
+            .agg(*totals("versions", "items", "revenue_cents"), F.min("review_score").alias("review_score"))
         )
         newest = F.max(F.struct("last_sent_at", "items", "revenue_cents", "review_score"))
         orders = versions.groupBy("order_id").agg(F.sum("versions").alias("versions"), newest.alias("newest"))

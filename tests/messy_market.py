@@ -12,7 +12,8 @@ ODD_TIMES = [
     *("2023-05-05", "2023-05-05T10:00:00", "2023-05-05 10:00:00.250", "2023-05-05 24:00:00", "2023-05-05 10:00:00\n"),
     *("2024-03-10 02:30:00", "2024-12-31 23:59:59", "2024-02-29 00:00:00"),
 ]
-TOWNS = [None, "", "Alva", "alva", " ÁLVA ", "a\N{COMBINING ACUTE ACCENT}lva", "bela\tvista", "Bela  Vista", "a,b", r"\N"]
+TOWNS = [None, "", "Alva", "alva", " ÁLVA ", "a\u0301lva", "bela\tvista", "Bela  Vista", "a,b", r"\N"]
+SCORES = [None, 0.0, 1.0, 2.5, 4.0, 5.0, 7.0]
 STATES = [None, "", "AA", "BB", "CC"]
 POINTS = [(None, 1.0), (0.0, 0.0), (95.0, 10.0), (10.0, 179.99), (10.0, -179.99), (89.99, 0.0), (89.99, 180.0)]
 ODD_LINES = ["", " ", "\t", ",", "short", '"open', HEADER, "," * 22, "," * 30, '"a"b' + "," * 22, '"\\N",""' + "," * 21]
@@ -49,7 +50,7 @@ def _items(rng, count, start=datetime(2022, 11, 1), step=timedelta(hours=37), st
         values = [
             *(some_id("o", 150), time, some_id("u", 300), some_id("c", 300), some_id("p", 50)),
             *(rng.choice([None, "", "casa", "jogos", "livros", "moda"]), rng.choice([None, "", "home", 'the "toys"'])),
-            *(some_id("s", 90), amount(), amount(), amount(), amount(), rng.choice([None, 0.0, 1.0, 2.5, 4.0, 5.0, 7.0])),
+            *(some_id("s", 90), amount(), amount(), amount(), amount(), rng.choice(SCORES)),
             *(*point(), rng.choice(TOWNS), rng.choice(STATES), rng.choice(TOWNS), rng.choice(STATES)),
             *(*point(), rng.choice(TOWNS), rng.choice(STATES)),
         ]

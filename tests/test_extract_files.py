@@ -9,7 +9,16 @@ from starloom.schemas import EXTRACT_LINES
 from starloom.sources.delimited import HEADER, parse_quoted_lines, read_data_lines, read_extract
 from starloom.sources.landing import land_files, land_lines, land_rows
 from starloom.sources.raw_table import RAW_TABLE, declare_raw_table, drop_raw_table, scan_raw_table
-from tests.support import assert_same_rows, frame, item, physical_plan, raw_frame, rows_of, session_settings, stored_files
+from tests.support import (
+    assert_same_rows,
+    frame,
+    item,
+    physical_plan,
+    raw_frame,
+    rows_of,
+    session_settings,
+    stored_files,
+)
 
 SMALL = StructType().add("a", "string").add("b", "string").add("n", "double")
 

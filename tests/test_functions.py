@@ -63,5 +63,6 @@ def test_descending_reverses_byte_order(evaluate):
 
 def test_distance_crosses_the_date_line_and_needs_valid_points(spark):
     pairs = [(0.0, 179.5, 0.0, -179.5), (10.0, 0.0, -10.0, 180.0), (91.0, 0.0, 0.0, 0.0), (None, 0.0, 0.0, 0.0)]
-    distances = frame(spark, pairs, "a double, b double, c double, d double").select(distance_km(("a", "b"), ("c", "d")))
+    trips = frame(spark, pairs, "a double, b double, c double, d double")
+    distances = trips.select(distance_km(("a", "b"), ("c", "d")))
     assert [km and round(km) for (km,) in distances.collect()] == [111, 20015, None, None]

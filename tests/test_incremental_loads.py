@@ -19,7 +19,9 @@ def test_upsert_keeps_keys_ignores_late_rows_and_repeats_without_effect(spark, w
 
     customers = StableDimension(warehouse, CUSTOMER)
     customers.upsert(batch(("m", "2024", "home"), ("x", "2024", "home"), ("y", "2024", "home")), 0)
-    changes = batch(("m", "2023", "late"), ("x", "2025", None), ("y", "2026", "home"), ("z", None, "new"), ("a", "", "new"))
+    changes = batch(
+        ("m", "2023", "late"), ("x", "2025", None), ("y", "2026", "home"), ("z", None, "new"), ("a", "", "new")
+    )
     for batch_id in (1, 1, 2):
         customers.upsert(changes, batch_id)
     customers.upsert(batch(("y", "2025", "late")), 3)
@@ -63,7 +65,8 @@ def test_merge_replaces_whole_orders_and_rewrites_only_their_months(spark, wareh
     expected = [("", 20240305, 1, "c1"), ("kept", 20240105, 1, "c1"), *[("moved", 20240306, 2, "a")] * 2]
     for batch_id, messages in [(1, feed), (1, feed), (2, feed), (3, stale)]:
         star.merge(feed_frame(spark, messages), batch_id)
-        assert rows_of(select_from_star(star.read(), ["order_id", "date_key", "customer_key", "customer_id"])) == expected
+        facts = select_from_star(star.read(), ["order_id", "date_key", "customer_key", "customer_id"])
+        assert rows_of(facts) == expected
     assert january and files_of_month(warehouse, 202401) == january
     assert rows_of(star.quarantine.read(), "feed_id") == [(5,), (6,)]
     assert (20240306,) in rows_of(star.read()["dim_date"], "date_key")
@@ -80,5 +83,8 @@ def test_merge_replaces_whole_orders_and_rewrites_only_their_months(spark, wareh
     ],
 )
 def test_payments_are_split_to_the_cent(spark, payment, revenues, expected):
-    rows = [item(seller_id=name, item_revenue=amount, total_payment_value=payment) for name, amount in zip("abc", revenues)]
+    rows = [
+        item(seller_id=seller, item_revenue=amount, total_payment_value=payment)
+        for seller, amount in zip("abc", revenues)
+    ]
     assert [row[-1] for row in rows_of(allocate_payments(raw_frame(spark, rows)))] == expected

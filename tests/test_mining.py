@@ -63,7 +63,7 @@ def test_a_product_that_everybody_sells_does_not_pair_everybody_up(spark):
 
 def test_identity_follows_a_long_chain_and_keeps_accounts_apart_from_persons(spark):
     accounts = [f"c{n:03}" for n in random.Random(0).sample(range(300), 300)]
-    rows = [item(customer_id=account, customer_unique_id=f"u{n + k}") for n, account in enumerate(accounts) for k in (0, 1)]
+    rows = [item(customer_id=name, customer_unique_id=f"u{n + k}") for n, name in enumerate(accounts) for k in (0, 1)]
     rows += [item(customer_id="u5", customer_unique_id="c005"), item(customer_id="alone", customer_unique_id="")]
     expected = [(account, "c000", 300, 301) for account in accounts] + [("u5", "u5", 1, 1), ("alone", "alone", 1, 0)]
     assert_same_rows(identity_groups(raw_frame(spark, rows)), expected)

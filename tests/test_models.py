@@ -158,7 +158,8 @@ def test_segments_are_tight(spark, any_dir):
 
 def test_zones_take_the_nearest_of_twelve_good_centres(spark, any_dir):
     result = rows_of(queries.delivery_zone_clusters(spark, any_dir))
-    valid = "SELECT cust_lat, cust_lng, count(*) FROM sales WHERE abs(cust_lat) <= 90 AND abs(cust_lng) <= 180 GROUP BY ALL"
+    valid = """SELECT cust_lat, cust_lng, count(*) FROM sales
+               WHERE abs(cust_lat) <= 90 AND abs(cust_lng) <= 180 GROUP BY ALL"""
     assert_same_rows([row[:3] for row in result], sql_rows(any_dir, valid))
     zones = np.array(sorted({row[3:] for row in result}))
     assert list(zones[:, 0]) == list(range(12))
@@ -196,7 +197,8 @@ def test_forecast_follows_the_week_and_ignores_later_sales(spark):
     rows = [row for day in history for row in sold(day, 6 if day.weekday() == 0 else 4)]
     for later in ([], sold(ADVENT, 500)):
         result = forecast_demand(raw_frame(spark, rows + later), ADVENT).collect()
-        assert [row.forecast for row in result] == pytest.approx([4 if row.sale_date.weekday() else 6 for row in result])
+        assert all(row.forecast == pytest.approx(4 if row.sale_date.weekday() else 6) for row in result)
+        assert len(result) == 28
 
 
 @pytest.mark.parametrize("name", package_queries("models"))
@@ -212,7 +214,8 @@ def test_predictions_are_finite_with_next_to_nothing_to_learn_from(spark, tmp_pa
         for n in range(past_sales)
     ]
     impossible = {"price": float("nan"), "cust_lat": float("inf"), "freight_value": -1.0}
-    folder = write_tables(tmp_path, raw_orders=[*past, item("late", "2024-12-20 10:00:00", product_id="z", **impossible)])
+    late = item("late", "2024-12-20 10:00:00", product_id="z", **impossible)
+    folder = write_tables(tmp_path, raw_orders=[*past, late])
     for *_, prediction in package_queries("models")[name](spark, folder).collect():
         if prediction is None:
             assert (name, past_sales) == ("missing_category_classifier", 0)

@@ -125,7 +125,8 @@ def test_lookup_broadcasts_a_small_table(spark, skewed):
 
 
 def test_tiled_join_equals_a_plain_join_and_spreads_a_hot_key(as_if_large, skewed):
-    left, right = skewed.where("id < 200").select("key", "id"), skewed.where("id > 1100").selectExpr("key", "id AS other")
+    left = skewed.where("id < 200").select("key", "id")
+    right = skewed.where("id > 1100").selectExpr("key", "id AS other")
     joined = tiled_join(left, right, "key")
     assert_same_rows(joined, left.join(right, "key"))
     assert largest_task_share(joined) < 0.3
@@ -159,7 +160,8 @@ def test_nearest_site_equals_measuring_all_pairs(spark, monkeypatch):
 
     places = around(150, 0.2) + around(150, 0.001) + [(50.0, 10.1000001), (50.0, 9.9), (50.0, 9.9)]
     points = around(200, 0.9) + around(50, 0.001) + [(50.0, 10.0)] * 2
-    sites = frame(spark, [(n, *place) for n, place in enumerate(places)] + [(-1, 360.0, 0.0)], "site int, lat double, lng double")
+    numbered = [(n, *place) for n, place in enumerate(places)]
+    sites = frame(spark, [*numbered, (-1, 360.0, 0.0)], "site int, lat double, lng double")
     expected = [(None, 1.0, None, None), (0.0, 360.0, None, None)]
     for point in points:
         distance, site = min((metres(point, place), n) for n, place in enumerate(places))

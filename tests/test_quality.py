@@ -27,7 +27,12 @@ def seller_in(city, state, lat, lng=-40.0):
 
 def test_towns_are_matched_by_name_and_told_apart_by_place(spark):
     # The towns and their misspellings are made up.
-    towns = [("São Velmar", "AA", -10.0), ("São Velmar", "BB", -20.0), ("Velmar", "AA", -10.1), ("Torrinha", "CC", -30.0)]
+    towns = [
+        ("São Velmar", "AA", -10.0),
+        ("São Velmar", "BB", -20.0),
+        ("Velmar", "AA", -10.1),
+        ("Torrinha", "CC", -30.0),
+    ]
     lookup = [item(cust_city=city, cust_state=state, cust_lat=lat, cust_lng=-40.0) for city, state, lat in towns]
     expected = {
         ("SAO-VELMAR", None, -20.1): ("BB", "São Velmar", "exact"),
@@ -56,7 +61,8 @@ def test_deliberate_typos_in_sample_towns_are_traced_back(spark, data_dir):
 
     truth = {(spoilt(city), *place): city for city, *place in sql_rows(data_dir, towns)}
     raw = raw_orders(spark, data_dir).union(raw_frame(spark, [seller_in(*address) for address in truth]))
-    matched = {(row.city, row.state): row.matched_city for row in match_to_lookup(raw).where("party = 'seller'").collect()}
+    result = match_to_lookup(raw).where("party = 'seller'")
+    matched = {(row.city, row.state): row.matched_city for row in result.collect()}
     assert sum(matched[address[:2]] == city for address, city in truth.items()) >= 0.98 * len(truth)
 
 

@@ -2,6 +2,7 @@ import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.checks import EmptyTableError, row_counts, verification_report, verify_star
 from starloom.plans.drill import RefreshStopped, StoppingWarehouse
@@ -95,7 +96,7 @@ def test_an_error_in_the_fact_leaves_the_whole_old_star(spark, loaded):
     before = contents(loaded)
     raw = raw_frame(spark, RENUMBERING).repartition(2)
     with pytest.raises(Exception, match="bad price"):
-        rebuild_star(loaded, raw.selectExpr("* EXCEPT (price)", "if(price < 99, price, raise_error('bad price')) price"))
+        rebuild_star(loaded, raw.withColumn("price", F.expr("if(price < 99, price, raise_error('bad price'))")))
     assert contents(loaded) == before
 
 
