@@ -36,15 +36,15 @@ def _page_rank(items: DataFrame, iterations: int, damping: float) -> DataFrame:
     # Each product also has a pool of its own, which takes back what it would draw of its own shares.
     own_pools = products.selectExpr("node", "-1 - node AS pool", "pays", "-baskets AS draws")
     links = materialize(union_all([numbered.selectExpr("node", "pool", "pays", "1 AS draws"), own_pools]))
-    hot_nodes, hot_pools = hot_keys(links, "node"), hot_keys(links, "pool")
+    hot = hot_keys(links, ["node", "pool"])
 
     even_share = 1 / max(products.count(), 1)
     paid = F.sum(F.col("score") * F.col("pays")).alias("paid")
     next_score = ((1 - damping) * even_share + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score")
     scores = products.select("node", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        pools = salted_join(links, scores, "node", hot_nodes).groupBy("pool").agg(paid)
-        scores = salted_join(links, pools, "pool", hot_pools).groupBy("node").agg(next_score)
+        pools = salted_join(links, scores, "node", hot["node"]).groupBy("pool").agg(paid)
+        scores = salted_join(links, pools, "pool", hot["pool"]).groupBy("node").agg(next_score)
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores.join(products, "node").select("product_id", "score")

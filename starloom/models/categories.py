@@ -12,6 +12,7 @@ from starloom.operators.ordering import with_surrogate_key
 from starloom.operators.relational import first_per_group, union_all
 from starloom.plans.sales import product_categories
 from starloom.runtime.scratch import materialize
+from starloom.schemas import BIGINT
 
 _AMOUNTS = ("price", "freight_value")
 # A seller's range starts out as if it had this many products, spread like the whole market's.
@@ -57,7 +58,8 @@ def suggest_categories(raw: DataFrame, test_every: int = 5) -> DataFrame:
 
 def _products(raw: DataFrame, offers: DataFrame, test_every: int) -> DataFrame:
     amounts = offers.groupBy("product_id").agg(*(F.avg(name).alias(name) for name in _AMOUNTS))
-    numbered = with_surrogate_key(product_categories(raw).join(amounts, "product_id"), ["product_id"], "number")
+    products = product_categories(raw).join(amounts, "product_id")
+    numbered = with_surrogate_key(products, ["product_id"], "number", key_type=BIGINT)
     split = F.when(~non_empty("category"), "missing").when(F.col("number") % test_every == 0, "test").otherwise("train")
     return numbered.withColumn("split_name", split)
 

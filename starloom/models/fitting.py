@@ -56,7 +56,11 @@ def fit_centres(points: DataFrame, coordinates: Sequence[str], weight: str, coun
     if len(few) <= count:
         return sorted(map(tuple, few))
     examples = points.select(as_vector(coordinates), weight)
-    model = KMeans(k=count, weightCol=weight, initSteps=3, tol=1e-2, seed=0).fit(examples)
+    # A few seeding passes nearly always do, but among few points they can find too few centres.
+    for seeding_passes in (3, 2 * count):
+        model = KMeans(k=count, weightCol=weight, initSteps=seeding_passes, tol=1e-2, seed=0).fit(examples)
+        if len(model.clusterCenters()) == count:
+            break
     return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
 

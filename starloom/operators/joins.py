@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import union_all
-from starloom.runtime.parallel import map_concurrently
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import shuffle_partitions
 
@@ -30,14 +29,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that hold too many rows for one task.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
+    """For each key column, the values that hold too many rows for one task, null included.
 
-    They are estimated from a sample. A wrong guess affects the balance of a join, never its result.
+    They are estimated from one sample. A wrong guess affects the balance of a join, never its result.
     """
-    hits = rows.select(key).sample(min(1.0, SAMPLE_HITS / HOT_KEY_ROWS), seed=0).groupBy(key).count()
-    hottest = hits.where(F.col("count") >= SAMPLE_HITS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return [row[key] for row in hottest.collect()]
+    if not keys:
+        return {}
+    sample = rows.select(*keys).sample(min(1.0, SAMPLE_HITS / HOT_KEY_ROWS), seed=0)
+    counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+    by_each_key = sample.groupingSets([[key] for key in keys], *keys)
+    hits = by_each_key.agg(counted_key.alias("_key"), F.count("*").alias("_hits"))
+    hottest = hits.where(F.col("_hits") >= SAMPLE_HITS).orderBy(F.desc("_hits")).take(MAX_SALTED_KEYS * len(keys))
+    return {key: [row[key] for row in hottest if row["_key"] == key] for key in keys}
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -77,7 +81,7 @@ def lookup_all(
     so ``rows`` should be cheap to read twice. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
-    hot = map_concurrently(rows.sparkSession, lambda key: hot_keys(rows, key), shuffled)
+    hot = hot_keys(rows, shuffled)
     joined = rows
     for key, table in tables.items():
         side = table if key in shuffled else F.broadcast(table)

@@ -11,10 +11,12 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from starloom.operators.joins import join_null_safe
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import shuffle_partitions
+from starloom.schemas import INT, KEY_TYPE
 
 _SLICE, _ROW = "_slice", "_row"
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -35,18 +37,20 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _ROW: row_in_partition()}))
 
 
-def with_surrogate_key(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Add INT column ``name``, which numbers the rows in ``order`` from ``after + 1`` without gaps.
+def with_surrogate_key(
+    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0, key_type: DataType = KEY_TYPE
+) -> DataFrame:
+    """Add column ``name``, which numbers the rows in ``order`` from ``after + 1`` without gaps.
 
     This takes one range shuffle, and collects one count per slice.
     """
     sliced = _sliced(rows, order)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=after + 1))
-    if starts[-1] > 2**31:
-        raise OverflowError(f"{name} would reach {starts[-1] - 1}, which an INT cannot hold")
+    if key_type == INT and starts[-1] > 2**31:
+        raise OverflowError(f"{name} would reach {starts[-1] - 1}, which needs BIGINT keys")
     start = F.expr(f"array({', '.join(map(str, starts))})[{_SLICE}]")
-    return sliced.withColumn(name, (start + F.col(_ROW)).cast("int")).drop(_SLICE, _ROW)
+    return sliced.withColumn(name, (start + F.col(_ROW)).cast(key_type)).drop(_SLICE, _ROW)
 
 
 @dataclass(frozen=True)
@@ -137,14 +141,14 @@ class OrderedGroups:
 
     groups: tuple[str, ...]
     sliced: DataFrame
-    openers: DataFrame
-    """The first row of each slice. Only the groups of these rows can span slices."""
+    openers: DataFrame | None
+    """The first row of each slice, if there are several. Only the groups of these rows can span slices."""
 
     @classmethod
     def sort(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
         """Sort each group by ``order``, which should be unique in it. Without groups, sort the whole table."""
         sliced = _sliced(rows, [*groups, *order])
-        return cls(tuple(groups), sliced, sliced.where(F.col(_ROW) == 0))
+        return cls(tuple(groups), sliced, sliced.where(F.col(_ROW) == 0) if len(sliced.inputFiles()) > 1 else None)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows, in their order."""
@@ -155,7 +159,10 @@ class OrderedGroups:
         piece = [*self.groups, _SLICE]
         # One slice to each task; hashing would give some tasks several and others none.
         placed = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
-        carried = join_null_safe(placed, F.broadcast(self._carries(measures)), piece, "left")
+        if self.openers is None:
+            carried = placed.withColumns(dict.fromkeys(measures, F.lit(None)))
+        else:
+            carried = join_null_safe(placed, F.broadcast(self._carries(measures)), piece, "left")
         in_slice = Window.partitionBy(*piece).orderBy(_ROW)
         results = {name: measure.result(F.col(name), in_slice) for name, measure in measures.items()}
         return replace(self, sliced=carried.withColumns(results))

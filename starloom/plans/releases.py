@@ -30,7 +30,7 @@ class StarReleases:
         The number is claimed first, so a load that failed or runs at the same time never shares a folder.
         """
         number = max(self._numbers("claimed"), default=0) + 1
-        files.create_marker(self.spark, f"{self.location}/claimed/{number}")
+        files.create_file(self.spark, f"{self.location}/claimed/{number}")
         warehouse = self._warehouse(number)
         rebuild_star(warehouse, raw)
         verify_star(warehouse)
@@ -38,7 +38,7 @@ class StarReleases:
 
     def commit(self, number: int) -> None:
         """Make a prepared release the one that readers get from now on."""
-        files.create_marker(self.spark, f"{self.location}/published/{number}")
+        files.create_file(self.spark, f"{self.location}/published/{number}")
 
     def publish(self, raw: DataFrame) -> int:
         """Prepare and commit a release. If the load or its check fails, readers keep the last one."""

@@ -48,7 +48,7 @@ def match_to_lookup(raw: DataFrame) -> DataFrame:
     spellings = materialize(_spellings(raw))
     typed, towns = spellings.where("party <> 'lookup'"), materialize(_towns(spellings.where("party = 'lookup'")))
 
-    index = towns.select(F.explode(_one_letter_off("town.name")).alias("variant"), "town")
+    index = materialize(towns.select(F.explode(_one_letter_off("town.name")).alias("variant"), "town"))
     variants = F.array_union(_one_letter_off("name"), _word_runs("name"))
     by_name = lookup(typed.withColumn("variant", F.explode(variants)), index, "variant").drop("variant")
     sites = towns.select(F.col("town").alias("site"), "town.lat", "town.lng")

@@ -1,4 +1,6 @@
-"""Folder operations through Hadoop's file system API, so that they work wherever Spark can write."""
+"""File and folder operations through Hadoop's file system API, so that they work wherever Spark can write."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +29,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a glob pattern."""
-    file_system, path = resolve(spark, pattern)
-    return bool(file_system.globStatus(path))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -39,10 +41,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def create_marker(spark: SparkSession, marker: str) -> None:
-    """Create an empty file, and fail if it exists already."""
-    file_system, path = resolve(spark, marker)
-    file_system.create(path, False).close()
+def create_file(spark: SparkSession, file: str, text: str = "") -> None:
+    """Create a small text file, and fail if it exists already."""
+    file_system, path = resolve(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_file(spark: SparkSession, file: str) -> str:
+    """The text of a small file."""
+    file_system, path = resolve(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

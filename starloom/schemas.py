@@ -15,6 +15,9 @@ from pyspark.sql.types import (
 
 STRING, DOUBLE, INT, BIGINT = StringType(), DoubleType(), IntegerType(), LongType()
 
+# The type of the surrogate keys. Make it BIGINT for dimensions of over two billion members.
+KEY_TYPE = INT
+
 TIMESTAMP = "order_purchase_timestamp"
 MEASURES = ("price", "freight_value", "item_revenue", "total_payment_value", "review_score")
 
@@ -68,9 +71,9 @@ DIM_DATE = _schema(
 
 FACT_SALES = _schema(
     date_key=INT,
-    customer_key=INT,
-    product_key=INT,
-    seller_key=INT,
+    customer_key=KEY_TYPE,
+    product_key=KEY_TYPE,
+    seller_key=KEY_TYPE,
     order_id=STRING,
     **dict.fromkeys(MEASURES, DOUBLE),
 )
@@ -88,7 +91,7 @@ class Dimension:
     @property
     def schema(self) -> StructType:
         copied = [RAW_ORDERS[name] for name in (self.natural_id, *self.attributes)]
-        return StructType([StructField(self.key, INT), *copied])
+        return StructType([StructField(self.key, KEY_TYPE), *copied])
 
 
 CUSTOMER = Dimension(

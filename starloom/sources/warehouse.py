@@ -1,9 +1,11 @@
 """A catalog database of Snappy ORC tables."""
 
+import json
 import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,8 @@ from starloom.runtime import files
 from starloom.runtime.scratch import new_folder
 
 _STAGED = "__staged"
+# Each table's folder holds its declaration under this name, which readers of the data ignore.
+_DECLARATION = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -37,7 +41,7 @@ class Warehouse:
         warehouse = cls(spark, database, files.qualified(spark, location))
         if not spark.catalog.databaseExists(database):
             warehouse._create_database()
-        actual = spark.catalog.getDatabase(database).locationUri
+        actual = unquote(spark.catalog.getDatabase(database).locationUri)
         if actual != warehouse.location:
             raise ValueError(f"database {database} is at {actual}, not at {warehouse.location}")
         return warehouse
@@ -62,13 +66,10 @@ class Warehouse:
 
     def create_table(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create a table if it is missing. An existing table and its rows stay as they are."""
-        options, layout = "compression 'snappy'", ""
-        if partition_by:
-            options, layout = f"{options}, partitionOverwriteMode 'dynamic'", f"PARTITIONED BY ({partition_by})"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({schema.toNullable().toDDL()}) "
-            f"USING orc OPTIONS ({options}) {layout}"
-        )
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            declaration = {"schema": schema.toNullable().jsonValue(), "partition_by": partition_by}
+            self._declare(table, **declaration)
+            files.create_file(self.spark, f"{self.location}/{table}/{_DECLARATION}", json.dumps(declaration))
 
     def drop_table(self, table: str) -> None:
         """Drop a table if it exists. The files of a managed table go with it."""
@@ -78,7 +79,7 @@ class Warehouse:
         """Store the next contents of a table beside it, and return them. The table itself is not touched."""
         self.drop_table(table + _STAGED)
         self.create_table(table + _STAGED, rows.schema)
-        rows.write.insertInto(self.qualified(table + _STAGED), overwrite=True)
+        rows.write.insertInto(self.qualified(table + _STAGED))
         return self.read(table + _STAGED)
 
     def swap_in(self, table: str) -> None:
@@ -114,13 +115,21 @@ class Warehouse:
             partition = f"{column} = {'null' if value is None else value}"
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({partition})")
 
+    def _declare(self, table: str, schema: dict, partition_by: str | None) -> None:
+        options, layout = "compression 'snappy'", ""
+        if partition_by:
+            options, layout = f"{options}, partitionOverwriteMode 'dynamic'", f"PARTITIONED BY ({partition_by})"
+        columns = StructType.fromJson(schema).toDDL()
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) USING orc OPTIONS ({options}) {layout}")
+
     def _create_database(self) -> None:
-        """Create the database, with the tables that earlier applications left at its location.
+        """Create the database, with the tables that earlier applications declared at its location.
 
         Without a metastore the catalog ends with each application while the files stay. Spark creates no
         managed table over existing files, so such tables are created elsewhere and then pointed at them.
         """
-        found = [name for name in files.list_names(self.spark, self.location) if self._holds_table(name)]
+        entries = files.list_names(self.spark, self.location)
+        found = [name for name in entries if files.exists(self.spark, f"{self.location}/{name}/{_DECLARATION}")]
         start = new_folder(self.spark, "catalog") if found else self.location
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_text(start)}")
         for table in found:
@@ -128,17 +137,10 @@ class Warehouse:
         if found:
             self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {sql_text(self.location)}")
 
-    def _holds_table(self, name: str) -> bool:
-        folder = f"{self.location}/{name}"
-        return name.endswith(_STAGED) or files.any_match(self.spark, f"{folder}/{{part-*,*=*/part-*}}.snappy.orc")
-
     def _attach(self, table: str) -> None:
         folder = f"{self.location}/{table}"
-        partition_by = next((n.partition("=")[0] for n in files.list_names(self.spark, folder) if "=" in n), None)
-        # What a stopped load left staged may be unreadable. The next load drops it, so any schema will do.
-        abandoned = table.endswith(_STAGED)
-        schema = StructType().add("unused", "string") if abandoned else self.spark.read.orc(folder).schema
-        self.create_table(table, schema, partition_by)
+        declaration = json.loads(files.read_file(self.spark, f"{folder}/{_DECLARATION}"))
+        self._declare(table, **declaration)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {sql_text(folder)}")
-        if partition_by:
+        if declaration["partition_by"]:
             self.spark.catalog.recoverPartitions(self.qualified(table))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import cents, totals
 from starloom.functions.text import non_empty
+from starloom.operators.joins import lookup
 from starloom.operators.relational import union_all
 from starloom.sources.batch_tables import UpsertTable
 from starloom.sources.warehouse import Warehouse
@@ -33,9 +34,10 @@ class OrderTotals(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh, earlier = self._log.admit(batch, batch_id)
-        version = ["order_id", "sent_at"]
-        new_versions = fresh.select(*version).distinct().join(earlier.select(*version).distinct(), version, "anti")
-        stored = self._orders.read(before=batch_id, matching=fresh.select("order_id").distinct())
+        touched, version = fresh.select("order_id").distinct(), ["order_id", "sent_at"]
+        known_versions = lookup(earlier, touched, "order_id", "semi").select(*version).distinct()
+        new_versions = fresh.select(*version).distinct().join(known_versions, version, "anti")
+        stored = self._orders.read(before=batch_id, matching=touched)
         parts = [
             stored.withColumnRenamed("last_sent_at", "sent_at"),
             fresh.withColumn("items", F.lit(1)),

@@ -53,7 +53,9 @@ class BuyerSessions(BatchwiseJob):
             .groupBy(BUYER)
             .agg(F.min("since").alias("since"), F.max("until").alias("until"))
         )
-        purchases = lookup(self._purchases.read(before=batch_id + 1), periods, BUYER)
+        # The scan can skip all that is older than the earliest period.
+        is_recent = F.col("bought_at") >= periods.agg(F.min("since")).scalar()
+        purchases = lookup(self._purchases.read(before=batch_id + 1).where(is_recent), periods, BUYER)
         sessions = self._sessionize(purchases.where("bought_at BETWEEN since AND until").select(*batch.columns))
         self._sessions.upsert(union_all([sessions, reopened.withColumn("deleted", F.lit(True))]), batch_id)
 

@@ -2,11 +2,10 @@ import os
 
 import pytest
 
-from starloom.operators import joins
 from starloom.runtime.session import build_session
 from starloom.sources.warehouse import Warehouse
 from tests.messy_market import messy_market
-from tests.support import session_settings, write_tables
+from tests.support import plans_for_large_inputs, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests are many tiny jobs, for which the JVM's quick compiler is the faster one.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "scratch"),
@@ -51,11 +52,6 @@ def warehouse(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: no broadcasts, many slices, salted keys and tiles."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(joins, "SAMPLE_HITS", 20)
-    monkeypatch.setattr(joins, "TILE_ROWS", 7)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with plans_for_large_inputs(spark):
         yield

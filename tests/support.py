@@ -4,6 +4,7 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import duckdb
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starloom.operators import joins
 from starloom.schemas import EXTRACT_LINES, ORDER_FEED, RAW_ORDERS
 from starloom.sqlspec import with_definitions
 
@@ -128,6 +130,14 @@ def session_settings(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_for_large_inputs(spark):
+    """Make small inputs take the paths of large ones: no broadcasts, many slices, salted keys and tiles."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings), patch.multiple(joins, HOT_KEY_ROWS=20, SAMPLE_HITS=20, TILE_ROWS=7):
+        yield
+
+
 def _close(found, wanted):
     if isinstance(found, float) and isinstance(wanted, (int, float)):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))

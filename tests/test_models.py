@@ -17,6 +17,7 @@ from starloom.models.recommendations import recommend
 from starloom.models.returning_buyers import return_chance
 from starloom.models.reviews import review_risk
 from starloom.registry import package_queries
+from starloom.runtime.parallel import map_concurrently
 from starloom.sources.inputs import raw_orders
 from tests.support import assert_same_rows, item, raw_frame, rows_of, sql_rows, write_tables
 
@@ -176,6 +177,11 @@ def test_few_points_are_their_own_zones(spark):
     assert rows_of(delivery_zones(raw_frame(spark, rows))) == [(1.0, 2.0, 2, 0, 1.0, 2.0), (3.0, 2.0, 1, 1, 3.0, 2.0)]
 
 
+def test_thirteen_points_at_very_different_distances_get_twelve_zones(spark):
+    rows = [item(cust_lat=10.0**-n, cust_lng=0.0) for n in range(13)]
+    assert len(set(rows_of(delivery_zones(raw_frame(spark, rows)), "zone_no"))) == 12
+
+
 def test_forecast_covers_four_weeks_and_beats_repeating_the_last(spark, any_dir):
     result = rows_of(queries.category_demand_forecast(spark, any_dir))
     daily = "SELECT category, sale_date, count(*) FROM dated_sales JOIN categories USING (product_id) GROUP BY ALL"
@@ -201,23 +207,25 @@ def test_forecast_follows_the_week_and_ignores_later_sales(spark):
         assert len(result) == 28
 
 
-@pytest.mark.parametrize("name", package_queries("models"))
-def test_empty_input_gives_no_rows(spark, empty_dir, name):
-    assert package_queries("models")[name](spark, empty_dir).collect() == []
+def results_of_all_models(spark, folder):
+    models = package_queries("models")
+    return map_concurrently(spark, lambda name: models[name](spark, folder).collect(), models)
+
+
+def test_empty_input_gives_no_rows(spark, empty_dir):
+    assert not any(results_of_all_models(spark, empty_dir).values())
 
 
-@pytest.mark.parametrize("name", package_queries("models"))
 @pytest.mark.parametrize("past_sales", [0, 1, 3])
-def test_predictions_are_finite_with_next_to_nothing_to_learn_from(spark, tmp_path, name, past_sales):
+def test_predictions_are_finite_with_next_to_nothing_to_learn_from(spark, tmp_path, past_sales):
     past = [
         item(f"o{n}", product_id=f"p{n}", product_category_name="a", freight_value=n + 1.0, review_score=n + 1.0)
         for n in range(past_sales)
     ]
     impossible = {"price": float("nan"), "cust_lat": float("inf"), "freight_value": -1.0}
     late = item("late", "2024-12-20 10:00:00", product_id="z", **impossible)
-    folder = write_tables(tmp_path, raw_orders=[*past, late])
-    for *_, prediction in package_queries("models")[name](spark, folder).collect():
-        if prediction is None:
-            assert (name, past_sales) == ("missing_category_classifier", 0)
-        elif not isinstance(prediction, str):
-            assert 0 <= prediction < np.inf
+    results = results_of_all_models(spark, write_tables(tmp_path, raw_orders=[*past, late]))
+    assert results.pop("missing_category_classifier") == [("z", "missing", None, "a" if past_sales else None)]
+    assert results.pop("product_recommendations") == []
+    for name, rows in results.items():
+        assert all(0 <= row[-1] < np.inf for row in rows), name

@@ -102,7 +102,7 @@ def test_as_of_join_takes_the_last_row_at_or_before(spark, as_if_large):
 
 
 def test_hot_keys_include_null(as_if_large, skewed):
-    assert hot_keys(skewed, "key") == ["hot", None]
+    assert hot_keys(skewed, ["key", "id"]) == {"key": ["hot", None], "id": []}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement must return its columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import resources
 
 import pytest
@@ -7,31 +9,36 @@ import pytest
 from starloom.plans.checks import EmptyTableError
 from starloom.registry import PACKAGES, package_queries
 from starloom.sqlspec import spec_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plans_for_large_inputs
 
-SPECIFIED = [
-    pytest.param(query, spec_sql(package, name), id=name)
+SPECIFIED = {
+    name: (query, spec_sql(package, name))
     for package in PACKAGES
     for name, query in package_queries(package).items()
     if (resources.files("starloom") / package / "sql" / f"{name}.sql").is_file()
-]
+}
+REFUSE_EMPTY_INPUT = ("nightly_warehouse_load", "warehouse_inventory", "star_publish_under_readers")
 
 
-@pytest.mark.parametrize("query, statement", SPECIFIED)
-def test_on_sample_data(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.fixture(scope="module", params=["data_dir", "messy_dir", "empty_dir"])
+def data_set(request):
+    return request.param
 
 
-@pytest.mark.parametrize("query, statement", SPECIFIED)
-def test_on_messy_data_with_the_plans_for_large_inputs(spark, as_if_large, messy_dir, query, statement):
-    assert_matches_sql(query(spark, messy_dir), statement, messy_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request, data_set):
+    """The outcome for each selected query. They run side by side, as their tiny jobs leave most cores idle."""
+    folder = request.getfixturevalue(data_set)
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
 
+    def compare(query, statement):
+        assert_matches_sql(query(spark, folder), statement, folder)
 
-@pytest.mark.parametrize("query, statement", SPECIFIED)
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    try:
-        result = query(spark, empty_dir)
-    except EmptyTableError:
-        assert query.__name__ in ("nightly_warehouse_load", "warehouse_inventory", "star_publish_under_readers")
-    else:
-        assert_matches_sql(result, statement, empty_dir)
+    with plans_for_large_inputs(spark) if data_set == "messy_dir" else nullcontext(), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, *SPECIFIED[name]) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_query_matches_its_sql(comparisons, data_set, name):
+    with pytest.raises(EmptyTableError) if data_set == "empty_dir" and name in REFUSE_EMPTY_INPUT else nullcontext():
+        comparisons[name].result()

@@ -22,8 +22,8 @@ def test_a_scope_removes_its_own_data_and_no_other(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
         inside = map_concurrently(spark, lambda size: materialize(spark.range(size)).inputFiles()[0], [1, 2])
-        assert all(files.any_match(spark, path) for path in inside.values())
-    assert not any(files.any_match(spark, path) for path in inside.values())
+        assert all(files.exists(spark, path) for path in inside.values())
+    assert not any(files.exists(spark, path) for path in inside.values())
     assert outside.count() == 3
 
 

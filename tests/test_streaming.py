@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.plans.refresh import load_tables
 from starloom.plans.star import build_dimensions
+from starloom.runtime.parallel import map_concurrently
 from starloom.schemas import DIMENSIONS, MEASURES, ORDER_FEED
 from starloom.sources.batch_tables import AppendTable
 from starloom.sources.inputs import order_feed, raw_orders
@@ -65,20 +66,21 @@ def deliver(spark, tmp_path):
     return delivered
 
 
-@pytest.mark.parametrize(
-    "job_type, name",
-    [
-        (SellerAddresses, "stream_dim_seller_upsert"),
-        (OrderTotals, "stream_order_totals"),
-        (DailyCategorySales, "stream_daily_category_sales"),
-        (BuyerSessions, "stream_buyer_sessions"),
-        (FeedHealth, "stream_feed_health"),
-    ],
-)
-def test_feed_jobs_survive_a_crash_after_every_write(spark, warehouse, messy_dir, unreliable, job_type, name):
+def test_feed_jobs_survive_a_crash_after_every_write(spark, warehouse, messy_dir, unreliable):
+    jobs = {
+        "stream_dim_seller_upsert": SellerAddresses,
+        "stream_order_totals": OrderTotals,
+        "stream_daily_category_sales": DailyCategorySales,
+        "stream_buyer_sessions": BuyerSessions,
+        "stream_feed_health": FeedHealth,
+    }
+
+    def replayed(name):
+        return replay_rows(unreliable(jobs[name](warehouse)), order_feed(spark, messy_dir), deliveries=3)
+
     load_tables(warehouse, raw_orders(spark, messy_dir), ["dim_product"])
-    result = replay_rows(unreliable(job_type(warehouse)), order_feed(spark, messy_dir), deliveries=3)
-    assert_matches_sql(result, spec_sql("streaming", name), messy_dir)
+    for name, result in map_concurrently(spark, replayed, jobs).items():
+        assert_matches_sql(result, spec_sql("streaming", name), messy_dir)
 
 
 def test_live_star_survives_crashes_and_ends_at_the_nightly_dimensions(spark, warehouse, messy_dir, unreliable):
