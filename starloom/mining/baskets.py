@@ -57,7 +57,7 @@ def _repeated_pairs(items: DataFrame) -> DataFrame:
     unchecked = F.when(F.col("largest_a") <= F.col("largest_b"), pair_key("largest_a.order_id", "product_b")).otherwise(
         pair_key("largest_b.order_id", "product_a")
     )
-    candidates = materialize(
+    candidates = (
         tiled_join(left, right, "order_id")
         .where("product_a < product_b")
         .groupBy("product_a", "product_b", unchecked.alias("item"))
@@ -65,4 +65,4 @@ def _repeated_pairs(items: DataFrame) -> DataFrame:
     )
     present = items.select(pair_key("order_id", "product_id").alias("item"), F.lit(1).alias("found"))
     counted = lookup(candidates, present, "item", "left").withColumn("both_orders", F.expr("count + nvl(found, 0)"))
-    return materialize(counted.where("both_orders >= 2").select("product_a", "product_b", "both_orders"))
+    return counted.where("both_orders >= 2").select("product_a", "product_b", "both_orders")

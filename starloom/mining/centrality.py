@@ -43,8 +43,8 @@ def _page_rank(items: DataFrame, iterations: int, damping: float) -> DataFrame:
     next_score = ((1 - damping) * even_share + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score")
     scores = products.select("node", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        pools = salted_join(links, scores, "node", hot["node"]).groupBy("pool").agg(paid)
-        scores = salted_join(links, pools, "pool", hot["pool"]).groupBy("node").agg(next_score)
+        pools = salted_join(links, {"node": scores}, hot).groupBy("pool").agg(paid)
+        scores = salted_join(links, {"pool": pools}, hot).groupBy("node").agg(next_score)
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores.join(products, "node").select("product_id", "score")
@@ -72,6 +72,6 @@ def _neighbour_counts(items: DataFrame) -> DataFrame:
 
     far = lookup(circles, reached.groupBy("circle").agg((F.count("*") - 1).alias("count")), "circle")
     tie = pair_key(F.coalesce("circle", F.lit("")), "neighbour").alias("tie")
-    ties = materialize(lookup(materialize(near), circles, "product_id", "left").select("product_id", tie))
+    ties = lookup(near, circles, "product_id", "left").select("product_id", tie)
     only_near = lookup(ties, reached.select(tie), "tie", "anti").groupBy("product_id").count()
     return union_all([far, only_near]).groupBy("product_id").agg(F.sum("count").alias("neighbours"))

@@ -72,4 +72,4 @@ def _candidates(owned: DataFrame, shelves: DataFrame, places: int) -> DataFrame:
         .withColumn("rank", F.explode(F.sequence(first, last)))
         .select(BUYER, "bought", slot.alias("slot"))
     )
-    return union_all([fronts, lookup(materialize(behind_owned), shelves.withColumn("slot", slot), "slot")])
+    return union_all([fronts, lookup(behind_owned, shelves.withColumn("slot", slot), "slot")])

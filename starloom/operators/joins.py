@@ -16,6 +16,11 @@ SAMPLE_HITS = 50
 MAX_SALTED_KEYS = 1_000
 # A many-to-many join pairs about this many rows of each side in one place.
 TILE_ROWS = 1_000
+# Salts are hashed to tasks, which evens out only if there are several for each.
+_SALTS_PER_TASK = 8
+
+# For each key column that has any, its hot values and the number of salts over which each is spread.
+HotKeys = dict[str, dict[object, int]]
 
 
 def pair_key(first: Column | str, second: Column | str) -> Column:
@@ -29,8 +34,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
-    """For each key column, the values that hold too many rows for one task, null included.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """For each key column, the values that hold too many rows for one task, null included, and their salts.
 
     They are estimated from one sample. A wrong guess affects the balance of a join, never its result.
     """
@@ -41,7 +46,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list]:
     by_each_key = sample.groupingSets([[key] for key in keys], *keys)
     hits = by_each_key.agg(counted_key.alias("_key"), F.count("*").alias("_hits"))
     hottest = hits.where(F.col("_hits") >= SAMPLE_HITS).orderBy(F.desc("_hits")).take(MAX_SALTED_KEYS * len(keys))
-    return {key: [row[key] for row in hottest if row["_key"] == key] for key in keys}
+    hot: HotKeys = {}
+    tasks = shuffle_partitions(rows.sparkSession)
+    for row in hottest:
+        hot.setdefault(row["_key"], {})[row[row["_key"]]] = _SALTS_PER_TASK * min(tasks, row["_hits"] // SAMPLE_HITS)
+    return hot
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,24 +61,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "inner", null_safe: bool = False
+    rows: DataFrame, tables: Mapping[str, DataFrame], hot: HotKeys, how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
-    """Join with the rows of ``hot`` keys spread over all tasks, each of which gets a copy of their match.
+    """Join to each table by its key. The rows of a hot value are dealt out to its salts, and its matches copied.
 
-    The salt is the input partition. Unlike a random number it is the same when a lost task is run again,
-    and unlike a hash of the row it also separates identical rows.
+    Dealing by position separates even identical rows, which a hash of their contents would not. Positions are
+    taken from a scan, so a lost task that is run again deals its rows the same way.
     """
     join = join_null_safe if null_safe else DataFrame.join
-    if not hot:
-        return join(rows, table, [key], how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    if None in hot:
-        is_hot |= F.col(key).isNull()
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join(spread, copies, [key, "_salt"], how).drop("_salt")
+    if hot.keys() & tables.keys():
+        rows = _as_scan(rows).withColumn("_turn", F.monotonically_increasing_id())
+    for key, table in tables.items():
+        if key in hot:
+            salts = _salt_count(F.col(key), hot[key])
+            copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+            rows = join(rows.withColumn("_salt", F.col("_turn") % salts), copies, [key, "_salt"], how).drop("_salt")
+        else:
+            rows = join(rows, table, [key], how)
+    return rows.drop("_turn")
 
 
 def lookup_all(
@@ -77,16 +86,14 @@ def lookup_all(
 ) -> DataFrame:
     """Join ``rows`` to several tables, given by the name of their key, that have few rows per key.
 
-    A table is broadcast if its size allows. Otherwise ``rows`` is sampled for hot keys, which are salted;
-    so ``rows`` should be cheap to read twice. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    A table is broadcast if its size allows. Otherwise ``rows`` is sampled for hot keys, which are salted.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
-    hot = hot_keys(rows, shuffled)
-    joined = rows
-    for key, table in tables.items():
-        side = table if key in shuffled else F.broadcast(table)
-        joined = salted_join(joined, side, key, hot.get(key, ()), how, null_safe)
-    return joined
+    sides = {key: table if key in shuffled else F.broadcast(table) for key, table in tables.items()}
+    if shuffled:
+        rows = _as_scan(rows)
+    return salted_join(rows, sides, hot_keys(rows, shuffled), how, null_safe)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", null_safe: bool = False) -> DataFrame:
@@ -116,3 +123,17 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         return copied.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
     return in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
+
+
+def _as_scan(rows: DataFrame) -> DataFrame:
+    """The rows, stored first if they come from a shuffle: a scan is cheap to repeat, and repeats their order."""
+    return materialize(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows
+
+
+def _salt_count(key: Column, salts: Mapping[object, int]) -> Column:
+    values = [value for value in salts if value is not None]
+    count = F.when(key.isNull(), salts.get(None, 1))
+    if values:
+        by_value = F.map_from_arrays(F.lit(values), F.lit([salts[value] for value in values]))
+        count = count.when(key.isin(values), by_value[key])
+    return count.otherwise(1)

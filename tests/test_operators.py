@@ -101,8 +101,8 @@ def test_as_of_join_takes_the_last_row_at_or_before(spark, as_if_large):
     assert_same_rows(as_of_join(probes, history, "key", "asked", "since"), expected)
 
 
-def test_hot_keys_include_null(as_if_large, skewed):
-    assert hot_keys(skewed, ["key", "id"]) == {"key": ["hot", None], "id": []}
+def test_hot_keys_include_null_and_get_salts_by_their_size(as_if_large, skewed):
+    assert hot_keys(skewed, ["key", "id"]) == {"key": {"hot": 64, None: 48}}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -113,11 +113,18 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, skewed, how, null
     assert_same_rows(lookup(skewed, table, "key", how, null_safe), expected)
 
 
-def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_large):
-    copies = spark.range(800, numPartitions=8).selectExpr("id div 1000 AS key")
+@pytest.mark.parametrize("input_tasks", [1, 8])
+def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_large, input_tasks):
+    copies = spark.range(800, numPartitions=input_tasks).selectExpr("id div 1000 AS key")
     joined = lookup(copies, spark.range(5).toDF("key"), "key")
     assert "Broadcast" not in physical_plan(joined)
-    assert largest_task_share(joined) <= 0.5
+    assert largest_task_share(joined) < 0.25
+
+
+def test_only_shuffled_rows_are_stored_before_they_are_salted(spark, as_if_large, skewed):
+    table = spark.range(3).selectExpr("string(id) AS key")
+    assert not lookup(skewed, table, "key").inputFiles()
+    assert lookup(skewed.repartition("value"), table, "key").inputFiles()
 
 
 def test_lookup_broadcasts_a_small_table(spark, skewed):
