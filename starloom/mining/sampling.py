@@ -6,21 +6,25 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_key, purchase_date
 from starloom.functions.money import total
 from starloom.operators.joins import lookup
-from starloom.operators.ordering import OrderedGroups, position
+from starloom.operators.ordering import OrderedGroups, group_size, position
 from starloom.plans.sales import order_sales
+from starloom.runtime.scratch import materialize
 
 
 def sample_orders(raw: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """All sales of exactly ceil(n / one_in) of each month's n orders, with the order's ``month_key``.
 
-    A hash of the id shuffles a month's orders, and the first of every ``one_in`` is drawn. Every order so has
-    the same chance, and the draw depends on neither row order nor partitioning.
+    A hash of its id is an order's lot, and each month's lowest lots are drawn. Every order so has the same
+    chance, and the draw depends on neither row order nor partitioning.
     """
-    rows = order_sales(raw)
+    rows, lot = order_sales(raw), F.xxhash64(F.lit(seed), "order_id")
     orders = rows.groupBy("order_id").agg(month_key(F.min(purchase_date())).alias("month_key"))
-    shuffled = OrderedGroups.sort(orders, ["month_key"], [F.xxhash64(F.lit(seed), "order_id"), "order_id"])
-    drawn = shuffled.with_measures(place=position()).rows().where((F.col("place") - 1) % one_in == 0)
-    return lookup(rows, drawn.drop("place"), "order_id")
+    by_lot = OrderedGroups.sort(orders, ["month_key"], [lot, "order_id"])
+    ranked = by_lot.with_measures(place=position(), orders=group_size()).rows()
+    drawn = materialize(ranked.where((F.col("place") - 1) * one_in < F.col("orders")).select(*orders.columns))
+    # Rows whose lot is above every drawn one cannot match, and need not be shuffled.
+    highest_lot = drawn.agg(F.max(lot)).first()[0]
+    return lookup(rows.where(lot <= highest_lot), drawn, "order_id")
 
 
 def sampled_order_totals(sample: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from starloom.runtime.scratch import materialize
 _LEVEL_HALF_LIFE, _SHARE_HALF_LIFE = 14, 120
 # A category's own recent sales outweigh its long-run share once they exceed this many items.
 _CREDIBLE_ITEMS = 500
-# A day above this multiple of the weeks around it was a promotion, and counts only up to that.
+# A day above this multiple of the median of the weeks around it was a promotion, and counts only up to that.
 _PEAK = 2.0
 
 
@@ -58,7 +58,7 @@ def _shop_calendar(history: DataFrame, start: date) -> DataFrame:
     """
     every_day = history.agg(F.explode(F.sequence(F.min("sale_date"), F.lit(start - timedelta(1)))).alias("sale_date"))
     daily = every_day.join(history, "sale_date", "left").groupBy("sale_date").agg(total("items").alias("items"))
-    ceiling = F.ceil(_PEAK * F.avg("items").over(Window.orderBy("sale_date").rowsBetween(-14, 14)))
+    ceiling = _PEAK * (1 + F.percentile("items", 0.5).over(Window.orderBy("sale_date").rowsBetween(-14, 14)))
     capped = daily.withColumns({"ordinary": F.least("items", ceiling), "weekday": F.dayofweek("sale_date")})
     weekday_mean, overall_mean = (F.avg("ordinary").over(Window.partitionBy(*by)) for by in (["weekday"], []))
     return capped.select(

@@ -6,7 +6,7 @@ slice is worked on alone, and the little that it must know about the others is c
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -141,43 +141,45 @@ class OrderedGroups:
 
     groups: tuple[str, ...]
     sliced: DataFrame
-    openers: DataFrame | None
-    """The first row of each slice, if there are several. Only the groups of these rows can span slices."""
+    spanning: DataFrame | None
+    """The rows of the groups that open a slice, as only those can span slices. None if there is one slice."""
 
     @classmethod
     def sort(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
         """Sort each group by ``order``, which should be unique in it. Without groups, sort the whole table."""
-        sliced = _sliced(rows, [*groups, *order])
-        return cls(tuple(groups), sliced, sliced.where(F.col(_ROW) == 0) if len(sliced.inputFiles()) > 1 else None)
+        stored = _sliced(rows, [*groups, *order])
+        spanning = stored if len(stored.inputFiles()) > 1 else None
+        if spanning is not None and groups:
+            one_per_slice = F.broadcast(stored.where(F.col(_ROW) == 0).select(*groups))
+            spanning = join_null_safe(stored, one_per_slice, groups, "semi")
+        # One slice to each task; hashing would give some tasks several and others none.
+        return cls(tuple(groups), stored.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE), spanning)
 
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows, in their order."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def with_measures(self, **measures: Measure) -> "OrderedGroups":
         """Add one new column per measure."""
-        piece = [*self.groups, _SLICE]
-        # One slice to each task; hashing would give some tasks several and others none.
-        placed = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), _SLICE)
-        if self.openers is None:
-            carried = placed.withColumns(dict.fromkeys(measures, F.lit(None)))
-        else:
-            carried = join_null_safe(placed, F.broadcast(self._carries(measures)), piece, "left")
-        in_slice = Window.partitionBy(*piece).orderBy(_ROW)
+        in_slice = Window.partitionBy(*self.groups, _SLICE).orderBy(_ROW)
         results = {name: measure.result(F.col(name), in_slice) for name, measure in measures.items()}
-        return replace(self, sliced=carried.withColumns(results))
+        return self._with_carries(measures)._map(lambda rows: rows.withColumns(results))
 
     def rows(self) -> DataFrame:
         """The rows with their measures."""
         return self.sliced.drop(_SLICE, _ROW)
 
-    def _carries(self, measures: dict[str, Measure]) -> DataFrame:
-        """The carries for the first and the last group of each slice: at most two rows per slice."""
-        spanning = self.sliced
-        if self.groups:
-            spanning = join_null_safe(spanning, F.broadcast(self.openers.select(*self.groups)), self.groups, "semi")
-        summaries = spanning.groupBy(*self.groups, _SLICE).agg(
-            *(measure.summary.alias(name) for name, measure in measures.items())
+    def _with_carries(self, measures: dict[str, Measure]) -> "OrderedGroups":
+        """Add each measure's carry under its name. Only a slice's first and last group have one to broadcast."""
+        if self.spanning is None:
+            return self._map(lambda rows: rows.withColumns(dict.fromkeys(measures, F.lit(None))))
+        piece, slices = [*self.groups, _SLICE], Window.partitionBy(*self.groups).orderBy(_SLICE)
+        carries = (
+            self.spanning.groupBy(*piece)
+            .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
+            .withColumns({name: measure.carry(F.col(name), slices) for name, measure in measures.items()})
         )
-        slices = Window.partitionBy(*self.groups).orderBy(_SLICE)
-        return summaries.withColumns({name: measure.carry(F.col(name), slices) for name, measure in measures.items()})
+        return self._map(lambda rows: join_null_safe(rows, F.broadcast(carries), piece, "left"))
+
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
+        return OrderedGroups(self.groups, step(self.sliced), None if self.spanning is None else step(self.spanning))

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import union_all
@@ -20,16 +20,18 @@ class EmptyTableError(RuntimeError):
         self.table = table
 
 
-def require_rows(rows: DataFrame, table: str) -> None:
-    """Raise unless there is a row, be it one of nulls. At most one row is read."""
-    if rows.isEmpty():
+def require_row(rows: DataFrame, table: str) -> Row:
+    """Any one row, be it all nulls, found without reading on; :class:`EmptyTableError` if there is none."""
+    row = rows.first()
+    if row is None:
         raise EmptyTableError(table)
+    return row
 
 
 def verify_star(warehouse: Warehouse) -> None:
     """Check the star tables in load order, and raise :class:`EmptyTableError` at the first empty one."""
     for table in STAR_TABLES:
-        require_rows(warehouse.read(table), table)
+        require_row(warehouse.read(table), table)
         log.info("%s.%s has rows", warehouse.database, table)
 
 

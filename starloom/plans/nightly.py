@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.checks import require_rows, verify_star
+from starloom.plans.checks import require_row, verify_star
 from starloom.plans.refresh import ensure_star, rebuild_star
 from starloom.runtime.scratch import materialize, scratch_scope
 from starloom.sources.landing import land_files, land_lines
@@ -44,7 +44,8 @@ def load_landed_extract(warehouse: Warehouse) -> dict[str, int]:
     with scratch_scope(warehouse.spark):
         # Parsing is the dearest step, so it is done once, and each table's load reads just its columns.
         raw = materialize(scan_raw_table(warehouse).drop("cust_city", "cust_state"))
-        require_rows(raw, RAW_TABLE)
+        sample = require_row(raw.select("order_id"), RAW_TABLE)
+        log.info("%s has rows, such as one of order %r", RAW_TABLE, sample.order_id)
         ensure_star(warehouse)
         counts = dict(rebuild_star(warehouse, raw).collect())
     for table, count in counts.items():

@@ -28,7 +28,7 @@ class MergedStar:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._dimensions = StableDimensions(warehouse)
+        self._dimensions = StableDimensions(warehouse, "merged")
         self._versions = AppendTable(warehouse, "merged_order_versions", "order_id string, sent_at timestamp_ntz")
         self.quarantine = UpsertTable(warehouse, "messages_without_order", ORDER_FEED, ["feed_id"])
         warehouse.create_table(_FACT, StructType([*FACT_SALES]).add("month_key", "integer"), partition_by="month_key")

@@ -21,10 +21,10 @@ class StableDimension:
     the stored members alone, and a late row never overwrites newer details.
     """
 
-    def __init__(self, warehouse: Warehouse, dimension: Dimension):
+    def __init__(self, warehouse: Warehouse, dimension: Dimension, prefix: str = "stable"):
         self.dimension = dimension
         schema = dimension.schema.add(TIMESTAMP, "string")
-        self._table = UpsertTable(warehouse, f"live_{dimension.table}", schema, [dimension.natural_id])
+        self._table = UpsertTable(warehouse, f"{prefix}_{dimension.table}", schema, [dimension.natural_id])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The dimension now, or as it was before a batch."""
@@ -65,8 +65,8 @@ class StableDimension:
 class StableCalendar:
     """The stored calendar dimension, to which each batch adds the dates that are new."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._table = UpsertTable(warehouse, "live_dim_date", DIM_DATE, ["date_key"])
+    def __init__(self, warehouse: Warehouse, prefix: str):
+        self._table = UpsertTable(warehouse, f"{prefix}_dim_date", DIM_DATE, ["date_key"])
 
     def read(self) -> DataFrame:
         """The dimension now."""
@@ -80,12 +80,12 @@ class StableCalendar:
 
 
 class StableDimensions:
-    """All four dimensions of a star, kept as ``live_dim_date``, ``live_dim_customer`` and so on."""
+    """All four dimensions of a star, kept as ``<prefix>_dim_date``, ``<prefix>_dim_customer`` and so on."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, prefix: str):
         self._spark = warehouse.spark
-        self._tables = {"dim_date": StableCalendar(warehouse)}
-        self._tables |= {dimension.table: StableDimension(warehouse, dimension) for dimension in DIMENSIONS}
+        self._tables = {"dim_date": StableCalendar(warehouse, prefix)}
+        self._tables |= {dimension.table: StableDimension(warehouse, dimension, prefix) for dimension in DIMENSIONS}
 
     def read(self) -> Star:
         """The dimensions now."""

@@ -8,6 +8,7 @@ from starloom.functions.text import empty_as_null, non_empty
 from starloom.operators.joins import lookup
 from starloom.operators.relational import first_per_group, union_all
 from starloom.plans.sales import latest_members
+from starloom.runtime.scratch import materialize
 from starloom.schemas import DIMENSIONS, PRODUCT, TIMESTAMP, Dimension
 
 _LOCAL_NAME, _ENGLISH_NAME = PRODUCT.attributes
@@ -23,7 +24,7 @@ def fill_translations(raw: DataFrame) -> DataFrame:
     """Each product's English category name: its own, else the one that most rows give for its category."""
     votes = raw.where(non_empty(_LOCAL_NAME) & non_empty(_ENGLISH_NAME)).groupBy(_LOCAL_NAME, _ENGLISH_NAME).count()
     winners = first_per_group(votes, [_LOCAL_NAME], [F.desc("count"), _ENGLISH_NAME])
-    usual = winners.select(_LOCAL_NAME, F.col(_ENGLISH_NAME).alias("usual_name"))
+    usual = materialize(winners.select(_LOCAL_NAME, F.col(_ENGLISH_NAME).alias("usual_name")))
     origin = F.when(non_empty(_ENGLISH_NAME), "own").when(F.isnotnull("usual_name"), "lookup").otherwise("none")
     return lookup(latest_members(raw, PRODUCT), usual, _LOCAL_NAME, "left").select(
         "product_id",

@@ -42,8 +42,8 @@ def match_to_lookup(raw: DataFrame) -> DataFrame:
 
     ``method`` is ``exact`` if only case, accents and punctuation differ, ``embellished`` if the town's name
     stands among other words, ``misspelt`` if it is similar, and ``none`` without a match. An inexact match
-    must lie nearby or in the same state. Candidates come from joins on name variants and from the nearest
-    town, never from comparing all names.
+    must also fit the place. Candidates come from joins on name variants and from the nearest town, never from
+    comparing all names.
     """
     spellings = materialize(_spellings(raw))
     typed, towns = spellings.where("party <> 'lookup'"), materialize(_towns(spellings.where("party = 'lookup'")))
@@ -127,7 +127,9 @@ def _judged(candidates: DataFrame) -> DataFrame:
             "distance_km": distance_km(("lat", "lng"), ("town.lat", "town.lng")),
         }
     )
-    support = F.when(F.col("distance_km") <= NEAR_KM, 0.1).otherwise(0)
-    support += F.when(F.col("state") == F.col("town.state"), 0.1).otherwise(0)
-    accepted = (name == town) | ((support > 0) & (F.col("similarity") >= MIN_SIMILARITY))
-    return judged.where(accepted).withColumn("merit", F.col("similarity") + support)
+    is_near, in_state = F.col("distance_km") <= NEAR_KM, F.col("state") == F.col("town.state")
+    # A similar name far away is another town, so for a misspelling the state only stands in for coordinates.
+    is_placed = F.when(inside, is_near | in_state).otherwise(F.coalesce(is_near, in_state))
+    accepted = (name == town) | (is_placed & (F.col("similarity") >= MIN_SIMILARITY))
+    bonus = F.when(is_near, 0.1).otherwise(0) + F.when(in_state, 0.1).otherwise(0)
+    return judged.where(accepted).withColumn("merit", F.col("similarity") + bonus)

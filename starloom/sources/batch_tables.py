@@ -37,8 +37,11 @@ class AppendTable:
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, unless that was done before."""
-        if batch_id not in self.batches():
+        """Store a batch's rows, unless that was done before. Only the last batch may be repeated."""
+        last = max(self.batches(), default=-1)
+        if batch_id < last:
+            raise ValueError(f"{self.name} holds later batches than this one; was its checkpoint lost?")
+        if batch_id > last:
             self.warehouse.overwrite_partitions(self.name, rows.withColumn("batch_id", F.lit(batch_id)))
 
 
@@ -100,5 +103,6 @@ class UpsertTable:
             return
         merged = 2 * before - 1
         parts = [number for number in self._log.batches() if 2 * (before - run) <= number < merged]
-        self._log.append(self._last(self._log.read().where(F.col("batch_id").isin(parts))), merged)
-        self._log.warehouse.drop_partitions(self._log.name, "batch_id", parts)
+        if parts:
+            self._log.append(self._last(self._log.read().where(F.col("batch_id").isin(parts))), merged)
+            self._log.warehouse.drop_partitions(self._log.name, "batch_id", parts)

@@ -17,7 +17,7 @@ class LiveStar(BatchwiseJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._dimensions = StableDimensions(warehouse)
+        self._dimensions = StableDimensions(warehouse, "live")
         self._facts = AppendTable(warehouse, self.name, FACT_SALES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

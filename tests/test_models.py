@@ -207,6 +207,11 @@ def test_forecast_follows_the_week_and_ignores_later_sales(spark):
         assert len(result) == 28
 
 
+def test_one_huge_day_hardly_moves_the_forecast(spark):
+    rows = [item(at=str(ADVENT - timedelta(n))) for n in range(1, 71) for _ in range(5_000 if n == 9 else 10)]
+    assert all(9 < row.forecast < 12 for row in forecast_demand(raw_frame(spark, rows), ADVENT).collect())
+
+
 def results_of_all_models(spark, folder):
     models = package_queries("models")
     return map_concurrently(spark, lambda name: models[name](spark, folder).collect(), models)

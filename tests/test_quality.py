@@ -40,6 +40,7 @@ def test_towns_are_matched_by_name_and_told_apart_by_place(spark):
         ("by the river, " * 300 + "sao velmar (north)", "AA", -10.0): ("AA", "São Velmar", "embellished"),
         ("torinja", "", -30.1): ("CC", "Torrinha", "misspelt"),
         ("torinha", "AA", -10.0): (None, None, "none"),
+        ("torrinho", "CC", -10.0): (None, None, "none"),
         ("elsewhere", "CC", -30.0): (None, None, "none"),
         ("?", "CC", -30.0): (None, None, "none"),
     }

@@ -66,6 +66,8 @@ def test_a_batch_is_appended_once(spark, warehouse):
         table.append(spark.range(size), batch_id)
     assert rows_of(table.read()) == [(0, 0), (0, 1), (1, 0)]
     assert table.read(before=1).count() == 2
+    with pytest.raises(ValueError, match="later batches"):
+        table.append(spark.range(1), 0)
 
 
 def test_upserts_and_deletes_survive_merging_and_replays(spark, warehouse, monkeypatch):
