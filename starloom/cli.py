@@ -6,10 +6,12 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.checks import row_counts, verify_star
+from starloom.plans.monthly import load_monthly_sales
 from starloom.plans.nightly import landing_folder, load_landed_extract, run_nightly_load
+from starloom.plans.order_merge import MergedStar
 from starloom.plans.refresh import ensure_star, rebuild_star, reset_star
 from starloom.plans.releases import StarReleases
 from starloom.registry import all_queries
@@ -58,7 +60,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star from the landed extract, or from typed rows."""
     warehouse = _warehouse(spark, args)
     if args.raw:
-        _print_counts(dict(rebuild_star(warehouse, spark.read.schema(RAW_ORDERS).parquet(args.raw)).collect()))
+        _print_counts(dict(rebuild_star(warehouse, _raw_rows(spark, args)).collect()))
     else:
         _print_counts(load_landed_extract(warehouse))
 
@@ -66,7 +68,22 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Build a new release of the star, and switch readers to it in one step."""
     releases = StarReleases(spark, args.database, args.location)
-    print(f"published release {releases.publish(spark.read.schema(RAW_ORDERS).parquet(args.raw))}")
+    print(f"published release {releases.publish(_raw_rows(spark, args))}")
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Fill a star with stable keys from a full extract, or merge a feed of new and restated orders into it."""
+    star = MergedStar(_warehouse(spark, args))
+    if args.raw:
+        star.load(_raw_rows(spark, args))
+    else:
+        batch_id, path = args.feed
+        star.merge(spark.read.schema(ORDER_FEED).parquet(path), int(batch_id))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Store sales by month, or reload only the months from a given one."""
+    load_monthly_sales(_warehouse(spark, args), _raw_rows(spark, args), args.from_month)
 
 
 def _declare_raw(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +139,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse.open(spark, args.database, args.location)
 
 
+def _raw_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(RAW_ORDERS).parquet(args.raw)
+
+
 def _print_counts(counts: dict[str, int]) -> None:
     for table, count in counts.items():
         print(f"{table}\t{count}")
@@ -150,6 +171,14 @@ def _parser() -> argparse.ArgumentParser:
     command("reset", _reset)
     command("verify", _verify)
 
+    merge = command("merge", _merge).add_mutually_exclusive_group(required=True)
+    merge.add_argument("--raw", help=raw_help)
+    merge.add_argument("--feed", nargs=2, metavar=("BATCH", "PATH"), help="a number from 1 up, and Parquet messages")
+
+    backfill = command("backfill", _backfill)
+    backfill.add_argument("--raw", required=True, help=raw_help)
+    backfill.add_argument("--from-month", type=int, metavar="YYYYMM")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which files arrive")

@@ -26,7 +26,10 @@ _SPELLING = ["party", "state", "city"]
 
 
 def standard_spellings(raw: DataFrame) -> DataFrame:
-    """Map each spelling of a customer town to the commonest in its state that is equal to it when folded."""
+    """Map each spelling of a customer town to the commonest in its state that is equal to it when folded.
+
+    Rows are counted first, so only distinct spellings are folded and compared.
+    """
     spellings = (
         raw.where(non_empty("customer_city"))
         .groupBy("customer_state", "customer_city")

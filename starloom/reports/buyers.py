@@ -46,7 +46,10 @@ def rfm_scores(raw: DataFrame) -> DataFrame:
 
 
 def cohorts(raw: DataFrame) -> DataFrame:
-    """Follow each month's new buyers through later months: how many buy again, and for how much."""
+    """Follow each month's new buyers through later months: how many buy again, and for how much.
+
+    However much a buyer buys, their window holds at most one row per month.
+    """
     buyer_months = (
         buyer_sales(raw)
         .groupBy(BUYER, F.trunc("sale_date", "month").alias("month"))

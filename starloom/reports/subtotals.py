@@ -29,7 +29,10 @@ def calendar_rollup(raw: DataFrame) -> DataFrame:
 
 
 def category_by_state(raw: DataFrame) -> DataFrame:
-    """Items, distinct customers and revenue by category and customer state, by either, and overall."""
+    """Items, distinct customers and revenue by category and customer state, by either, and overall.
+
+    States are joined to one row per customer and category, so even a dominant customer has few rows there.
+    """
     customer_categories = (
         with_category(sales(raw), raw)
         .groupBy("customer_id", "category")

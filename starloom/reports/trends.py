@@ -1,7 +1,7 @@
 """Series over time.
 
-Sales are first reduced to one row per day or month. The windows without groups in this module run over
-those rows, whose number the calendar bounds whatever the size of the data.
+Sales are first reduced to one row per day or month, overall or for each buyer or seller. All windows in this
+module run over such rows, so the calendar bounds them whatever the size of the data.
 """
 
 from collections.abc import Sequence

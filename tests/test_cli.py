@@ -3,7 +3,7 @@ import pytest
 from starloom.cli import main
 from starloom.plans.checks import EmptyTableError
 from starloom.sources.landing import land_rows
-from tests.support import item, raw_frame
+from tests.support import feed_frame, item, message, raw_frame, rows_of
 
 
 @pytest.fixture
@@ -34,6 +34,17 @@ def test_loads_from_typed_rows(spark, run, warehouse, tmp_path):
     assert warehouse.read("live_fact_sales").count() == warehouse.read("live_dim_seller").count() == 1
 
 
+def test_incremental_loads(spark, run, warehouse, tmp_path):
+    raw, feed = str(tmp_path / "raw"), str(tmp_path / "feed")
+    raw_frame(spark, [item(price=1.0), item("o2", "2024-02-01", price=2.0)]).write.parquet(raw)
+    feed_frame(spark, [message(1, "2025-01-01", price=3.0)]).write.parquet(feed)
+    run("backfill", "--raw", raw, "--from-month", "202402")
+    assert warehouse.partitions("sales_by_month") == {202402}
+    run("merge", "--raw", raw)
+    run("merge", "--feed", "1", feed)
+    assert rows_of(warehouse.read("merged_fact_sales"), "order_id", "price") == [("o1", 3.0), ("o2", 2.0)]
+
+
 def test_a_query_writes_its_result(spark, data_dir, tmp_path):
     main(["query", "weekday_hour_demand", "--data", data_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 168
