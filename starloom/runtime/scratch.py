@@ -25,14 +25,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, store them in scratch space, and return them without their lineage.
 
-    The result belongs to ``spark`` if that is given, and else to the rows' own session.
+    The result belongs to ``spark`` if that is given, and else to the rows' own session. ``compression`` names a
+    Parquet codec in place of the session's.
     """
     spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
