@@ -41,6 +41,12 @@ def map_batches(
     return rows.mapInArrow(typed, schema)
 
 
+def map_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run ``step`` on each group. It gets the whole group at once, so the caller must bound the groups' size."""
+    expose_package(rows.sparkSession)
+    return rows.groupBy(*keys).applyInArrow(step, schema)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices with about ``size`` bytes of ``text``, to bound working memory."""
     for batch in batches:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import expose_package
+from starloom.llm.batches import map_groups
 from starloom.operators.joins import lookup, lookup_all
 from starloom.runtime.scratch import materialize
 
@@ -22,7 +22,6 @@ EDGES_PER_TASK = 1_000_000
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that the edges ``(a, b)`` link to another the ``label`` of its component: one of its nodes."""
-    expose_package(edges.sparkSession)
     steps = []
     while True:
         ends = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -55,7 +54,7 @@ def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _best_offers(edges: DataFrame, shares: int, seed: int) -> DataFrame:
     rank = partial(F.xxhash64, F.lit(seed))
     ranked = edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b"), "share": F.pmod(rank("a", "b"), shares)})
-    offers = ranked.groupBy("share").applyInArrow(_local_labels, "node long, label long")
+    offers = map_groups(ranked, ["share"], _local_labels, "node long, label long")
     return offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label"))
 
 

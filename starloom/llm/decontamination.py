@@ -80,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Per input row: ``doc_id``, ``contaminated``, the ``n_items`` that it holds and their best ``similarity`` (or 0)."""
+    """Per input row: ``doc_id``, ``contaminated``, the ``n_items`` it holds and their best ``similarity``, or 0."""
     docs = docs.select("doc_id", "text")
     leaks = find_leaks(docs, benchmark, rules).distinct()
     per_row = leaks.groupBy("row_key").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))

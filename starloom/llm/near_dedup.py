@@ -78,7 +78,7 @@ def hamming_links(prints: DataFrame, radius: int) -> DataFrame:
         raise ValueError("the radius must be from 0 to 63 bits")
     trees = materialize(_shard_trees(materialize(prints.select("fingerprint").distinct()), radius))
     # Distance is symmetric, so a tree's fingerprints probe their own tree and the shard's earlier ones.
-    probes = trees.select("shard", F.explode(F.sequence(F.lit(0), "tree")).alias("tree"), F.col("nodes").alias("probes"))
+    probes = trees.select("shard", F.explode(F.sequence(F.lit(0), "tree")), "nodes").toDF("shard", "tree", "probes")
     offered = F.broadcast(trees) if fits_broadcast(trees) else trees
     searches = probes.join(offered, ["shard", "tree"])
     # A search is small to read and long to run, so a fixed count keeps adaptive execution from merging tasks.
@@ -130,8 +130,8 @@ def _shard_trees(prints: DataFrame, radius: int) -> DataFrame:
     needed = members.groupBy("shard").agg(F.ceil(F.count("*") / TREE_SIZE).alias("trees"))
     sized = lookup(members, materialize(needed.where("trees > 1")), "shard", "left")
     tree = F.pmod(F.xxhash64("shard", "fingerprint"), F.coalesce("trees", F.lit(1)))
-    gathered = sized.groupBy("shard", tree.alias("tree")).agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
-    return map_batches(gathered, _build_trees, _TREES)
+    nodes = F.sort_array(F.collect_list("fingerprint")).alias("nodes")
+    return map_batches(sized.groupBy("shard", tree.alias("tree")).agg(nodes), _build_trees, _TREES)
 
 
 def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

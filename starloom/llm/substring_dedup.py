@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Words, map_batches, ranges, rolling_hashes, text_slices, word_hashes
+from starloom.llm.batches import Words, map_batches, map_groups, ranges, rolling_hashes, text_slices, word_hashes
 from starloom.operators.joins import lookup
 from starloom.runtime.session import shuffle_partitions
 
@@ -45,7 +45,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / BUCKET_BYTES))
     packed = map_batches(docs.dropna(), partial(_pack_windows, window=window, buckets=buckets), _PACKED)
-    repeats = packed.groupBy("bucket").applyInArrow(_later_holders, "doc_id long, hash long")
+    repeats = map_groups(packed, ["bucket"], _later_holders, "doc_id long, hash long")
     per_document = repeats.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
     return map_batches(lookup(docs, per_document, "doc_id", "left"), partial(_cut_windows, window=window), _RESULT)
 
@@ -98,8 +98,8 @@ def _cut_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tup
         hashes, counts = _windows(words, window)
         keep, removed = np.ones(len(words.codes), bool), []
         for first, count, repeated in zip(words.bounds, counts, batch["repeated"]):
-            starts = np.flatnonzero(np.isin(hashes[first : first + count], repeated.values)) if repeated.is_valid else []
-            removed.append(_maximal_intervals(starts, window))
+            is_repeated = np.isin(hashes[first : first + count], repeated.values) if repeated.is_valid else []
+            removed.append(_maximal_intervals(np.flatnonzero(is_repeated), window))
             for start, end in removed[-1]:
                 keep[first + start : first + end] = False
         kept, n_words = words.where(keep), np.diff(words.bounds)
