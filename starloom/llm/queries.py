@@ -7,23 +7,43 @@ and ``pages.parquet`` (page_id, url, html).
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import contamination_report
+from starloom.llm.html_extraction import extract_main_text
+from starloom.llm.language_id import fit_language_model, identify_languages
+from starloom.llm.licenses import scan_licenses
+from starloom.llm.line_dedup import remove_repeated_lines
+from starloom.llm.mixing import Recipe, cyclic_weights, plan_mix
 from starloom.llm.near_dedup import near_duplicate_groups
+from starloom.llm.quality import judge_quality
 from starloom.llm.substring_dedup import remove_repeated_windows
 from starloom.llm.token_store import read_token_store, write_token_store
 from starloom.llm.tokenizing import Vocabulary
 from starloom.runtime.scratch import new_folder
 
+MIX_RECIPE = Recipe(cyclic_weights(1, 2, 3))
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third are ``held_out`` from training, to measure accuracy on."""
+    docs = read_table(spark, data_dir)
+    predicted = identify_languages(docs.select("doc_id", "text"), fit_language_model(docs.where(~_held_out())))
+    return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its runs of three or more lines that occurred earlier."""
+    return remove_repeated_lines(read_table(spark, data_dir).select("doc_id", "text")).drop("removed_runs")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's size takes from each document, with sources weighing 1, 2, 3 in turn."""
+    plan = plan_mix(read_table(spark, data_dir), MIX_RECIPE)
+    return plan.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +57,26 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of the four base licenses, and the labels of all that the rules find in it."""
+    base = F.col("base_detections")
+    return scan_licenses(read_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).cast("long").alias("first_word"),
+        F.array_max(base["first_word"]).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in a token store of the corpus, as read back from its files."""
     return stored_tokens(read_table(spark, data_dir))
@@ -48,6 +88,18 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts and verdict, with the signals that lie outside its group's limits."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    verdicts = judge_quality(read_table(spark, data_dir))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """One table of a data folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def stored_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write a token store to ``folder``, or to scratch space, and list its documents.
 
@@ -58,3 +110,7 @@ def stored_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str
     path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE).resolve()
     write_token_store(docs, folder, Vocabulary.from_file(spark, f"file:{path}", wordwise=True), END_OF_DOCUMENT)
     return read_token_store(spark, folder, with_ids=False)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
