@@ -37,8 +37,12 @@ def fixed_weights(weights: Mapping[str | None, float]) -> Weighting:
 
 def cyclic_weights(*cycle: float) -> Weighting:
     """Deal the weights out in turn to the sources in code point order, the null source last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return lambda sources: sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
+
+    def weighting(sources: DataFrame) -> DataFrame:
+        turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
+        return sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
+
+    return weighting
 
 
 @dataclass(frozen=True)
