@@ -29,7 +29,7 @@ from starloom.llm.tokenizing import Vocabulary
 from starloom.operators.joins import lookup
 
 # Bytes of text that go into one segment.
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 4 << 20
 
 _SEGMENTS = (
     "part int, offset long, n_tokens long, id_width int, ids binary, doc_ids array<long>, "
@@ -88,9 +88,9 @@ def _segments(spark: SparkSession, folder: str) -> DataFrame:
 def _encode_segments(
     batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, id_width: int, end_id: int
 ) -> Iterator[list]:
-    encode, end, offset = vocabulary.value.encoder(id_width), end_id.to_bytes(id_width, "little"), 0
+    end, offset = end_id.to_bytes(id_width, "little"), 0
     for batch in text_slices(batches, SEGMENT_BYTES):
-        documents = [encode(text) + end for text in batch["text"].cast(pa.binary()).to_pylist()]
+        documents = [ids + end for ids in vocabulary.value.encode(batch["text"], id_width)]
         bounds = np.cumsum([0, *map(len, documents)]) // id_width
         header = batch["part"][0].as_py(), offset, bounds[-1], id_width
         segment = *header, b"".join(documents), batch["doc_id"].to_pylist(), *EliasFano.encode(bounds)

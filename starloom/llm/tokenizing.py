@@ -5,14 +5,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from starloom.llm.batches import Words
 from starloom.runtime import files
 
 # What a Python worker may spend on remembering the ids of words, and what an entry costs beside its contents.
 MEMO_BYTES = 160 << 20
 _ENTRY_BYTES = 120
+_CLOSING_MARKS = b".,;:!?"
 
 
 @dataclass(frozen=True)
@@ -21,9 +25,10 @@ class Vocabulary:
 
     definition: str
     wordwise: bool = False
-    """Whether the tokenizer drops white space, so that a word's ids never depend on its neighbours.
+    """Whether the tokenizer drops white space and parts a word from the punctuation after it, as BERT's and CLIP's do.
 
-    Each different word is then encoded once per worker, which gives the same ids several times as fast.
+    A word's ids then never depend on its neighbours, so each different word is encoded once per worker. That gives
+    the same ids several times as fast.
     """
 
     @classmethod
@@ -35,23 +40,28 @@ class Vocabulary:
         """The bytes that an id takes: two if all ids fit, else four."""
         return 2 if max(*_load(self.definition).get_vocab().values(), *extra_ids) < 2**16 else 4
 
-    def encoder(self, id_width: int) -> Callable[[bytes], bytes]:
-        """A function from UTF-8 text to its little-endian ids, without special tokens, padding or truncation."""
+    def encode(self, texts: pa.Array, id_width: int) -> list[bytes]:
+        """The little-endian ids of each non-null text, without special tokens, padding or truncation."""
         if not self.wordwise:
-            return _whole_text_encoder(self.definition, id_width)
-        ids_of = _word_memo(self.definition, id_width).__getitem__
-        return lambda text: b"".join(map(ids_of, text.split()))
+            return list(map(_text_encoder(self.definition, id_width), texts.cast(pa.binary()).to_pylist()))
+        words, memo = Words.split(texts), _word_memo(self.definition, id_width)
+        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(memo.__getitem__, spellings)), pa.binary()).take(words.codes)
+        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids), b"").to_pylist()
 
 
-class _Memo(dict):
-    """Remembers a function's results while there is room. Frequent words come early, so they find some."""
+class _WordMemo(dict):
+    """Remembers the ids of words while there is room. Frequent words come early, so they find some."""
 
-    def __init__(self, function: Callable[[bytes], bytes]):
+    def __init__(self, encode: Callable[[bytes], bytes]):
         super().__init__()
-        self.function, self.room = function, MEMO_BYTES
+        self.encode, self.room = encode, MEMO_BYTES
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.function(word)
+        stem = word.rstrip(_CLOSING_MARKS)
+        if len(stem) < len(word) and stem[-1:].isalnum():
+            return self[stem] + self[word[len(stem) :]]
+        ids = self.encode(word)
         if self.room > 0:
             self[word] = ids
             self.room -= len(word) + len(ids) + _ENTRY_BYTES
@@ -66,11 +76,11 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _whole_text_encoder(definition: str, id_width: int) -> Callable[[bytes], bytes]:
+def _text_encoder(definition: str, id_width: int) -> Callable[[bytes], bytes]:
     encode, id_type = _load(definition).encode, np.dtype(f"<u{id_width}")
     return lambda text: np.array(encode(text.decode(), add_special_tokens=False).ids, id_type).tobytes()
 
 
 @functools.lru_cache(maxsize=1)
-def _word_memo(definition: str, id_width: int) -> _Memo:
-    return _Memo(_whole_text_encoder(definition, id_width))
+def _word_memo(definition: str, id_width: int) -> _WordMemo:
+    return _WordMemo(_text_encoder(definition, id_width))
