@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.checks import row_counts, verify_star
 from starloom.plans.monthly import load_monthly_sales
-from starloom.plans.nightly import landing_folder, load_landed_extract, run_nightly_load
+from starloom.plans.nightly import landing_folder, load_extract, load_in_place, run_nightly_load
 from starloom.plans.order_merge import MergedStar
 from starloom.plans.refresh import ensure_star, rebuild_star, reset_star
 from starloom.plans.releases import StarReleases
@@ -19,6 +19,7 @@ from starloom.runtime.retry import with_retries
 from starloom.runtime.scratch import scratch_scope
 from starloom.runtime.session import build_session
 from starloom.schemas import ORDER_FEED, RAW_ORDERS
+from starloom.sources.deliveries import land_files
 from starloom.sources.raw_table import RAW_TABLE, declare_raw_table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.category_sales import DailyCategorySales
@@ -52,8 +53,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
-    """Land an extract, rebuild the star from it, and verify the star."""
-    _print_counts(run_nightly_load(spark, args.source, args.database, args.location))
+    """Land an extract or take it where it lies, rebuild the star from it, and verify the star."""
+    if args.raw_folder:
+        if args.source:
+            land_files(spark, args.source, args.raw_folder)
+        _print_counts(load_in_place(spark, args.raw_folder, args.database, args.location))
+    elif args.source:
+        _print_counts(run_nightly_load(spark, args.source, args.database, args.location))
+    else:
+        raise SystemExit("nightly needs --source, --raw-folder or both")
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -62,7 +70,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     if args.raw:
         _print_counts(dict(rebuild_star(warehouse, _raw_rows(spark, args)).collect()))
     else:
-        _print_counts(load_landed_extract(warehouse))
+        _print_counts(load_extract(warehouse, landing_folder(warehouse)))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -89,7 +97,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _declare_raw(spark: SparkSession, args: Namespace) -> None:
     """Declare the raw table over the landed files, and count its rows."""
     warehouse = _warehouse(spark, args)
-    declare_raw_table(warehouse, landing_folder(warehouse))
+    declare_raw_table(warehouse, args.raw_folder or landing_folder(warehouse))
     _print_counts({RAW_TABLE: warehouse.read(RAW_TABLE).count()})
 
 
@@ -163,10 +171,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     raw_help = "Parquet files with the extract's columns"
-    command("nightly", _nightly).add_argument("--source", required=True, help="the delivered file or folder")
+    folder_help = "a folder of text files to read where they lie, in place of the database's own landing folder"
+    nightly = command("nightly", _nightly)
+    nightly.add_argument("--source", help="the delivered file or folder; into --raw-folder it lands unchanged, by name")
+    nightly.add_argument("--raw-folder", help=folder_help)
     command("refresh", _refresh).add_argument("--raw", help=raw_help)
     command("publish", _publish).add_argument("--raw", required=True, help=raw_help)
-    command("declare-raw", _declare_raw)
+    command("declare-raw", _declare_raw).add_argument("--raw-folder", help=folder_help)
     command("create", _create)
     command("reset", _reset)
     command("verify", _verify)

@@ -93,7 +93,7 @@ star_sizes AS (
                count(DISTINCT nullif(product_id, '')) AS dim_product,
                count(DISTINCT nullif(seller_id, '')) AS dim_seller,
                count(*) FILTER (is_sale) AS fact_sales
-        FROM (VALUES ('raw'), ('prior')) AS extracts(source)
+        FROM (VALUES ('raw'), ('prior'), ('lenient')) AS extracts(source)
         LEFT JOIN item_rows USING (source)
         GROUP BY source
     ) ON dim_date, dim_customer, dim_product, dim_seller, fact_sales INTO NAME table_name VALUE row_count

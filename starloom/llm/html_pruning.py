@@ -41,13 +41,13 @@ class _Page:
         self.entries, self.stats = entries, [stats[entry.node] for entry in entries]
         self.marked: set[int] = set()
         self.size = self._branch_sums([1] * len(entries))
-        self.marked = self._marked_boilerplate()
-        self.chars = self._branch_sums([len(entry.text) for entry in entries])
-        self.link_chars = self._branch_sums([entry.link_chars for entry in entries])
-        self.novel_chars = self._branch_sums([len(e.text) * node.content for e, node in zip(entries, self.stats)])
         # Unlinked text, mostly by how little the site repeats it. The small rest serves sites that repeat everything.
         weights = [(len(e.text) - e.link_chars) * max(node.content, 0.001) for e, node in zip(entries, self.stats)]
+        self._mark_boilerplate(weights)
         self.weight = self._branch_sums(weights)
+        self.chars = self._branch_sums([len(entry.text) for entry in entries])
+        self.link_chars = self._branch_sums([entry.link_chars for entry in entries])
+        self.novel_chars = self._branch_sums([len(e.text) * node.content for e, node in zip(entries, self.stats)])
 
     def importance(self, i: int) -> float:
         """The composite importance of a branch: that of its text, by length, and that of its own presentation."""
@@ -117,20 +117,22 @@ class _Page:
             i += self.size[i] if i in self.marked else 1
         return found
 
-    def _marked_boilerplate(self) -> set[int]:
-        """A form or a ``with-sidebar`` element that wraps the main element, or the headline and most text, is none."""
-        chars = self._branch_sums([len(entry.text) - entry.link_chars for entry in self.entries])
-        wrappers = {
+    def _mark_boilerplate(self, weights: list[float]) -> None:
+        """A form or a ``with-sidebar`` element that wraps the main element, or a headline and most weight, is none."""
+        landmarks = [i for i, entry in enumerate(self.entries) if entry.kind in (HEADLINE, MAIN)]
+        named = {i for i, entry in enumerate(self.entries) if entry.kind == BOILERPLATE}
+        self.marked = named.difference(*map(self.path, landmarks))
+        weight = self._branch_sums(weights)
+        self.marked = named - {
             above
-            for i, entry in enumerate(self.entries)
-            if entry.kind in (HEADLINE, MAIN)
+            for i in landmarks
             for above in self.path(i)
-            if entry.kind == MAIN or chars[above] - chars[i] > chars[0] / 2
+            if self.entries[i].kind == MAIN or weight[above] - weight[i] > (weight[0] - weight[i]) / 2
         }
-        return {i for i, entry in enumerate(self.entries) if entry.kind == BOILERPLATE} - wrappers
 
-    def _branch_sums(self, values: list) -> list:
-        for i in range(len(values) - 1, 0, -1):
+    def _branch_sums(self, values: Sequence[float]) -> list[float]:
+        sums = list(values)
+        for i in range(len(sums) - 1, 0, -1):
             if i not in self.marked:
-                values[self.entries[i].parent] += values[i]
-        return values
+                sums[self.entries[i].parent] += sums[i]
+        return sums

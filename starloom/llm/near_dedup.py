@@ -47,8 +47,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     Rows with one id are judged each by its own text. Other columns are ignored.
     """
     labelled = _labelled(docs.select("doc_id", "text"), shingle_words, radius)
-    names = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    return lookup(labelled, names, "label").select("doc_id", "fingerprint", "component_id")
+    # Most documents are alone and name themselves, so only the names of real groups are joined.
+    groups = labelled.groupBy("label").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    named = lookup(labelled, materialize(groups.where("rows > 1").drop("rows")), "label", "left")
+    return named.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:

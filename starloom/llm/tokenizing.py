@@ -17,6 +17,7 @@ from starloom.runtime import files
 MEMO_BYTES = 160 << 20
 _ENTRY_BYTES = 120
 _CLOSING_MARKS = b".,;:!?"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
 @dataclass(frozen=True)
@@ -81,6 +82,32 @@ def _text_encoder(definition: str, id_width: int) -> Callable[[bytes], bytes]:
     return lambda text: np.array(encode(text.decode(), add_special_tokens=False).ids, id_type).tobytes()
 
 
+def _word_encoder(definition: str, id_width: int) -> Callable[[bytes], bytes]:
+    """Most of a short call goes into preparing the text, so a word of Latin letters is handed straight to the model.
+
+    That is done only if the tokenizer prepares these letters one by one, and has no added token made of them.
+    """
+    tokenizer, encode_text = _load(definition), _text_encoder(definition, id_width)
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = "".join(letter for letter in _LATIN_LETTERS if len(prepared(letter)) == 1)
+    forms = {ord(letter): prepared(letter)[0] for letter in letters}
+    is_latin, tokenize = frozenset(letters).issuperset, tokenizer.model.tokenize
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if prepared(letters) != [letters.translate(forms)] or any(map(is_latin, added)):
+        return encode_text
+
+    def encode(word: bytes) -> bytes:
+        if not is_latin(text := word.decode()):
+            return encode_text(word)
+        return b"".join([token.id.to_bytes(id_width, "little") for token in tokenize(text.translate(forms))])
+
+    return encode
+
+
 @functools.lru_cache(maxsize=1)
 def _word_memo(definition: str, id_width: int) -> _WordMemo:
-    return _WordMemo(_text_encoder(definition, id_width))
+    return _WordMemo(_word_encoder(definition, id_width))

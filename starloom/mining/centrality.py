@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.mining.baskets import accompanied_items, basket_items
-from starloom.operators.joins import hot_keys, lookup, lookup_all, pair_key, salted_join, tiled_join
+from starloom.operators.joins import lookup, lookup_all, pair_key, repeated_join, tiled_join
 from starloom.operators.relational import union_all
 from starloom.runtime.scratch import materialize
 
@@ -36,15 +36,15 @@ def _page_rank(items: DataFrame, iterations: int, damping: float) -> DataFrame:
     # Each product also has a pool of its own, which takes back what it would draw of its own shares.
     own_pools = products.selectExpr("node", "-1 - node AS pool", "pays", "-baskets AS draws")
     links = materialize(union_all([numbered.selectExpr("node", "pool", "pays", "1 AS draws"), own_pools]))
-    hot = hot_keys(links, ["node", "pool"])
+    links_of_nodes, links_of_pools = repeated_join(links, "node"), repeated_join(links, "pool")
 
     even_share = 1 / max(products.count(), 1)
     paid = F.sum(F.col("score") * F.col("pays")).alias("paid")
     next_score = ((1 - damping) * even_share + damping * F.sum(F.col("paid") * F.col("draws"))).alias("score")
     scores = products.select("node", F.lit(even_share).alias("score"))
     for done in range(1, iterations + 1):
-        pools = salted_join(links, {"node": scores}, hot).groupBy("pool").agg(paid)
-        scores = salted_join(links, {"pool": pools}, hot).groupBy("node").agg(next_score)
+        pools = links_of_nodes(scores).groupBy("pool").agg(paid)
+        scores = links_of_pools(pools).groupBy("node").agg(next_score)
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return scores.join(products, "node").select("product_id", "score")

@@ -1,5 +1,6 @@
 """Quote an item's freight from its distance, price and product."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,18 +13,19 @@ from starloom.plans.sales import dated_sales
 from starloom.runtime.scratch import materialize
 
 _CATEGORY = "product_category_name"
-# The tariff may bend at these distances.
+# The tariff may bend at these distances, and goes on straight after the last.
 _BENDS_KM = (250, 500, 1_000, 2_000, 4_000)
-# How many sales' worth of trust a category puts in the tariff, and a product in its category.
-_CATEGORY_PRIOR, _PRODUCT_PRIOR = 5.0, 0.2
+# From the widest kind of evidence to the narrowest, how many sales' worth of trust each puts in the one before it.
+_BULK_PRIORS = {_CATEGORY: 5.0, "product_id": 0.2}
+_FREE_PRIORS = {_CATEGORY: 5.0, "seller_id": 2.0, "product_id": 1.0}
 
 
 def quote_freight(raw: DataFrame, cutoff: date) -> DataFrame:
-    """Each sale dated from ``cutoff`` on, with its ``predicted_freight``.
+    """Each sale dated from ``cutoff`` on, with its ``predicted_freight``, learnt from all earlier known charges.
 
-    A quote is a tariff by distance and price, times a factor for the product's bulk; a product with few sales
-    leans on its category's factor. Fitting logarithms aims at the median charge, and so at a low absolute
-    error. Free shipping says nothing about the cost, and is not learnt from.
+    An item that more likely than not ships free, by the record of its product, seller and category, is quoted 0.
+    Otherwise the quote is a tariff by distance and price, times a factor for the product's bulk; a product with few
+    sales leans on its category's. Both parts aim at the median charge, and so at a low absolute error.
     """
     items = materialize(
         dated_sales(raw).select(
@@ -32,23 +34,31 @@ def quote_freight(raw: DataFrame, cutoff: date) -> DataFrame:
             shipping_km().alias("km"),
         )
     )
-    charged = items.where(F.col("is_past") & F.col("freight_value").between(0.01, 1e15))
-    features = [*(clamped("km", 0, bend) / 1000 for bend in _BENDS_KM), F.isnull("km").cast("int"), log_scale("price")]
-    tariff = fit_linear(charged, features, F.log("freight_value"))
+    known, is_free = items.where("is_past AND freight_value IS NOT NULL"), F.col("freight_value") <= 0
+    distances = [*(clamped("km", 0, bend) for bend in _BENDS_KM), F.zeroifnull("km")]
+    features = [*(km / 1000 for km in distances), F.isnull("km").cast("int"), log_scale("price")]
+    log_charge = F.log(clamped("freight_value", 0.01, 1e15))
+    tariff = fit_linear(known.where(~is_free), features, log_charge)
 
     # Multiples of 1/4096 add up exactly, in whatever order.
-    excess = F.rint((F.log("freight_value") - tariff) * 4096) / 4096
-    by_product = charged.groupBy("product_id", _CATEGORY)
-    evidence = materialize(by_product.agg(F.sum(excess).alias("sum"), F.count("*").alias("n")))
+    excess = F.when(~is_free, F.rint((log_charge - tariff) * 4096) / 4096)
+    tallies = {"excess": F.sum(excess), "charged": F.count(excess), "free": F.count_if(is_free), "sales": F.count("*")}
+    evidence = materialize(known.groupBy(*_FREE_PRIORS).agg(*(tally.alias(name) for name, tally in tallies.items())))
     totals = {
-        key: evidence.groupBy(key).agg(F.sum("sum").alias(f"{key}_sum"), F.sum("n").alias(f"{key}_n"))
-        for key in (_CATEGORY, "product_id")
+        key: evidence.groupBy(key).agg(*(F.sum(name).alias(f"{key}_{name}") for name in tallies))
+        for key in _FREE_PRIORS
     }
-    bulk = _shrunk_mean("product_id", _shrunk_mean(_CATEGORY, F.lit(0), _CATEGORY_PRIOR), _PRODUCT_PRIOR)
+    overall_free_share = evidence.agg(F.sum("free") / F.sum("sales")).first()[0] or 0.0
+    ships_free = _shrunk_mean("free", "sales", overall_free_share, _FREE_PRIORS) > 0.5
+    quote = F.when(ships_free, 0.0).otherwise(F.exp(tariff + _shrunk_mean("excess", "charged", 0.0, _BULK_PRIORS)))
     return lookup_all(items.where("NOT is_past"), totals, "left").select(
-        "order_id", "product_id", "seller_id", "freight_value", F.exp(tariff + bulk).alias("predicted_freight")
+        "order_id", "product_id", "seller_id", "freight_value", quote.alias("predicted_freight")
     )
 
 
-def _shrunk_mean(key: str, prior: Column, prior_weight: float) -> Column:
-    return (F.zeroifnull(f"{key}_sum") + prior_weight * prior) / (F.zeroifnull(f"{key}_n") + prior_weight)
+def _shrunk_mean(total: str, count: str, overall: float, priors: Mapping[str, float]) -> Column:
+    """``total / count`` by each key in turn, each pulled towards the estimate before it."""
+    mean = F.lit(overall)
+    for key, trust in priors.items():
+        mean = (F.zeroifnull(f"{key}_{total}") + trust * mean) / (F.zeroifnull(f"{key}_{count}") + trust)
+    return mean

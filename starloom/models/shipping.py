@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.geo import CUSTOMER_POINT, SELLER_POINT, distance_km, is_plausible
 
-# A longer way means wrong coordinates rather than a far delivery.
-MAX_PLAUSIBLE_KM = 4_000
-
 
 def shipping_km() -> Column:
-    """The distance from a raw row's seller to its customer; null if the coordinates cannot be trusted."""
-    km = distance_km(SELLER_POINT, CUSTOMER_POINT)
-    return F.when(is_plausible(SELLER_POINT) & is_plausible(CUSTOMER_POINT) & (km <= MAX_PLAUSIBLE_KM), km)
+    """The distance from a raw row's seller to its customer, however long; null unless both points are plausible."""
+    return F.when(is_plausible(SELLER_POINT) & is_plausible(CUSTOMER_POINT), distance_km(SELLER_POINT, CUSTOMER_POINT))

@@ -1,12 +1,12 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import union_all
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import materialize, materialize_bucketed
 from starloom.runtime.session import shuffle_partitions
 
 # A key is hot from this many rows on. The sample is sized to meet such a key about SAMPLE_HITS times.
@@ -18,6 +18,7 @@ MAX_SALTED_KEYS = 1_000
 TILE_ROWS = 1_000
 # Salts are hashed to tasks, which evens out only if there are several for each.
 _SALTS_PER_TASK = 8
+_ROW_BY_ROW = ("Project", "Filter", "Generate", "Union")
 
 # For each key column that has any, its hot values and the number of salts over which each is spread.
 HotKeys = dict[str, dict[object, int]]
@@ -66,11 +67,12 @@ def salted_join(
     """Join to each table by its key. The rows of a hot value are dealt out to its salts, and its matches copied.
 
     Dealing by position separates even identical rows, which a hash of their contents would not. Positions are
-    taken from a scan, so a lost task that is run again deals its rows the same way.
+    taken from a scan, so a lost task that is run again deals its rows the same way; other rows are stored first.
     """
     join = join_null_safe if null_safe else DataFrame.join
     if hot.keys() & tables.keys():
-        rows = _as_scan(rows).withColumn("_turn", F.monotonically_increasing_id())
+        scan = rows if _repeats_its_order(rows._jdf.queryExecution().optimizedPlan()) else materialize(rows)
+        rows = scan.withColumn("_turn", F.monotonically_increasing_id())
     for key, table in tables.items():
         if key in hot:
             salts = _salt_count(F.col(key), hot[key])
@@ -91,8 +93,6 @@ def lookup_all(
     """
     shuffled = [key for key, table in tables.items() if not fits_broadcast(table)]
     sides = {key: table if key in shuffled else F.broadcast(table) for key, table in tables.items()}
-    if shuffled:
-        rows = _as_scan(rows)
     return salted_join(rows, sides, hot_keys(rows, shuffled), how, null_safe)
 
 
@@ -101,6 +101,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", null
     return lookup_all(rows, {key: table}, how, null_safe)
 
 
+def repeated_join(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Store scanned ``rows`` salted and bucketed by ``key``, and return a function that joins a table to them.
+
+    However often it is called, only those tables are shuffled.
+    """
+    hot = hot_keys(rows, [key]).get(key)
+    buckets = min(shuffle_partitions(rows.sparkSession), rows.count() // HOT_KEY_ROWS + 1)
+    if not hot:
+        stored = materialize_bucketed(rows, [key], buckets)
+        return lambda table: stored.join(table, key)
+    salts, keys = _salt_count(F.col(key), hot), [key, "_salt"]
+    stored = materialize_bucketed(rows.withColumn("_salt", F.monotonically_increasing_id() % salts), keys, buckets)
+    each_salt = F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))
+    return lambda table: stored.join(table.withColumn("_salt", each_salt), keys).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join of distinct rows for keys that may be frequent on both sides.
 
@@ -125,9 +141,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left"), tile).drop("_left", "_right")
 
 
-def _as_scan(rows: DataFrame) -> DataFrame:
-    """The rows, stored first if they come from a shuffle: a scan is cheap to repeat, and repeats their order."""
-    return materialize(rows) if "Exchange" in rows._jdf.queryExecution().executedPlan().toString() else rows
+def _repeats_its_order(plan) -> bool:
+    """Whether a logical plan only scans and works row by row, so that each task yields the same rows every time."""
+    children = plan.children()
+    below = [children.apply(i) for i in range(children.size())]
+    return not below or (plan.nodeName() in _ROW_BY_ROW and all(map(_repeats_its_order, below)))
 
 
 def _salt_count(key: Column, salts: Mapping[object, int]) -> Column:

@@ -42,6 +42,18 @@ def nearest_site(rows: DataFrame, sites: DataFrame, within_m: int) -> DataFrame:
     return lookup(located, answers, "point", "left").select(*rows.columns, "site", "distance_m")
 
 
+def sites_within(rows: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
+    """Pair each row with every ``site`` within reach. The inputs are as for :func:`nearest_site`.
+
+    The result grows with the density of the sites, so this suits sites that keep their distance, such as towns.
+    """
+    width = 2 * reach_km
+    places = _with_axes(sites.where(is_valid(_POINT))).select(_cell(width), "site", *_POINT)
+    probes = _in_cells_within_reach(_with_axes(rows.where(is_valid(_POINT))), width, reach_km)
+    pairs = lookup(probes, places.toDF("parent", "site", "site_lat", "site_lng"), "parent")
+    return pairs.where(distance_km(_POINT, ("site_lat", "site_lng")) <= reach_km).select(*rows.columns, "site")
+
+
 def _candidates(points: DataFrame, places: DataFrame, reach_km: float) -> DataFrame:
     """Pairs of a point and a site, among which is every point's nearest site within reach."""
     width = REFINEMENT * reach_km

@@ -18,6 +18,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
 
 
+def digest(rows: DataFrame) -> str:
+    """A checksum of a table's contents, in any row order: its number of rows and the sum of their hashes."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    count, total = rows.select(hashes.alias("hash")).agg(F.count("*"), F.sum("hash")).first()
+    return f"{count}x{int(total or 0) % 2**64:016x}"
+
+
 def computed_once(value: Column) -> Column:
     """The value, for a new column that is filtered on next.
 

@@ -1,6 +1,7 @@
 """Count, describe and verify the stored star."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -47,9 +48,9 @@ def verification_report(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.range(1).select(F.explode(report).alias("table_name", "status"))
 
 
-def row_counts(warehouse: Warehouse) -> DataFrame:
-    """``table_name`` and ``row_count`` of the five star tables."""
-    return union_all(_counted(warehouse.read(table), table) for table in STAR_TABLES)
+def row_counts(warehouse: Warehouse, tables: Iterable[str] = STAR_TABLES) -> DataFrame:
+    """``table_name`` and ``row_count`` of some tables: by default, the five of the star."""
+    return union_all(_counted(warehouse.read(table), table) for table in tables)
 
 
 def describe_star(warehouse: Warehouse) -> DataFrame:

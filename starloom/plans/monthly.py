@@ -1,7 +1,5 @@
 """Tables that are partitioned by month, so that a correction rewrites only the months that it concerns."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +12,10 @@ from starloom.sources.warehouse import Warehouse
 MONTHLY_SALES = "sales_by_month"
 
 
-def replace_months(warehouse: Warehouse, table: str, rows: DataFrame, emptied: Iterable[int | None] = ()) -> None:
-    """Replace the months in which ``rows`` has a row, and drop the ``emptied`` ones."""
+def write_months(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    """Replace the partitions in which ``rows`` has a row."""
     # Rebalancing gives each month few files, yet splits a large month among many tasks.
     warehouse.overwrite_partitions(table, rows.hint("rebalance", "month_key"))
-    warehouse.drop_partitions(table, "month_key", emptied)
 
 
 def load_monthly_sales(warehouse: Warehouse, raw: DataFrame, from_month: int | None = None) -> None:
@@ -34,13 +31,15 @@ def load_monthly_sales(warehouse: Warehouse, raw: DataFrame, from_month: int | N
         start = f"{from_month // 100:04d}-{from_month % 100:02d}"
         rows = rows.where((F.col(TIMESTAMP) >= start) & (F.col("month_key") >= from_month))
     rows = rows.select("order_id", "date_key", "customer_id", "product_id", "seller_id", *MEASURES, "month_key")
-    warehouse.create_table(MONTHLY_SALES, rows.schema, partition_by="month_key")
-    emptied = warehouse.partitions(MONTHLY_SALES)
+    warehouse.create_table(MONTHLY_SALES, rows.schema, partition_by=["month_key"])
+    emptied = {partition["month_key"] for partition in warehouse.partitions(MONTHLY_SALES)}
     if from_month is not None:
         emptied = {month for month in emptied if month is not None and month >= from_month}
     if emptied:
         emptied -= {row.month_key for row in rows.select("month_key").distinct().collect()}
-    replace_months(warehouse, MONTHLY_SALES, rows, emptied)
+    write_months(warehouse, MONTHLY_SALES, rows)
+    for month in emptied:
+        warehouse.drop_partition(MONTHLY_SALES, month_key=month)
 
 
 def monthly_totals(warehouse: Warehouse) -> DataFrame:

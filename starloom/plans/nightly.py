@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans.checks import require_row, verify_star
 from starloom.plans.refresh import ensure_star, rebuild_star
 from starloom.runtime.scratch import materialize, scratch_scope
-from starloom.sources.landing import land_files, land_lines
+from starloom.sources.landing import land_lines, land_resplit
 from starloom.sources.raw_table import RAW_TABLE, declare_raw_table, scan_raw_table
 from starloom.sources.warehouse import Warehouse
 
@@ -27,26 +27,36 @@ def run_nightly_load(spark: SparkSession, source: str | DataFrame, database: str
     """
     warehouse = Warehouse.open(spark, database, location)
     if isinstance(source, str):
-        land_files(spark, source, landing_folder(warehouse))
+        land_resplit(spark, source, landing_folder(warehouse))
     else:
         land_lines(source, landing_folder(warehouse))
-    counts = load_landed_extract(warehouse)
+    return load_in_place(spark, landing_folder(warehouse), database, location)
+
+
+def load_in_place(spark: SparkSession, raw_folder: str, database: str, location: str) -> dict[str, int]:
+    """Rebuild the star from the text files in ``raw_folder``, verify it, and return its row counts.
+
+    The files are read where they lie. They are not copied or changed, and outside ``location`` they outlive the
+    database.
+    """
+    warehouse = Warehouse.open(spark, database, location)
+    counts = load_extract(warehouse, raw_folder)
     verify_star(warehouse)
     return counts
 
 
-def load_landed_extract(warehouse: Warehouse) -> dict[str, int]:
-    """Rebuild the star from the files in the landing folder, and return its row counts.
+def load_extract(warehouse: Warehouse, raw_folder: str) -> dict[str, int]:
+    """Declare the raw table over a folder, rebuild the star from it, and return the star's row counts.
 
     An extract without rows raises :class:`EmptyTableError` before any star table is touched.
     """
-    declare_raw_table(warehouse, landing_folder(warehouse))
+    declare_raw_table(warehouse, raw_folder)
+    sample = require_row(scan_raw_table(warehouse).select("order_id"), RAW_TABLE)
+    log.info("%s has rows, such as one of order %r", RAW_TABLE, sample.order_id)
+    ensure_star(warehouse)
     with scratch_scope(warehouse.spark):
         # Parsing is the dearest step, so it is done once, and each table's load reads just its columns.
         raw = materialize(scan_raw_table(warehouse).drop("cust_city", "cust_state"))
-        sample = require_row(raw.select("order_id"), RAW_TABLE)
-        log.info("%s has rows, such as one of order %r", RAW_TABLE, sample.order_id)
-        ensure_star(warehouse)
         counts = dict(rebuild_star(warehouse, raw).collect())
     for table, count in counts.items():
         log.info("%s.%s holds %d rows", warehouse.database, table, count)

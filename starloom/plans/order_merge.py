@@ -7,78 +7,122 @@ from pyspark.sql.types import StructType
 from starloom.functions.dates import month_key_of_date_key
 from starloom.functions.text import non_empty
 from starloom.operators.joins import lookup
-from starloom.operators.relational import union_all
-from starloom.plans.monthly import replace_months
+from starloom.operators.relational import digest, union_all
+from starloom.plans.monthly import write_months
 from starloom.plans.stable_dimensions import StableDimensions
 from starloom.plans.star import Star, build_fact_sales
+from starloom.runtime import files
 from starloom.runtime.scratch import materialize, scratch_scope
 from starloom.schemas import FACT_SALES, ORDER_FEED
-from starloom.sources.batch_tables import AppendTable, UpsertTable
+from starloom.sources.batch_tables import BatchConflictError, UpsertTable
 from starloom.sources.warehouse import Warehouse
 
 _FACT = "merged_fact_sales"
+_ORDERS = "order_id string, sent_at timestamp_ntz, months array<int>"
+# The month of the sales that have no date.
+_UNDATED = 0
 
 
 class MergedStar:
-    """A star with stable keys, whose fact is partitioned by month.
+    """A star with stable keys, whose fact is partitioned by month and by the batch that wrote the rows.
 
-    Load it once with :meth:`load`, which is batch 0, and then :meth:`merge` feeds under ascending batch
-    numbers. After a failure, repeat the call with the same number.
+    Load it once with :meth:`load`, which is batch 0, and then :meth:`merge` feeds under ascending batch numbers.
+    After a failure, repeat the call with the same number and rows. A batch that comes out of turn, or other rows
+    under a used number, raise :class:`BatchConflictError` before anything is changed.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+        self._warehouse, self._spark = warehouse, warehouse.spark
         self._dimensions = StableDimensions(warehouse, "merged")
-        self._versions = AppendTable(warehouse, "merged_order_versions", "order_id string, sent_at timestamp_ntz")
+        # Each order's version and the months that hold its rows, so that a merge needn't search the fact.
+        self._orders = UpsertTable(warehouse, "merged_orders", _ORDERS, ["order_id"])
+        # Empty files named ``<batch>-<digest of its input>``, ``<batch>-written`` and ``<batch>-done``.
+        self._progress = f"{warehouse.location}/checkpoints/{_FACT}"
         self.quarantine = UpsertTable(warehouse, "messages_without_order", ORDER_FEED, ["feed_id"])
-        warehouse.create_table(_FACT, StructType([*FACT_SALES]).add("month_key", "integer"), partition_by="month_key")
+        partitioned = StructType([*FACT_SALES]).add("month_key", "integer").add("batch_id", "long")
+        warehouse.create_table(_FACT, partitioned, partition_by=["month_key", "batch_id"])
 
     def read(self) -> Star:
         """The five tables now."""
-        return {**self._dimensions.read(), "fact_sales": self._warehouse.read(_FACT).drop("month_key")}
+        return {**self._dimensions.read(), "fact_sales": self._warehouse.read(_FACT).select(*FACT_SALES.names)}
 
     def load(self, raw: DataFrame) -> None:
         """Fill the empty star from a full extract."""
-        with scratch_scope(self._warehouse.spark):
-            replace_months(self._warehouse, _FACT, _facts(raw, self._dimensions.upsert(raw, 0)))
+        if "done" in self._begin(raw, 0):
+            return
+        with scratch_scope(self._spark):
+            self._write(_facts(raw, self._dimensions.upsert(raw, 0)), 0)
+            months = _months_by_order(self._warehouse.read(_FACT).where(non_empty("order_id")))
+            self._orders.upsert(months.withColumn("sent_at", F.lit(None).cast("timestamp_ntz")), 0)
+        self._mark(0, "done")
 
     def merge(self, feed: DataFrame, batch_id: int) -> None:
         """Let the newest version of each order in ``feed`` replace all of that order's stored rows.
 
-        The feed must hold whole versions. A version older than one merged before is ignored, and messages
-        without an order id are quarantined. Only months that lose or gain a row are rewritten.
+        The feed must hold whole versions. A version older than one merged before is ignored, and messages without
+        an order id are quarantined. Only months that lose a row are read. They are written anew beside their old
+        partitions, which are dropped last; other months just gain a partition.
         """
-        messages = feed.distinct()
-        with scratch_scope(self._warehouse.spark):
-            self.quarantine.upsert(messages.where(~non_empty("order_id")), batch_id)
-            placed = materialize(messages.where(non_empty("order_id")))
-            newest = materialize(self._newest_versions(placed, batch_id))
-            current = lookup(placed, newest.toDF("order_id", "newest"), "order_id").where("sent_at = newest")
-            self._replace_orders(newest, materialize(_facts(current, self._dimensions.upsert(placed, batch_id))))
-            self._versions.append(newest, batch_id)
-
-    def _replace_orders(self, orders: DataFrame, facts: DataFrame) -> None:
-        """Take the stored rows of these orders out of the fact, and put ``facts`` in."""
-        stored, restated = self._warehouse.read(_FACT), orders.select("order_id", F.lit(True).alias("goes"))
-        fates = [
-            lookup(stored, restated, "order_id", "left").select("month_key", "goes", F.isnull("goes").alias("stays")),
-            facts.select("month_key", F.lit(True).alias("comes"), F.lit(True).alias("stays")),
-        ]
-        changed = F.expr("bool_or(comes OR goes) AS changed")
-        months = union_all(fates).groupBy("month_key").agg(F.bool_or("stays"), changed)
-        has_rows = dict(months.where("changed").drop("changed").collect())
-
-        is_changed = F.col("month_key").isin(*has_rows) | (F.isnull("month_key") & F.lit(None in has_rows))
-        kept = lookup(stored.where(is_changed), restated, "order_id", "anti")
-        emptied = [month for month in has_rows if not has_rows[month]]
-        replace_months(self._warehouse, _FACT, union_all([kept, facts]), emptied)
+        steps = self._begin(feed, batch_id)
+        if "done" in steps:
+            return
+        with scratch_scope(self._spark):
+            messages = materialize(feed.distinct())
+            placed = messages.where(non_empty("order_id"))
+            orders = materialize(self._newest_versions(placed, batch_id))
+            losing = [month for (month,) in orders.select(F.explode("months")).distinct().collect()]
+            if "written" not in steps:
+                self.quarantine.upsert(messages.where(~non_empty("order_id")), batch_id)
+                self._store_versions(placed, orders.drop("months"), losing, batch_id)
+                self._mark(batch_id, "written")
+        for month in losing:
+            for partition in self._warehouse.partitions(_FACT, month_key=month):
+                if partition["batch_id"] < batch_id:
+                    self._warehouse.drop_partition(_FACT, **partition)
+        self._mark(batch_id, "done")
 
     def _newest_versions(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Each order's greatest ``sent_at`` among the messages, unless a greater one was merged before."""
+        """Each order's greatest ``sent_at``, unless a greater one was merged before, and its stored ``months``."""
         arrived = messages.groupBy("order_id").agg(F.max("sent_at").alias("sent_at"))
-        merged = lookup(self._versions.read(before=batch_id), arrived.toDF("order_id", "arrived"), "order_id")
-        return arrived.join(merged.where("sent_at > arrived").select("order_id"), "order_id", "anti")
+        stored = self._orders.read(batch_id, arrived.select("order_id")).withColumnRenamed("sent_at", "merged")
+        return arrived.join(stored, "order_id", "left").where("merged IS NULL OR merged <= sent_at").drop("merged")
+
+    def _store_versions(self, messages: DataFrame, newest: DataFrame, losing: list[int], batch_id: int) -> None:
+        current = lookup(messages, newest.toDF("order_id", "newest"), "order_id").where("sent_at = newest")
+        facts = materialize(_facts(current, self._dimensions.upsert(messages, batch_id)))
+        earlier = self._warehouse.read(_FACT).where(F.col("month_key").isin(losing) & (F.col("batch_id") < batch_id))
+        self._write(union_all([lookup(earlier, newest.select("order_id"), "order_id", "anti"), facts]), batch_id)
+        self._orders.upsert(newest.join(_months_by_order(facts), "order_id", "left"), batch_id)
+
+    def _write(self, facts: DataFrame, batch_id: int) -> None:
+        write_months(self._warehouse, _FACT, facts.withColumn("batch_id", F.lit(batch_id)))
+
+    def _begin(self, rows: DataFrame, batch_id: int) -> set[str]:
+        """Tie a batch number to its rows, and return the steps that earlier attempts at it have finished."""
+        progress: dict[int, set[str]] = {}
+        for name in files.list_names(self._spark, self._progress):
+            number, step = name.split("-")
+            progress.setdefault(int(number), set()).add(step)
+        content, last = digest(rows), max(progress, default=-1)
+        if batch_id in progress:
+            if content not in progress[batch_id]:
+                raise BatchConflictError(f"batch {batch_id} was given other rows before")
+            return progress[batch_id]
+        if batch_id <= last:
+            raise BatchConflictError(f"batch {batch_id} can't come after batch {last}")
+        if progress and "done" not in progress[last]:
+            raise BatchConflictError(f"batch {last} didn't finish, and must be run again first")
+        self._mark(batch_id, content)
+        return set()
+
+    def _mark(self, batch_id: int, step: str) -> None:
+        files.create_file(self._spark, f"{self._progress}/{batch_id}-{step}")
 
 
 def _facts(raw: DataFrame, dimensions: Star) -> DataFrame:
-    return build_fact_sales(raw, dimensions).withColumn("month_key", month_key_of_date_key())
+    month = F.coalesce(month_key_of_date_key(), F.lit(_UNDATED))
+    return build_fact_sales(raw, dimensions).withColumn("month_key", month)
+
+
+def _months_by_order(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("order_id").agg(F.sort_array(F.collect_set("month_key")).alias("months"))

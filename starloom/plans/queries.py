@@ -1,13 +1,16 @@
 """The loads, run end to end on the tables of a data folder, each into a scratch warehouse of its own."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.relational import union_all
-from starloom.plans.checks import describe_star, inventory
+from starloom.plans.checks import describe_star, inventory, row_counts
 from starloom.plans.drill import rehearse_restart
+from starloom.plans.erasure import STORED_EXTRACT, erase_dormant, erasure_report
 from starloom.plans.monthly import load_monthly_sales, monthly_totals
-from starloom.plans.nightly import run_nightly_load
+from starloom.plans.nightly import load_in_place, run_nightly_load
 from starloom.plans.order_merge import MergedStar
 from starloom.plans.orders import allocate_payments, order_headers
 from starloom.plans.refresh import ensure_star, load_tables, read_star, rebuild_star, reset_star
@@ -17,8 +20,10 @@ from starloom.plans.stable_dimensions import StableDimension
 from starloom.plans.star import KEYS_AND_IDS, flat_sales, select_from_star
 from starloom.quality.integrity import compare_with_extract
 from starloom.runtime.scratch import materialize
-from starloom.schemas import CUSTOMER, MEASURES
+from starloom.schemas import CUSTOMER, MEASURES, STAR_TABLES
 from starloom.sources.inputs import extract_lines, order_feed, prior_orders, raw_orders
+from starloom.sources.landing import land_in_scratch
+from starloom.sources.raw_table import RAW_TABLE
 from starloom.sources.warehouse import Warehouse
 
 
@@ -65,6 +70,13 @@ def nightly_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_nightly_load(spark, data_dir).read("fact_sales")
 
 
+def load_extract_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from the delivered files where they lie, and count the raw table and the star's."""
+    warehouse, folder = Warehouse.scratch(spark), land_in_scratch(extract_lines(spark, data_dir))
+    load_in_place(spark, folder, warehouse.database, warehouse.location)
+    return row_counts(warehouse, [RAW_TABLE, *STAR_TABLES])
+
+
 def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly job, and list all tables that it leaves in the database with their sizes."""
     return inventory(_after_nightly_load(spark, data_dir))
@@ -147,6 +159,14 @@ def fact_month_backfill(spark: SparkSession, data_dir: str, from_month: int = 20
     return monthly_totals(warehouse)
 
 
+def dormant_account_erasure(spark: SparkSession, data_dir: str, active_since: date = date(2023, 1, 1)) -> DataFrame:
+    """Store the extract and its star, erase the details of dormant customers, and show what is left of each."""
+    warehouse = Warehouse.scratch(spark)
+    rebuild_star(warehouse, warehouse.overwrite(STORED_EXTRACT, raw_orders(spark, data_dir)))
+    erase_dormant(warehouse, active_since)
+    return erasure_report(warehouse, active_since)
+
+
 def dim_seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every address that each seller has had, with its period."""
     return Warehouse.scratch(spark).overwrite("dim_seller_history", seller_versions(raw_orders(spark, data_dir)))

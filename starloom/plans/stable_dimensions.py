@@ -9,6 +9,7 @@ from starloom.operators.relational import conform, first_per_group, latest_order
 from starloom.plans.sales import latest_members
 from starloom.plans.star import Star, build_dim_date
 from starloom.runtime.parallel import map_concurrently
+from starloom.runtime.scratch import materialize
 from starloom.schemas import DIM_DATE, DIMENSIONS, TIMESTAMP, Dimension
 from starloom.sources.batch_tables import UpsertTable
 from starloom.sources.warehouse import Warehouse
@@ -24,32 +25,33 @@ class StableDimension:
     def __init__(self, warehouse: Warehouse, dimension: Dimension, prefix: str = "stable"):
         self.dimension = dimension
         schema = dimension.schema.add(TIMESTAMP, "string")
-        self._table = UpsertTable(warehouse, f"{prefix}_{dimension.table}", schema, [dimension.natural_id])
+        name = f"{prefix}_{dimension.table}"
+        self._table = UpsertTable(warehouse, name, schema, [dimension.natural_id], keep_history=True)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The dimension now, or as it was before a batch."""
         return conform(self._table.read(before), self.dimension.schema)
 
     def upsert(self, raw: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch of raw rows, and return the members that it names, with their keys.
+        """Apply a batch of raw rows, and return the ids that it names with their stored keys.
 
         New ids get the next free keys, by ascending id. Only new and changed members are written.
         """
         natural_id, key = self.dimension.natural_id, self.dimension.key
-        members = latest_members(raw, self.dimension).withColumn("incoming", F.lit(True))
+        members = latest_members(raw, self.dimension)
         last_key = self._table.changes(before=batch_id).agg(F.max(key)).first()[0]
         if last_key is None:
-            members = with_surrogate_key(members, [natural_id], key)
-        else:
-            stored = self._table.read(before=batch_id, matching=raw.select(natural_id).distinct())
-            contenders = union_all([stored.withColumn("incoming", F.lit(False)), members])
-            keyed = contenders.withColumn(key, F.max(key).over(Window.partitionBy(natural_id)))
-            order = [*latest_order(TIMESTAMP, self.dimension.attributes), "incoming"]
-            winners = first_per_group(keyed, [natural_id], order)
-            numbered = with_surrogate_key(winners, [F.asc_nulls_first(key), natural_id], "free_key", after=last_key)
-            members = numbered.withColumn(key, F.coalesce(key, "free_key"))
-        self._table.upsert(members.where("incoming"), batch_id)
-        return conform(members, self.dimension.schema)
+            return self._table.upsert(with_surrogate_key(members, [natural_id], key), batch_id).select(natural_id, key)
+
+        stored = self._table.read(before=batch_id, matching=raw.select(natural_id).distinct())
+        contenders = union_all([stored, members]).withColumn("incoming", F.isnull(key))
+        keyed = contenders.withColumn(key, F.max(key).over(Window.partitionBy(natural_id)))
+        order = [*latest_order(TIMESTAMP, self.dimension.attributes), "incoming"]
+        winners = materialize(first_per_group(keyed, [natural_id], order))
+        known, new = winners.where(F.isnotnull(key)), winners.where(F.isnull(key))
+        numbered = with_surrogate_key(new, [natural_id], key, after=last_key)
+        written = self._table.upsert(union_all([known.where("incoming"), numbered]), batch_id)
+        return union_all([known.where("NOT incoming"), written]).select(natural_id, key)
 
     def read_with_status(self, since: int) -> DataFrame:
         """The dimension with each member's ``status`` from batch ``since`` on: inserted, updated or unchanged."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_columns, purchase_date
-from starloom.functions.text import non_empty
+from starloom.functions.text import empty_as_null, non_empty
 from starloom.operators.joins import lookup_all
 from starloom.operators.ordering import with_surrogate_key
 from starloom.operators.relational import latest_per_key, union_all
@@ -33,13 +33,20 @@ def member_origins(raw: DataFrame) -> DataFrame:
     return union_all(map_concurrently(raw.sparkSession, origins, DIMENSIONS).values())
 
 
-def load_funnel(raw: DataFrame, dimensions: Star) -> DataFrame:
-    """The rows that each filter and join of the fact load would drop with these dimensions, and those left."""
-    keys = {d.natural_id: dimensions[d.table].select(d.natural_id, d.key) for d in DIMENSIONS}
+def load_funnel(raw: DataFrame, dimensions: Star | None = None) -> DataFrame:
+    """The rows that each filter and join of the fact load would drop, and those left.
+
+    Without ``dimensions``, they are those of ``raw`` itself, which hold every non-empty id and so need no join.
+    """
+    if dimensions is None:
+        joined = raw.withColumns({d.key: empty_as_null(d.natural_id) for d in DIMENSIONS})
+    else:
+        keys = {d.natural_id: dimensions[d.table].select(d.natural_id, d.key) for d in DIMENSIONS}
+        joined = lookup_all(raw, keys, "left")
     needs = {"has_order": "order_id", "has_timestamp": TIMESTAMP, **{f"in_{d.table}": d.key for d in DIMENSIONS}}
     steps, alive = [], F.lit(True)
     for number, (step, column) in enumerate(needs.items(), 1):
         dropped, alive = alive & F.isnull(column), alive & F.isnotnull(column)
         counts = (F.count_if(dropped).alias("rows_dropped"), F.count_if(alive).alias("rows_left"))
         steps.append(F.struct(F.lit(number).alias("step_no"), F.lit(step).alias("step"), *counts))
-    return lookup_all(raw, keys, "left").agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return joined.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))

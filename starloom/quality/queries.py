@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.refresh import load_tables
 from starloom.plans.star import build_dimensions, build_fact_sales
-from starloom.quality import amounts, extract, integrity, lineage, members, rejects, snapshots, towns
+from starloom.quality import amounts, drift, extract, integrity, lineage, members, rejects, snapshots, towns
 from starloom.sources.delimited import read_data_lines
 from starloom.sources.inputs import extract_lines, prior_orders, raw_orders
 from starloom.sources.landing import land_in_scratch
@@ -48,8 +48,7 @@ def dimension_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that each filter and join of the fact load drops."""
-    raw = raw_orders(spark, data_dir)
-    return lineage.load_funnel(raw, build_dimensions(raw))
+    return lineage.load_funnel(raw_orders(spark, data_dir))
 
 
 def fact_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,11 @@ def extract_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.changed_orders(prior_orders(spark, data_dir), raw_orders(spark, data_dir))
 
 
+def extract_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each column's values have shifted since the earlier extract."""
+    return drift.column_drift(prior_orders(spark, data_dir), raw_orders(spark, data_dir))
+
+
 def latest_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dimension members whose latest row is doubtful."""
     return members.doubtful_members(raw_orders(spark, data_dir))

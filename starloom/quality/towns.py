@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from starloom.functions.geo import CUSTOMER_POINT, SELLER_POINT, Point, distance_km, is_plausible
 from starloom.functions.text import folded, non_empty
 from starloom.operators.joins import lookup
-from starloom.operators.nearest import nearest_site
-from starloom.operators.relational import first_per_group, union_all
+from starloom.operators.nearest import sites_within
+from starloom.operators.relational import computed_once, first_per_group, union_all
 from starloom.runtime.scratch import materialize
 
 # An address this close to a town's centre speaks for that town.
 NEAR_KM = 50
 # A town whose name is less similar than this is no match, however close it lies.
 MIN_SIMILARITY = 0.7
-# Town names of up to this many words are looked for inside longer texts; longer ones are found by position.
-_MAX_NAME_WORDS = 6
 
 _SOURCES: dict[str, tuple[str, str, Point]] = {
     "lookup": ("cust_state", "cust_city", CUSTOMER_POINT),
@@ -44,21 +42,24 @@ def match_to_lookup(raw: DataFrame) -> DataFrame:
     """Match each spelling of a customer's or seller's town to a town of the postal lookup.
 
     ``method`` is ``exact`` if only case, accents and punctuation differ, ``embellished`` if the town's name
-    stands among other words, ``misspelt`` if it is similar, and ``none`` without a match. An inexact match
-    must also fit the place. Candidates come from joins on name variants and from the nearest town, never from
-    comparing all names.
+    stands among other words, ``misspelt`` if it or some of its words are similar, and ``none`` without a match. An
+    inexact match must also fit the place. Candidates are the towns within reach and those whose name is one slip
+    away from some run of words, so all names are never compared with each other.
     """
     spellings = materialize(_spellings(raw))
     typed, towns = spellings.where("party <> 'lookup'"), materialize(_towns(spellings.where("party = 'lookup'")))
+    longest = towns.agg(F.max(F.length("town.name"))).first()[0] or 0
 
+    # A stretch of text that is two letters longer than every town's name can't be one slip away from any.
+    runs = typed.select("name").distinct().withColumn("run", F.explode(_word_runs("name", longest + 1)))
     index = materialize(towns.select(F.explode(_one_letter_off("town.name")).alias("variant"), "town"))
-    variants = F.array_union(_one_letter_off("name"), _word_runs("name"))
-    by_name = lookup(typed.withColumn("variant", F.explode(variants)), index, "variant").drop("variant")
+    near_names = lookup(runs.withColumn("variant", F.explode(_one_letter_off("run"))), index, "variant")
+    by_name = typed.join(near_names.drop("variant").distinct(), "name")
     sites = towns.select(F.col("town").alias("site"), "town.lat", "town.lng")
-    by_position = nearest_site(typed, sites, NEAR_KM * 1000).select(*typed.columns, F.col("site").alias("town"))
+    by_position = sites_within(typed, sites, NEAR_KM).withColumnRenamed("site", "town").withColumn("run", F.col("name"))
 
-    candidates = _judged(union_all([by_name, by_position.where(F.isnotnull("town"))]).distinct())
-    best_first = [F.desc_nulls_last("merit"), F.desc("town.row_count"), "town"]
+    candidates = _judged(union_all([by_name, by_position]))
+    best_first = [F.desc_nulls_last("merit"), F.desc("town.row_count"), "town", "method"]
     return first_per_group(union_all([candidates, typed]), _SPELLING, best_first).select(
         *_SPELLING,
         "row_count",
@@ -107,32 +108,37 @@ def _one_letter_off(name: str) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without))
 
 
-def _word_runs(name: str) -> Column:
-    """Hashes of all short runs of consecutive words."""
-    patterns = (rf"(?<![^ ])(?=([^ ]+(?: [^ ]+){{{more}}}))" for more in range(_MAX_NAME_WORDS))
-    runs = F.concat(*(F.regexp_extract_all(name, F.lit(pattern), 1) for pattern in patterns))
-    return F.transform(runs, lambda run: F.xxhash64(run))
+def _word_runs(name: str, max_length: int) -> Column:
+    """All different runs of consecutive words that have at most ``max_length`` characters."""
+    longest_from_each_word = F.regexp_extract_all(name, F.lit(rf"(?<![^ ])(?=(.{{1,{max_length}}})(?![^ ]))"), 1)
+
+    def shortened(run: Column) -> Column:
+        return F.transform(F.split(run, " "), lambda _, i: F.call_function("substring_index", run, F.lit(" "), i + 1))
+
+    return F.array_distinct(F.flatten(F.transform(F.array_distinct(longest_from_each_word), shortened)))
 
 
 def _judged(candidates: DataFrame) -> DataFrame:
-    """The acceptable candidates, each with its ``merit``: its similarity, plus a bonus for place and state."""
-    name, town = F.col("name"), F.col("town.name")
-    inside = F.concat(F.lit(" "), name, F.lit(" ")).contains(F.concat(F.lit(" "), town, F.lit(" ")))
+    """The acceptable candidates, each with its ``merit``: its similarity, plus a bonus for place and state.
+
+    A candidate pairs a town with the ``run`` of a name's words that may stand for it.
+    """
+    name, run, town = F.col("name"), F.col("run"), F.col("town.name")
     # Swapping two letters is one slip, though it takes two edits.
-    same_letters = F.sort_array(F.split(name, "")) == F.sort_array(F.split(town, ""))
-    slips = F.levenshtein(name, town) / F.when(same_letters, 2).otherwise(1)
-    likeness = 1 - slips / F.greatest(F.length(name), F.length(town))
-    judged = candidates.withColumns(
+    same_letters = F.sort_array(F.split(run, "")) == F.sort_array(F.split(town, ""))
+    slips = F.levenshtein(run, town) / F.when((F.length(run) == F.length(town)) & same_letters, 2).otherwise(1)
+    likeness = 1 - slips / F.greatest(F.length(run), F.length(town))
+    # Added words count for a quarter of what wrong letters do.
+    added = (1 - F.try_divide(F.length(run), F.length(name))) / 4
+    judged = candidates.withColumn("similarity", computed_once(likeness - added)).withColumns(
         {
-            "method": F.when(name == town, "exact").when(inside, "embellished").otherwise("misspelt"),
-            # Added words count for a quarter of what wrong letters do.
-            "similarity": F.when(inside, 1 - (1 - likeness) / 4).otherwise(likeness),
+            "method": F.when(name == town, "exact").when(run == town, "embellished").otherwise("misspelt"),
             "distance_km": distance_km(("lat", "lng"), ("town.lat", "town.lng")),
         }
     )
     is_near, in_state = F.col("distance_km") <= NEAR_KM, F.col("state") == F.col("town.state")
     # A similar name far away is another town, so for a misspelling the state only stands in for coordinates.
-    is_placed = F.when(inside, is_near | in_state).otherwise(F.coalesce(is_near, in_state))
+    is_placed = F.when(run == town, is_near | in_state).otherwise(F.coalesce(is_near, in_state))
     accepted = (name == town) | (is_placed & (F.col("similarity") >= MIN_SIMILARITY))
     bonus = F.when(is_near, 0.1).otherwise(0) + F.when(in_state, 0.1).otherwise(0)
     return judged.where(accepted).withColumn("merit", F.col("similarity") + bonus)

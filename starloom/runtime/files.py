@@ -17,6 +17,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
+def require_apart(spark: SparkSession, first: str, second: str) -> None:
+    """Raise unless two paths differ and neither lies inside the other."""
+    shorter, longer = sorted((f"{qualified(spark, path).rstrip('/')}/" for path in (first, second)), key=len)
+    if longer.startswith(shorter):
+        raise ValueError(f"{first} and {second} must not hold each other")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's visible entries; none if the folder is missing.
 

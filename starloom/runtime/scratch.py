@@ -9,7 +9,7 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,6 +38,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, compression:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but in sorted buckets, so that any number of joins by ``keys`` leave them in place."""
+    spark, table = rows.sparkSession, f"starloom_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(table, format="parquet", path=new_folder(spark, "step"))
+    # Only the catalog can declare buckets. The DataFrame keeps knowing them, and the files outlive the entry.
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the block's scratch data in a folder of its own, and remove that folder afterwards.

@@ -1,94 +1,120 @@
-"""Warehouse tables that take numbered batches, each exactly once, at a cost that follows the batch's size.
+"""Warehouse tables that take numbered batches, each exactly once, from one writer at a time.
 
-Each batch is a partition, which the catalog learns of only after it is written in full. A batch that is
-there already is skipped, and a job can read a table as it was before its batch. Together these make it safe
-to run a batch again after a failure at any point.
+Each batch is a partition, which the catalog learns of only after it is written in full. A batch that is there already
+is not stored again, and a job can read a table as it was before its batch. Together these make it safe to run a batch
+again after a failure at any point.
+
+What a batch writes and shuffles follows its own size. Finding its keys still scans the stored rows, but where they
+lie: the tables are bucketed, so only the batch moves.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.joins import lookup
-from starloom.operators.relational import first_per_group
+from starloom.operators.relational import conform, digest, first_per_group
 from starloom.sources.warehouse import Warehouse
 
 # An upsert table merges this many partitions of one size into one of the next size.
 MERGE_FAN_IN = 16
 
 
+class BatchConflictError(ValueError):
+    """A batch came out of turn, or under a number that other rows have taken."""
+
+
 class AppendTable:
     """A table to which each batch adds rows."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, bucket_by: Sequence[str] = ()):
         self.warehouse, self.name = warehouse, name
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        warehouse.create_table(name, StructType([*self.schema]).add("batch_id", "long"), partition_by="batch_id")
+        warehouse.create_table(name, StructType([*self.schema]).add("batch_id", "long"), ["batch_id"], bucket_by)
+
+    @cached_property
+    def _last_batch(self) -> int:
+        return max(self.batches(), default=-1)
 
     def batches(self) -> list[int]:
         """The ascending numbers of the batches that left rows."""
-        return sorted(self.warehouse.partitions(self.name))
+        return sorted(partition["batch_id"] for partition in self.warehouse.partitions(self.name))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch_id``, optionally only those of the batches before one."""
         rows = self.warehouse.read(self.name)
         return rows if before is None else rows.where(F.col("batch_id") < before)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, unless that was done before. Only the last batch may be repeated."""
-        last = max(self.batches(), default=-1)
-        if batch_id < last:
-            raise ValueError(f"{self.name} holds later batches than this one; was its checkpoint lost?")
-        if batch_id > last:
+        """Store a batch's rows, unless that was done before. Only the last batch may come again, with the same rows."""
+        if batch_id < self._last_batch:
+            raise BatchConflictError(f"{self.name} holds later batches than this one; was its checkpoint lost?")
+        if not self.warehouse.partitions(self.name, batch_id=batch_id):
             self.warehouse.overwrite_partitions(self.name, rows.withColumn("batch_id", F.lit(batch_id)))
+        elif digest(conform(rows, self.schema)) != digest(self.read_batch(batch_id)):
+            raise BatchConflictError(f"{self.name} holds other rows for this batch; was its checkpoint lost?")
+        self._last_batch = batch_id
 
 
 class UpsertTable:
     """A table with one row per key, to which each batch adds only the rows that it changes or deletes.
 
-    Reading picks each key's last change. In the underlying log, batch n has the number 2n, which leaves
-    the odd numbers for merged runs of earlier changes.
+    Reading picks each key's last change. The underlying log is bucketed by the first key. In it, batch n is partition
+    2n, which leaves the odd numbers for merged runs of earlier changes. Merging drops superseded versions unless the
+    table is to ``keep_history``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, keys: Sequence[str]):
+    def __init__(
+        self, warehouse: Warehouse, name: str, schema: StructType | str, keys: Sequence[str], keep_history: bool = False
+    ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
-        self._log = AppendTable(warehouse, f"{name}_changes", StructType([*self.schema]).add("deleted", "boolean"))
+        self.keys, self._keep_history = list(keys), keep_history
+        logged = StructType([*self.schema]).add("changed_in", "long").add("deleted", "boolean")
+        self._log = AppendTable(warehouse, f"{name}_changes", logged, bucket_by=self.keys[:1])
         warehouse.spark.sql(
             f"""CREATE VIEW IF NOT EXISTS {warehouse.qualified(name)} AS
                 SELECT {", ".join(self.schema.names)}
-                FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY batch_id DESC, deleted) age
+                FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(keys)} ORDER BY changed_in DESC, deleted) age
                       FROM {warehouse.qualified(self._log.name)})
                 WHERE age = 1 AND NOT deleted"""
         )
 
     def changes(self, before: int | None = None) -> DataFrame:
         """Every stored version of every row, for aggregates that superseded versions cannot distort."""
-        return self._log.read(None if before is None else 2 * before)
+        if before is None:
+            return self._log.read()
+        if not self._keep_history and any(number % 2 and number > 2 * before for number in self._log.batches()):
+            raise BatchConflictError(f"{self._log.name} has merged later batches, and keeps no history")
+        return self._log.read().where((F.col("batch_id") != 2 * before) & (F.col("changed_in") < before))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch.
 
-        ``matching`` holds distinct values of one key column. Only their rows are then shuffled and returned.
+        ``matching`` holds distinct values of the first key. They are sent to its buckets, and select their rows.
         """
         changes = self.changes(before)
         if matching is not None:
-            changes = lookup(changes, matching, matching.columns[0], "semi")
+            changes = changes.join(matching.hint("shuffle_hash"), self.keys[0], "semi")
         return self._last(changes).where(~F.col("deleted")).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's new and changed rows.
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's new and changed rows, and return them as stored.
 
         A row that is true in the optional column ``deleted`` removes its key, unless the batch also sets it.
         """
-        self._merge_changes(before=batch_id)
         deleted = F.col("deleted").eqNullSafe(True) if "deleted" in rows.columns else F.lit(False)
-        self._log.append(rows.withColumn("deleted", deleted), 2 * batch_id)
+        self._merge_changes(before=batch_id)
+        self._log.append(rows.withColumns({"changed_in": F.lit(batch_id), "deleted": deleted}), 2 * batch_id)
+        return self._log.read_batch(2 * batch_id)
 
     def _last(self, changes: DataFrame) -> DataFrame:
-        return first_per_group(changes, self.keys, [F.desc("batch_id"), "deleted"])
+        return first_per_group(changes, self.keys, [F.desc("changed_in"), "deleted"])
 
     def _merge_changes(self, before: int) -> None:
         """Merge the last 16 batches at every 16th, the last 256 at every 256th, and so on.
@@ -101,8 +127,10 @@ class UpsertTable:
             run *= MERGE_FAN_IN
         if run == 1:
             return
-        merged = 2 * before - 1
-        parts = [number for number in self._log.batches() if 2 * (before - run) <= number < merged]
-        if parts:
-            self._log.append(self._last(self._log.read().where(F.col("batch_id").isin(parts))), merged)
-            self._log.warehouse.drop_partitions(self._log.name, "batch_id", parts)
+        merged, stored = 2 * before - 1, self._log.batches()
+        parts = [number for number in stored if 2 * (before - run) <= number < merged]
+        if parts and merged not in stored:
+            changes = self._log.read().where(F.col("batch_id").isin(parts))
+            self._log.append(changes if self._keep_history else self._last(changes), merged)
+        for part in parts:
+            self._log.warehouse.drop_partition(self._log.name, batch_id=part)

@@ -9,7 +9,9 @@ ones are null and extra ones ignored. The null marker and numbers that do not pa
 """
 
 from collections.abc import Iterator
+from pathlib import PurePosixPath
 from typing import NamedTuple
+from urllib.parse import unquote_plus
 
 import numpy as np
 import pyarrow as pa
@@ -129,9 +131,16 @@ def folder_label(file_name: Column | str) -> Column:
     return F.concat(F.lit("-"), F.translate(F.url_encode(file_name), "%*", "~!"))
 
 
+def delivered_name_of(path: str) -> str:
+    """The name under which a file was delivered: that in its folder's label, or else its own."""
+    file = PurePosixPath(path)
+    label = file.parent.name.removeprefix("file=-")
+    return file.name if label == file.parent.name else unquote_plus(label.translate(str.maketrans("~!", "%*")))
+
+
 def _delivered_name() -> Column:
-    """The name under which a line's file was delivered: that in its landing label, or else its own."""
-    grandparent = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
-    labelled = F.translate(F.substr(grandparent, F.lit(len("file=-") + 1)), "~!", "%*")
+    """:func:`delivered_name_of` for the file that a line was scanned from."""
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    labelled = F.translate(F.substr(parent, F.lit(len("file=-") + 1)), "~!", "%*")
     own = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(grandparent.startswith("file=-"), labelled).otherwise(own))
+    return F.url_decode(F.when(parent.startswith("file=-"), labelled).otherwise(own))

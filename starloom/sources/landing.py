@@ -1,20 +1,19 @@
-"""Write an extract to the landing folder as delimited text, in place of the last one."""
+"""Write an extract to the landing folder as delimited text, in place of the last one.
+
+To copy delivered files there unchanged, see :mod:`starloom.sources.deliveries`.
+"""
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from starloom.operators.ordering import row_in_partition
-from starloom.operators.relational import union_all
 from starloom.runtime import files
 from starloom.runtime.scratch import new_folder
 from starloom.sources.delimited import HEADER, NULL_MARKER, folder_label, read_data_lines
 
-# About 50 MB of text.
-LINES_PER_PIECE = 200_000
-
 _LANDED_ENTRY = re.compile(r"part-\d+-.*\.(csv|txt)|file=-.*")
 
 # Quoting cannot be switched off, so its characters are set to one that no landed value holds.
@@ -39,37 +38,22 @@ def land_rows(rows: DataFrame, folder: str) -> DataFrame:
     return rows.where(unfit)
 
 
-def land_files(spark: SparkSession, source: str, folder: str) -> None:
+def land_resplit(spark: SparkSession, source: str, folder: str) -> None:
     """Land the data lines of a delivered file, or of all files under a folder, as files of even size."""
-    source_path, landing_path = (f"{files.qualified(spark, path)}/" for path in (source, folder))
-    if source_path.startswith(landing_path) or landing_path.startswith(source_path):
-        raise ValueError(f"the source {source} and the landing folder {folder} must not hold each other")
+    files.require_apart(spark, source, folder)
     # Each task of the scan writes one file, so its first line brings the header along.
     text = F.concat(F.when(row_in_partition() == 0, f"{HEADER}\n").otherwise(""), "line_text")
     _replacing_writer(read_data_lines(spark, source).select(text), folder).text(folder)
 
 
-def land_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Land rows of ``file_name``, ``line_no`` and ``line_text`` as one file per name, in line order.
+def land_lines(lines: DataFrame, folder: str) -> None:
+    """Land rows of ``file_name``, ``line_no`` and ``line_text`` as exactly one file per name, in line order.
 
-    A file too long for one task is written in pieces. Each further piece starts with a header of its own,
-    so readers, which skip first lines, get the same rows as from the whole file.
+    One task writes each file, however long, into a subfolder that is labelled with its name. Reading splits it again.
     """
-    pieces = lines.withColumn("piece", F.expr(f"line_no div {lines_per_piece}"))
-    added_headers = (
-        pieces.select("file_name", "piece")
-        .distinct()
-        .withColumn("first_piece", F.min("piece").over(Window.partitionBy("file_name")))
-        .where(F.col("piece") > F.col("first_piece"))
-        .select("file_name", "piece", F.lit(HEADER).alias("line_text"))
-    )
-    ordered = (
-        union_all([pieces, added_headers])
-        .select(folder_label("file_name").alias("file"), "piece", "line_no", "line_text")
-        .repartition("file", "piece")
-        .sortWithinPartitions("file", "piece", F.asc_nulls_first("line_no"))
-    )
-    _replacing_writer(ordered.drop("line_no"), folder).partitionBy("file", "piece").text(folder)
+    labelled = lines.select(folder_label("file_name").alias("file"), "line_no", "line_text")
+    ordered = labelled.repartition("file").sortWithinPartitions("file", "line_no")
+    _replacing_writer(ordered.drop("line_no"), folder).partitionBy("file").text(folder)
 
 
 def land_in_scratch(lines: DataFrame) -> str:

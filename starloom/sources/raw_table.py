@@ -1,6 +1,6 @@
-"""The raw table: the landed text files, declared in the catalog without being owned by it.
+"""The raw table: the extract's text files, declared in the catalog without being owned by it.
 
-``raw_lines`` is an external text table over the landing folder, and ``raw_orders`` a view that parses it.
+``raw_lines`` is an external text table over their folder, and ``raw_orders`` a view that parses it.
 """
 
 from pyspark.sql import DataFrame
@@ -13,21 +13,23 @@ from starloom.sources.warehouse import Warehouse, sql_text
 RAW_TABLE = "raw_orders"
 LINES_TABLE = "raw_lines"
 
-# A stored view must be plain SQL, so it finds first lines with a window. Its groups are single splits.
+# A stored view must be plain SQL, which can tell a file's first line only by the order of reading. Two scans of one
+# table number their lines alike, so one finds each file's first number and the other leaves those out. What is
+# shuffled and broadcast is one number per file, less than the file listing that the query holds anyway.
 _PARSED_LINES = """
     SELECT {columns}
     FROM (
-        SELECT split(value, ',') AS fields
-        FROM (
-            SELECT value, split_start,
-                   row_number() OVER (PARTITION BY file_path, split_start ORDER BY read_order) AS line_in_split
+        SELECT /*+ BROADCAST(first_lines) */ split(value, ',') AS fields
+        FROM (SELECT value, monotonically_increasing_id() AS line FROM {lines})
+        ANTI JOIN (
+            SELECT min(if(split_start = 0, line, NULL)) AS line
             FROM (
-                SELECT value, _metadata.file_path, _metadata.file_block_start AS split_start,
-                       monotonically_increasing_id() AS read_order
+                SELECT _metadata.file_path, _metadata.file_block_start AS split_start,
+                       monotonically_increasing_id() AS line
                 FROM {lines}
             )
-        )
-        WHERE split_start > 0 OR line_in_split > 1
+            GROUP BY file_path
+        ) first_lines USING (line)
     )
 """
 
@@ -51,5 +53,5 @@ def drop_raw_table(warehouse: Warehouse) -> None:
 
 
 def scan_raw_table(warehouse: Warehouse) -> DataFrame:
-    """The rows of the raw table, read without the view's shuffle. Loads use this."""
+    """The rows of the raw table in one scan, where the view takes two. Its first row costs one split."""
     return parse_lines(data_lines(warehouse.read(LINES_TABLE)).select("line_text"))

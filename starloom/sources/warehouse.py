@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 from starloom.operators.relational import conform
 from starloom.runtime import files
 from starloom.runtime.scratch import new_folder
+from starloom.runtime.session import shuffle_partitions
 
-_STAGED = "__staged"
+_STAGED, _REPLACED = "__staged", "__replaced"
 # Each table's folder holds its declaration under this name, which readers of the data ignore.
 _DECLARATION = "_table.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NULL_PARTITION = ("__HIVE_DEFAULT_PARTITION__", "null")
 
 
 def sql_text(text: str) -> str:
@@ -64,10 +65,24 @@ class Warehouse:
         """The stored rows of a table."""
         return self.spark.table(self.qualified(table))
 
-    def create_table(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Create a table if it is missing. An existing table and its rows stay as they are."""
-        if not self.spark.catalog.tableExists(self.qualified(table)):
-            declaration = {"schema": schema.toNullable().jsonValue(), "partition_by": partition_by}
+    def exists(self, table: str) -> bool:
+        """Whether the database has a table or view of this name."""
+        return self.spark.catalog.tableExists(self.qualified(table))
+
+    def create_table(
+        self, table: str, schema: StructType, partition_by: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> None:
+        """Create a table if it is missing. An existing table and its rows stay as they are.
+
+        A bucketed table gets as many buckets as the session has shuffle partitions, and keeps that number.
+        """
+        if not self.exists(table):
+            declaration = {
+                "schema": schema.toNullable().jsonValue(),
+                "partition_by": ", ".join(partition_by),
+                "bucket_by": list(bucket_by),
+                "buckets": shuffle_partitions(self.spark),
+            }
             self._declare(table, **declaration)
             files.create_file(self.spark, f"{self.location}/{table}/{_DECLARATION}", json.dumps(declaration))
 
@@ -83,11 +98,18 @@ class Warehouse:
         return self.read(table + _STAGED)
 
     def swap_in(self, table: str) -> None:
-        """Replace a table with its staged contents. This renames a folder and copies no rows."""
-        if not self.spark.catalog.tableExists(self.qualified(table + _STAGED)):
+        """Replace a table with its staged contents. This renames folders and copies no rows.
+
+        The old table steps aside and is dropped last, so a failure loses nothing, and calling again finishes the swap.
+        """
+        if self.exists(table + _STAGED):
+            if self.exists(table):
+                self.drop_table(table + _REPLACED)
+                self._rename(table, table + _REPLACED)
+            self._rename(table + _STAGED, table)
+        elif not self.exists(table + _REPLACED):
             raise LookupError(f"nothing is staged for {self.database}.{table}")
-        self.drop_table(table)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table + _STAGED)} RENAME TO {self.qualified(table)}")
+        self.drop_table(table + _REPLACED)
 
     def overwrite(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a whole table and return the stored rows.
@@ -100,25 +122,36 @@ class Warehouse:
 
     def overwrite_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has a row. The files of the others are not touched."""
+        declaration = self._declaration(table)
+        if declaration.get("bucket_by"):
+            rows = rows.repartition(declaration["buckets"], *declaration["bucket_by"])
         conform(rows, self.read(table).schema).write.insertInto(self.qualified(table), overwrite=True)
         self.spark.catalog.refreshTable(self.qualified(table))
 
-    def partitions(self, table: str) -> set[int | None]:
-        """The values of a table's whole-number partition column, from the catalog."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
-        values = (row.partition.partition("=")[2] for row in listed)
-        return {None if value == _NULL_PARTITION else int(value) for value in values}
+    def partitions(self, table: str, **matching: int | None) -> list[dict[str, int | None]]:
+        """The whole-number values of a table's partitions, from the catalog: of all, or of those that match."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)} {_partition_clause(matching)}").collect()
+        named = (dict(level.split("=") for level in row.partition.split("/")) for row in listed)
+        return [{name: None if text in _NULL_PARTITION else int(text) for name, text in one.items()} for one in named]
 
-    def drop_partitions(self, table: str, column: str, values: Iterable[int | None]) -> None:
-        """Drop partitions of a table with their rows, in the given order."""
-        for value in values:
-            partition = f"{column} = {'null' if value is None else value}"
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION ({partition})")
+    def drop_partition(self, table: str, **values: int | None) -> None:
+        """Drop a partition of a table with its rows, if it exists."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {_partition_clause(values)}")
 
-    def _declare(self, table: str, schema: dict, partition_by: str | None) -> None:
+    def _rename(self, table: str, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(name)}")
+
+    def _declaration(self, table: str) -> dict:
+        return json.loads(files.read_file(self.spark, f"{self.location}/{table}/{_DECLARATION}"))
+
+    def _declare(
+        self, table: str, schema: dict, partition_by: str | None, bucket_by: Sequence[str] = (), buckets: int = 0
+    ) -> None:
         options, layout = "compression 'snappy'", ""
         if partition_by:
             options, layout = f"{options}, partitionOverwriteMode 'dynamic'", f"PARTITIONED BY ({partition_by})"
+        if keys := ", ".join(bucket_by):
+            layout += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS"
         columns = StructType.fromJson(schema).toDDL()
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({columns}) USING orc OPTIONS ({options}) {layout}")
 
@@ -138,9 +171,13 @@ class Warehouse:
             self.spark.sql(f"ALTER DATABASE `{self.database}` SET LOCATION {sql_text(self.location)}")
 
     def _attach(self, table: str) -> None:
-        folder = f"{self.location}/{table}"
-        declaration = json.loads(files.read_file(self.spark, f"{folder}/{_DECLARATION}"))
+        folder, declaration = f"{self.location}/{table}", self._declaration(table)
         self._declare(table, **declaration)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {sql_text(folder)}")
         if declaration["partition_by"]:
             self.spark.catalog.recoverPartitions(self.qualified(table))
+
+
+def _partition_clause(values: dict[str, int | None]) -> str:
+    terms = ", ".join(f"{name} = {'null' if value is None else value}" for name, value in values.items())
+    return f"PARTITION ({terms})" if terms else ""

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-No row is ever too late, so there are no watermarks. What must be remembered about every message is kept in
-warehouse tables, and not in executor state that would grow without end.
+No row is ever too late, so there are no watermarks. Which messages were seen is kept in Spark's state store, which
+grows with them: use its RocksDB provider, as :func:`starloom.runtime.session.build_session` does. Results are kept
+in bucketed tables, so a batch shuffles only itself and the stored rows that it touches.
 """

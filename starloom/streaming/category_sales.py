@@ -7,69 +7,65 @@ from starloom.functions.dates import purchase_date
 from starloom.functions.money import cents, totals
 from starloom.functions.text import non_empty
 from starloom.operators.joins import lookup
-from starloom.operators.relational import union_all
+from starloom.operators.relational import first_per_group, union_all
 from starloom.plans.sales import is_sale
 from starloom.runtime.scratch import materialize
 from starloom.sources.batch_tables import UpsertTable
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.job import BatchwiseJob
-from starloom.streaming.messages import MessageLog
+from starloom.streaming.messages import first_arrivals
 
-_MESSAGES = "order_id string, sale_date date, category string, revenue_cents bigint"
 _DAYS = "sale_date date, category string, items bigint, revenue_cents bigint"
+_ORDERS = f"order_id string, sent_at timestamp_ntz, shares array<struct<{_DAYS}>>"
+_DAY, _FIGURES = ("sale_date", "category"), ("items", "revenue_cents")
 
 
 class DailyCategorySales(BatchwiseJob):
     """Daily items and revenue from the newest version of each order.
 
-    Categories come from the warehouse's ``dim_product``, and are null for products that it lacks. The log keeps
-    the category that a message was counted under, so it is taken back there even after a nightly load.
+    Categories come from the warehouse's ``dim_product``, and are null for products that it lacks. Each order's
+    shares of the figures are stored, so they are taken back where they were counted even after a nightly load.
     """
 
     name = "daily_category_sales"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._log = MessageLog(warehouse, f"{self.name}_messages", _MESSAGES)
-        self._days = UpsertTable(warehouse, self.name, _DAYS, ["sale_date", "category"])
+        self._orders = UpsertTable(warehouse, f"{self.name}_by_order", _ORDERS, ["order_id"])
+        self._days = UpsertTable(warehouse, self.name, _DAYS, _DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A message that is no dated sale stays, without a date: its version still replaces the one before.
-        return stream.where(non_empty("order_id")).select(
-            "feed_id",
-            "sent_at",
-            "order_id",
-            "product_id",
+        messages = stream.where(non_empty("order_id")).select(
+            *("feed_id", "sent_at", "order_id", "product_id"),
             F.when(is_sale(), purchase_date()).alias("sale_date"),
             cents("item_revenue").alias("revenue_cents"),
         )
+        return first_arrivals(messages)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         products = self.warehouse.read("dim_product").selectExpr("product_id", "product_category_name AS category")
-        categories = lookup(products, batch.select("product_id").distinct(), "product_id", "semi")
-        categorized = materialize(lookup(batch, categories, "product_id", "left"))
-        changes = self._changes(self._log.admit(categorized, batch_id).fresh, batch_id)
-        days = (
-            union_all([self._days.read(before=batch_id), changes.withColumn("changed", F.lit(True))])
-            .groupBy("sale_date", "category")
-            .agg(*totals("items", "revenue_cents"), F.bool_or("changed").alias("changed"))
-            .where("changed")
-        )
+        items = lookup(batch, products, "product_id", "left").withColumn("items", F.lit(1))
+        before = materialize(self._orders.read(before=batch_id, matching=batch.select("order_id").distinct()))
+        after = self._orders.upsert(_newest_shares(union_all([_shares(before), items])), batch_id)
+
+        taken_back = _shares(before).withColumns({name: -F.col(name) for name in _FIGURES})
+        changes = union_all([_shares(after), taken_back]).select(*_DAY, *_FIGURES)
+        stored = self._days.read(before=batch_id, matching=changes.select("sale_date").distinct())
+        days = union_all([stored, changes]).groupBy(*_DAY).agg(*totals(*_FIGURES))
         self._days.upsert(days.withColumn("deleted", F.col("items") == 0), batch_id)
 
     def read(self) -> DataFrame:
         return self._days.read()
 
-    def _changes(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        """The items of the batch's orders that start or cease to count, the latter with negative figures."""
-        logged = self._log.table.read(before=batch_id + 1)
-        history = materialize(lookup(logged, fresh.select("order_id").distinct(), "order_id", "semi"))
-        sent_before = F.when(F.col("batch_id") < batch_id, F.col("sent_at"))
-        newest = history.groupBy("order_id").agg(F.max("sent_at").alias("now"), F.max(sent_before).alias("then"))
-        counts_now, counted_then = F.col("sent_at") == F.col("now"), sent_before == F.col("then")
-        sign = counts_now.cast("int") - F.when(counted_then, 1).otherwise(0)
-        return (
-            lookup(history.where(F.isnotnull("sale_date")), newest, "order_id")
-            .where(sign != 0)
-            .withColumns({"items": sign, "revenue_cents": sign * F.col("revenue_cents")})
-        )
+
+def _shares(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", "sent_at", F.inline("shares"))
+
+
+def _newest_shares(figures: DataFrame) -> DataFrame:
+    """Per order, its greatest ``sent_at`` and what that version adds to each day and category."""
+    by_day = figures.groupBy("order_id", "sent_at", *_DAY).agg(*totals(*_FIGURES))
+    shares = F.sort_array(F.collect_list(F.when(F.isnotnull("sale_date"), F.struct(*_DAY, *_FIGURES))))
+    versions = by_day.groupBy("order_id", "sent_at").agg(shares.alias("shares"))
+    return first_per_group(versions, ["order_id"], [F.desc("sent_at")])

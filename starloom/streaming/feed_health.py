@@ -10,7 +10,7 @@ from starloom.plans.sales import is_sale
 from starloom.sources.batch_tables import UpsertTable
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.job import BatchwiseJob
-from starloom.streaming.messages import MessageLog
+from starloom.streaming.messages import arrivals
 
 # A purchase is late if it is sent this many calendar days after its date, or more.
 LATE_DAYS = 2
@@ -26,22 +26,24 @@ class FeedHealth(BatchwiseJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._log = MessageLog(warehouse, f"{self.name}_messages", ", ".join(f"{name} int" for name in _FLAGS))
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self._hours = UpsertTable(warehouse, self.name, f"hour_start timestamp_ntz, {counts}", ["hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         date = purchase_date()
         flags = (~is_sale(), date.isNull(), F.datediff(F.col("sent_at").cast("date"), date) >= LATE_DAYS)
-        return stream.select("feed_id", "sent_at", *(flag.cast("int").alias(name) for name, flag in zip(_FLAGS, flags)))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
         # date_trunc would pass through the session's time zone, and shift the hour that daylight saving skips.
         hour = F.expr("CAST(CAST(sent_at AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(sent_at)) AS hour_start")
+        messages = stream.select(hour, "feed_id", *(flag.cast("int").alias(name) for name, flag in zip(_FLAGS, flags)))
+        # Each delivery also counts for a row without a message, which so holds the deliveries of its whole hour.
+        return arrivals(union_all([messages, messages.select("hour_start")])).where("is_first OR feed_id IS NULL")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        hours = batch.where(F.isnull("feed_id")).select("hour_start", "deliveries")
         parts = [
-            self._hours.read(before=batch_id, matching=batch.select(hour).distinct()),
-            batch.select(hour, F.lit(1).alias("deliveries")),
-            self._log.admit(batch, batch_id).fresh.select(hour, F.lit(1).alias("messages"), *_FLAGS),
+            hours,
+            self._hours.read(before=batch_id, matching=hours.select("hour_start")).drop("deliveries"),
+            batch.where(F.isnotnull("feed_id")).select("hour_start", F.lit(1).alias("messages"), *_FLAGS),
         ]
         self._hours.upsert(union_all(parts).groupBy("hour_start").agg(*totals(*_COUNTS)), batch_id)
 

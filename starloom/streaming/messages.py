@@ -1,37 +1,20 @@
 """Take each message of the feed once, however often and however late it is delivered again."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
-from starloom.sources.batch_tables import AppendTable
-from starloom.sources.warehouse import Warehouse
-
-
-class Admission(NamedTuple):
-    """What a batch added to the log, and what the log held already from the period in which it was sent."""
-
-    fresh: DataFrame
-    earlier: DataFrame
-
 
-class MessageLog:
-    """A table of the messages seen so far: ``feed_id``, ``sent_at`` and the columns that a job needs."""
+def arrivals(stream: DataFrame) -> DataFrame:
+    """Each batch's different rows, with their ``deliveries`` so far and whether this batch ``is_first`` to bring them.
 
-    def __init__(self, warehouse: Warehouse, name: str, columns: str):
-        self.table = AppendTable(warehouse, name, f"feed_id bigint, sent_at timestamp_ntz, {columns}")
+    This is an aggregate rather than ``dropDuplicates``, so that the copies of a row that fills a batch are folded
+    before the shuffle. In a stream, the current time is that of the batch, and stays so when the batch is run again.
+    """
+    is_first = F.min("batch_time") == F.max("batch_time")
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    return timed.groupBy(*stream.columns).agg(F.count("*").alias("deliveries"), is_first.alias("is_first"))
 
-    def admit(self, batch: DataFrame, batch_id: int) -> Admission:
-        """Log the batch's messages that no earlier batch had.
 
-        A repeat has the ``sent_at`` of its original, so the scan skips the parts of the log that are older
-        than the batch's oldest message.
-        """
-        messages = batch.distinct()
-        oldest = batch.agg(F.min("sent_at").cast("string")).first()[0]
-        earlier = self.table.read(before=batch_id).where(F.col("sent_at") >= F.lit(oldest).cast("timestamp_ntz"))
-        repeats = lookup(earlier.select("feed_id"), messages.select("feed_id"), "feed_id", "semi")
-        self.table.append(messages.join(repeats, "feed_id", "anti"), batch_id)
-        return Admission(self.table.read().where(F.col("batch_id") == batch_id), earlier)
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the first batch that brings it."""
+    return arrivals(stream).where("is_first").select(*stream.columns)

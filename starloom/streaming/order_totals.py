@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import cents, totals
 from starloom.functions.text import non_empty
-from starloom.operators.joins import lookup
 from starloom.operators.relational import union_all
 from starloom.sources.batch_tables import UpsertTable
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.job import BatchwiseJob
-from starloom.streaming.messages import MessageLog
+from starloom.streaming.messages import first_arrivals
 
-_MESSAGES = "order_id string, revenue_cents bigint, review_score double"
 _ORDERS = """order_id string, versions bigint, last_sent_at timestamp_ntz, items bigint, revenue_cents bigint,
              review_score double"""
 
@@ -24,25 +22,19 @@ class OrderTotals(BatchwiseJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._log = MessageLog(warehouse, f"{self.name}_messages", _MESSAGES)
         self._orders = UpsertTable(warehouse, self.name, _ORDERS, ["order_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         placed = stream.where(non_empty("order_id"))
         revenue = cents("item_revenue").alias("revenue_cents")
-        return placed.select("feed_id", "sent_at", "order_id", revenue, "review_score")
+        messages = placed.select("order_id", "sent_at", "feed_id", revenue, "review_score")
+        # A row without a message stands for a version, and so arrives with the version's first item.
+        return first_arrivals(union_all([messages, messages.select("order_id", "sent_at")]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, earlier = self._log.admit(batch, batch_id)
-        touched, version = fresh.select("order_id").distinct(), ["order_id", "sent_at"]
-        known_versions = lookup(earlier, touched, "order_id", "semi").select(*version).distinct()
-        new_versions = fresh.select(*version).distinct().join(known_versions, version, "anti")
-        stored = self._orders.read(before=batch_id, matching=touched)
-        parts = [
-            stored.withColumnRenamed("last_sent_at", "sent_at"),
-            fresh.withColumn("items", F.lit(1)),
-            new_versions.withColumn("versions", F.lit(1)),
-        ]
+        stored = self._orders.read(before=batch_id, matching=batch.select("order_id").distinct())
+        counted = {"items": F.isnotnull("feed_id").cast("int"), "versions": F.isnull("feed_id").cast("int")}
+        parts = [stored.withColumnRenamed("last_sent_at", "sent_at"), batch.withColumns(counted)]
         versions = (
             union_all(parts)
             .groupBy("order_id", F.col("sent_at").alias("last_sent_at"))

@@ -10,15 +10,18 @@ from starloom.runtime import files
 from starloom.runtime.scratch import new_folder
 from starloom.streaming.job import StreamJob
 
+# By default a file source ignores files that are a week older than the newest, and a moved file keeps its age.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive under a folder."""
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    """The rows of the Parquet files that arrive under a folder, however old they are."""
+    return spark.readStream.schema(schema).options(**_EVERY_FILE).parquet(folder)
 
 
 def text_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the text files that arrive under a folder."""
-    return spark.readStream.text(folder, recursiveFileLookup=True)
+    """The lines of the text files that arrive under a folder, however old they are."""
+    return spark.readStream.options(**_EVERY_FILE).text(folder)
 
 
 def replay_rows(job: StreamJob, rows: DataFrame, deliveries: int = 2) -> DataFrame:

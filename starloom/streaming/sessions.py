@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import purchase_time
 from starloom.functions.text import non_empty
-from starloom.operators.joins import lookup
 from starloom.operators.ordering import OrderedGroups, previous
 from starloom.operators.relational import union_all
 from starloom.plans.sales import BUYER
@@ -16,7 +15,9 @@ from starloom.sources.batch_tables import AppendTable, UpsertTable
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.job import BatchwiseJob
 
-_PURCHASES = f"{BUYER} string, order_id string, bought_at timestamp_ntz"
+_PURCHASES = f"{BUYER} string, order_id string, bought_at timestamp_ntz, day date"
+# Purchases are bucketed and sorted by this pair, which spreads even one buyer's, and lets a scan skip days.
+_BUYER_DAY = ["day", BUYER]
 _SESSIONS = f"{BUYER} string, session_start timestamp_ntz, session_end timestamp_ntz, orders bigint"
 
 
@@ -24,7 +25,7 @@ class BuyerSessions(BatchwiseJob):
     """A session goes on while the next purchase is at most ``gap`` after the one before.
 
     A late purchase can extend a session backwards or join two. So each batch reopens the sessions within the
-    gap of its purchases, and works them out again from the stored purchases of that period.
+    gap of its purchases, and works them out again from the stored purchases of just their days.
     """
 
     name = "buyer_sessions"
@@ -32,7 +33,7 @@ class BuyerSessions(BatchwiseJob):
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)):
         super().__init__(warehouse)
         self._gap = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
-        self._purchases = AppendTable(warehouse, f"{self.name}_purchases", _PURCHASES)
+        self._purchases = AppendTable(warehouse, f"{self.name}_purchases", _PURCHASES, bucket_by=_BUYER_DAY)
         self._sessions = UpsertTable(warehouse, self.name, _SESSIONS, [BUYER, "session_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -40,28 +41,30 @@ class BuyerSessions(BatchwiseJob):
         return named.select(BUYER, "order_id", purchase_time().alias("bought_at")).where(F.isnotnull("bought_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._purchases.append(batch.distinct(), batch_id)
-        arrived = batch.groupBy(BUYER).agg(F.min("bought_at").alias("since"), F.max("bought_at").alias("until"))
-        start, end = F.col("session_start"), F.col("session_end")
-        reopened = materialize(
-            lookup(self._sessions.read(before=batch_id, matching=arrived.select(BUYER)), arrived, BUYER)
-            .where((end + self._gap >= F.col("since")) & (start - self._gap <= F.col("until")))
-            .select(BUYER, start, end)
-        )
-        periods = (
-            union_all([arrived, reopened.toDF(BUYER, "since", "until")])
-            .groupBy(BUYER)
-            .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-        )
-        # The scan can skip all that is older than the earliest period.
-        is_recent = F.col("bought_at") >= periods.agg(F.min("since")).scalar()
-        purchases = lookup(self._purchases.read(before=batch_id + 1).where(is_recent), periods, BUYER)
-        sessions = self._sessionize(purchases.where("bought_at BETWEEN since AND until").select(*batch.columns))
+        arrived = batch.withColumn("day", F.to_date("bought_at"))
+        self._purchases.append(arrived.distinct(), batch_id)
+        reopened = materialize(self._sessions_near(arrived, batch_id))
+        sessions = self._sessionize(union_all([batch, self._purchases_in(reopened, batch_id)]).distinct())
         self._sessions.upsert(union_all([sessions, reopened.withColumn("deleted", F.lit(True))]), batch_id)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
+    def _sessions_near(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The stored sessions within the gap of the span that a buyer's new purchases cover on some day."""
+        spans = arrived.groupBy(*_BUYER_DAY).agg(F.min("bought_at").alias("since"), F.max("bought_at").alias("until"))
+        stored = self._sessions.read(before=batch_id, matching=spans.select(BUYER).distinct()).drop("orders")
+        opens, closes = F.col("session_start") - self._gap, F.col("session_end") + self._gap
+        paired = stored.withColumn("day", _each_day(opens, closes)).join(spans, _BUYER_DAY)
+        return paired.where((opens <= F.col("until")) & (closes >= F.col("since"))).select(*stored.columns).distinct()
+
+    def _purchases_in(self, sessions: DataFrame, batch_id: int) -> DataFrame:
+        wanted = sessions.withColumn("day", _each_day(F.col("session_start"), F.col("session_end")))
+        days = [F.lit(day).cast("date") for (day,) in wanted.select(F.col("day").cast("string")).distinct().collect()]
+        stored = self._purchases.read(before=batch_id).where(F.col("day").isin(days))
+        held = stored.join(wanted.hint("shuffle_hash"), _BUYER_DAY)
+        return held.where("bought_at BETWEEN session_start AND session_end").select(BUYER, "order_id", "bought_at")
+
     def _sessionize(self, purchases: DataFrame) -> DataFrame:
         continues = F.col("bought_at") <= F.col("last_bought_at") + self._gap
         opened_at = F.when(continues, None).otherwise(F.col("bought_at"))
@@ -72,3 +75,7 @@ class BuyerSessions(BatchwiseJob):
         )
         by_session = ordered.rows().groupBy(BUYER, F.coalesce(opened_at, "last_opened_at").alias("session_start"))
         return by_session.agg(F.max("bought_at").alias("session_end"), F.count_distinct("order_id").alias("orders"))
+
+
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first.cast("date"), last.cast("date")))

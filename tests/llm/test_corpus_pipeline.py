@@ -8,14 +8,18 @@ from starloom.runtime.scratch import materialize
 from tests.llm.corpora import SYLLABLES, doc, prose, with_clashing_columns, words, write_corpus
 
 
+def stage_results(spark, docs, folder):
+    for _, stage in corpus_pipeline.STAGES:
+        yield (docs := materialize(stage(spark, docs, folder)))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     item, languages = prose("item", 30), list(SYLLABLES)
     clean = [doc(i, prose(i, 400, languages[i % 4]), languages[i % 4], "abc"[i % 3]) for i in range(60)]
     faulty = [doc(100, "12 34 56"), doc(101, clean[0][1].upper()), doc(102, f"{prose('host', 100)} {item}")]
     folder = write_corpus(tmp_path, clean + faulty, [(1, item)])
-    docs, results = with_clashing_columns(read_table(spark, folder)), []
-    for _, stage in corpus_pipeline.STAGES:
-        results.append(materialize(stage(spark, results[-1] if results else docs, folder)))
+    docs = with_clashing_columns(read_table(spark, folder))
+    results = list(stage_results(spark, docs, folder))
 
     assert all(result.columns == docs.columns for result in results[:-1])
     identified, distinct, decontaminated, mixed, encoded = (result.collect() for result in results)
@@ -29,8 +33,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_odd_rows_pass_through(spark, odd_corpus):
-    kept = {row.doc_id for row in corpus_pipeline.run(spark, odd_corpus).collect()}
-    assert {7, 10} <= kept and not kept & {1, 2, 3, 4, 9, 11, 2**63 - 1}
+    *_, filtered, mixed, encoded = stage_results(spark, read_table(spark, odd_corpus), odd_corpus)
+    kept, taken = (Counter(row.doc_id for row in result.collect()) for result in (filtered, mixed))
+    assert kept == Counter([None, -(2**63), 5, 6, 7, 8, 10, 12])
+    assert taken and taken.keys() <= kept.keys() and Counter(row.doc_id for row in encoded.collect()) == taken
 
 
 def test_no_documents_give_no_tokens(spark, empty_corpus):

@@ -24,6 +24,8 @@ TEMPLATES = {
         <tr><td>{notice}</table>""",
     "wrapped": """<form><div class="with-sidebar"><div class="post post-{number}"><div class="top"><h1>{title}</h1>
         </div><div class="text">{body}</div></div><div class="sidebar">{advert}</div></div></form>""",
+    "misnamed": """<div class="post has-comments"><h1>{title}</h1>{body}</div><footer>{notice}</footer>
+        <div id="comments">{comment}<hr>{comment}<hr>{comment}</div>""",
     "sections": """<nav>{menu}</nav><div id="page"><h1>{title}</h1>{sections}</div><div class="z">{notice}</div>""",
     "teasers": """<div class="a"><h1>{title}</h1><div class="b">{body}</div></div>
         <div class="c"><article><p>{advert}</p></article><article><p>{comment}</p></article></div>""",

@@ -16,6 +16,8 @@ from starloom.llm.token_store import read_token_store, write_token_store
 from starloom.llm.tokenizing import Vocabulary
 from tests.llm.corpora import bag, doc, documents, odd_documents, prose, stored_rows, with_clashing_columns
 
+TRICKY_PIECES = [*" \n\vaZ7s'.,;:!?Σé\N{COMBINING ACUTE ACCENT}\N{COMBINING LONG SOLIDUS OVERLAY}", "<|endoftext|>"]
+
 
 def vocabulary_path(name=queries.VOCABULARY_FILE):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -65,7 +67,7 @@ def word_tokenizer():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*" \n\vaZ7s'.,;:!?Σé̸́\xa0", "<|endoftext|>"]) | st.characters(codec="utf-8")))
+@given(st.lists(st.sampled_from(TRICKY_PIECES) | st.characters(max_codepoint=0x24F) | st.characters(codec="utf-8")))
 def test_encoding_word_by_word_changes_no_id(word_tokenizer, pieces):
     tokenizer, vocabulary, text = *word_tokenizer, "".join(pieces)
     ids = np.frombuffer(vocabulary.encode(array([text]), 2)[0], "<u2")

@@ -1,6 +1,7 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -112,6 +114,39 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_scans(rows):
+    """The stored tables that reach a shuffle before a join has narrowed them. Reading one batch doesn't count."""
+
+    def reads_one_batch(scan):
+        return re.search(r"(?<!NOT )\(batch_id#\w+ = ", scan.partitionFilters().toString())
+
+    def scans(node, shuffled):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            yield from scans(node.initialPlan(), shuffled)
+        elif shuffled and name.startswith(("Scan orc", "Scan parquet")) and not reads_one_batch(node):
+            yield name.rpartition(".")[2]
+        for i in range(children.size()):
+            yield from scans(children.apply(i), name == "Exchange" or (shuffled and "Join" not in name))
+
+    return list(scans(rows._jdf.queryExecution().executedPlan(), False))
+
+
+@contextmanager
+def crash_after(owner, method, calls=1):
+    """Make a method raise once it has done its work so many times, and expect the block to fail with that."""
+    original, done = getattr(owner, method), []
+
+    def crashing(*args, **kwargs):
+        done.append(result := original(*args, **kwargs))
+        if len(done) >= calls:
+            raise OSError("simulated crash")
+        return result
+
+    with patch.object(owner, method, crashing), pytest.raises(OSError, match="simulated crash"):
+        yield
+
+
 def stored_files(location):
     """The data files under a local folder, with their contents."""
     paths = Path(urlparse(str(location)).path).rglob("*")

@@ -3,7 +3,7 @@ import pytest
 from starloom.cli import main
 from starloom.plans.checks import EmptyTableError
 from starloom.sources.landing import land_rows
-from tests.support import feed_frame, item, message, raw_frame, rows_of
+from tests.support import feed_frame, item, message, raw_frame, rows_of, stored_files
 
 
 @pytest.fixture
@@ -26,6 +26,20 @@ def test_a_warehouse_from_first_load_to_reset(spark, run, tmp_path):
     assert run("refresh") == run("verify")
 
 
+def test_a_folder_is_loaded_where_it_lies(spark, run, warehouse, tmp_path):
+    folder, delivered = tmp_path / "raw", tmp_path / "late.csv"
+    land_rows(raw_frame(spark, [item(), item(product_id="p2"), item(order_id=None)]), str(folder))
+    before = stored_files(folder)
+    in_place = run("nightly", "--raw-folder", str(folder))
+    assert stored_files(folder) == before and all(path.suffix == ".orc" for path in stored_files(warehouse.location))
+    assert in_place == run("nightly", "--source", str(folder))
+
+    delivered.write_text("header\no9,2024-01-01,u,c,p,,,s\n")
+    assert run("nightly", "--source", str(delivered), "--raw-folder", str(folder))[-1] == "fact_sales\t3"
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    assert stored_files(folder) == {**before, folder / "late.csv": delivered.read_bytes()}
+
+
 def test_loads_from_typed_rows(spark, run, warehouse, tmp_path):
     raw_frame(spark, [item()]).write.mode("append").parquet(str(tmp_path))
     assert run("refresh", "--raw", str(tmp_path))[-1] == "fact_sales\t1"
@@ -39,7 +53,7 @@ def test_incremental_loads(spark, run, warehouse, tmp_path):
     raw_frame(spark, [item(price=1.0), item("o2", "2024-02-01", price=2.0)]).write.parquet(raw)
     feed_frame(spark, [message(1, "2025-01-01", price=3.0)]).write.parquet(feed)
     run("backfill", "--raw", raw, "--from-month", "202402")
-    assert warehouse.partitions("sales_by_month") == {202402}
+    assert warehouse.partitions("sales_by_month") == [{"month_key": 202402}]
     run("merge", "--raw", raw)
     run("merge", "--feed", "1", feed)
     assert rows_of(warehouse.read("merged_fact_sales"), "order_id", "price") == [("o1", 3.0), ("o2", 2.0)]

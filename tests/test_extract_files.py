@@ -1,13 +1,15 @@
 """Landing, reading and declaring delimited files. The broken lines here are made up for the tests."""
 
 import gzip
+from hashlib import sha256
 
 import pytest
 from pyspark.sql.types import StructType
 
 from starloom.schemas import EXTRACT_LINES
 from starloom.sources.delimited import HEADER, parse_quoted_lines, read_data_lines, read_extract
-from starloom.sources.landing import land_files, land_lines, land_rows
+from starloom.sources.deliveries import land_files, landed_files
+from starloom.sources.landing import land_lines, land_resplit, land_rows
 from starloom.sources.raw_table import RAW_TABLE, declare_raw_table, drop_raw_table, scan_raw_table
 from tests.support import (
     assert_same_rows,
@@ -100,19 +102,49 @@ def test_lines_land_as_one_file_each_in_order(spark, tmp_path):
     assert sorted(stored_files(tmp_path).values()) == [b"a1\n\na3\n", b"b1\nb2\n"]
 
 
-def test_a_long_file_lands_in_pieces_that_read_like_the_whole(spark, tmp_path):
-    lines = [("long.csv", number, f"line {number}") for number in range(9, 45)]
-    land_lines(frame(spark, lines, EXTRACT_LINES), str(tmp_path), lines_per_piece=10)
-    assert len(stored_files(tmp_path)) == 5
+def test_high_line_numbers_neither_split_a_file_nor_add_a_line(spark, tmp_path):
+    lines = [("long.csv", number, f"line {number}") for number in (199_999, 200_000, 400_000)]
+    land_lines(frame(spark, lines, EXTRACT_LINES), str(tmp_path))
+    assert list(stored_files(tmp_path).values()) == [b"line 199999\nline 200000\nline 400000\n"]
     assert_same_rows(read_data_lines(spark, str(tmp_path)), [(name, text) for name, _, text in lines[1:]])
 
 
+def test_delivered_files_land_unchanged_under_their_names(spark, tmp_path):
+    source, folder = tmp_path / "a delivery %41", tmp_path / "new é" / "landing"
+    source.mkdir()
+    contents = {"a b%20+é.csv": b"\xef\xbb\xbfno header\r\n\n\xff", "packed.gz": gzip.compress(b"x"), "empty.csv": b""}
+    (source / "empty.csv").write_text("stale")
+    land_files(spark, str(source), str(folder))
+    (folder / "other.csv").write_bytes(b"stays")
+    for name, content in contents.items():
+        (source / name).write_bytes(content)
+    landed = {**contents, "other.csv": b"stays"}
+    expected = [(name, len(data), sha256(data).hexdigest()) for name, data in landed.items()]
+    for _ in range(2):
+        land_files(spark, str(source), str(folder))
+        assert_same_rows(landed_files(spark, str(folder)), expected)
+    assert {path.name: data for path, data in stored_files(source).items()} == contents
+
+    (source / "again").mkdir()
+    (source / "again" / "packed.gz").write_text("same name")
+    with pytest.raises(ValueError, match="packed.gz"):
+        land_files(spark, str(source), str(folder))
+
+
+def test_the_raw_table_shuffles_one_number_per_file_and_no_line(warehouse, tmp_path, as_if_large):
+    (tmp_path / "items.csv").write_text("a\nb\n")
+    declare_raw_table(warehouse, str(tmp_path))
+    plan = physical_plan(warehouse.read(RAW_TABLE)).splitlines()
+    [below_shuffle] = [below for line, below in zip(plan, plan[1:]) if "- Exchange" in line]
+    assert "keys=[file_path" in below_shuffle and "partial_min" in below_shuffle
+
+
 def test_landing_refuses_to_replace_files_that_it_did_not_land(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
         land_rows(raw_frame(spark, [item()]), str(tmp_path))
     with pytest.raises(ValueError):
-        land_files(spark, str(tmp_path), str(tmp_path / "landing"))
+        land_resplit(spark, str(tmp_path), str(tmp_path / "landing"))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 

@@ -1,12 +1,15 @@
 import pytest
 
+from starloom.plans import order_merge, stable_dimensions
 from starloom.plans.monthly import load_monthly_sales, monthly_totals
 from starloom.plans.order_merge import MergedStar
 from starloom.plans.orders import allocate_payments
 from starloom.plans.stable_dimensions import StableDimension
 from starloom.plans.star import select_from_star
 from starloom.schemas import CUSTOMER
-from tests.support import feed_frame, item, message, raw_frame, rows_of, stored_files
+from starloom.sources.batch_tables import BatchConflictError
+from starloom.sources.warehouse import Warehouse
+from tests.support import crash_after, feed_frame, item, message, raw_frame, rows_of, stored_files
 
 
 def files_of_month(warehouse, month):
@@ -34,6 +37,30 @@ def test_upsert_keeps_keys_ignores_late_rows_and_repeats_without_effect(spark, w
     ]
 
 
+def test_statuses_are_the_same_after_batches_are_merged(spark, warehouse):
+    customers = StableDimension(warehouse, CUSTOMER)
+    customers.upsert(raw_frame(spark, [item(customer_id="same"), item(customer_id="moved")]), 0)
+    customers.upsert(raw_frame(spark, [item(at="2025", customer_id="moved", customer_city="new")]), 1)
+    before = rows_of(customers.read_with_status(since=1), "customer_id", "status")
+    customers.upsert(raw_frame(spark, [item(customer_id="young")]), 16)
+    assert before == [("moved", "updated"), ("same", "unchanged")]
+    assert rows_of(customers.read_with_status(since=1), "customer_id", "status") == [*before, ("young", "inserted")]
+    assert len(warehouse.partitions("stable_dim_customer_changes")) == 2
+
+
+def test_only_new_ids_are_numbered(spark, warehouse, monkeypatch):
+    customers, numbered, number = StableDimension(warehouse, CUSTOMER), [], stable_dimensions.with_surrogate_key
+
+    def recording(rows, *args, **options):
+        numbered.extend(rows_of(rows, "customer_id"))
+        return number(rows, *args, **options)
+
+    customers.upsert(raw_frame(spark, [item(customer_id="old")]), 0)
+    monkeypatch.setattr(stable_dimensions, "with_surrogate_key", recording)
+    keys = customers.upsert(raw_frame(spark, [item(customer_id="old"), item(customer_id="new")]), 1)
+    assert numbered == [("new",)] and rows_of(keys) == [("new", 2), ("old", 1)]
+
+
 def test_backfill_leaves_earlier_files_alone_and_drops_emptied_months(spark, warehouse):
     def extract(revenue, *days):
         return raw_frame(spark, [item(at=day, item_revenue=revenue) for day in days])
@@ -72,6 +99,47 @@ def test_merge_replaces_whole_orders_and_rewrites_only_their_months(spark, wareh
     assert (20240306,) in rows_of(star.read()["dim_date"], "date_key")
 
 
+def test_merge_refuses_other_rows_under_a_used_number(spark, warehouse):
+    star, raw = MergedStar(warehouse), raw_frame(spark, [item(customer_id="m")])
+    feed = feed_frame(spark, [message(1, "2025-01-01", "o2", customer_id="c2")])
+    star.load(raw)
+    star.merge(feed, 2)
+    before = stored_files(warehouse.location)
+    with pytest.raises(BatchConflictError, match="other rows"):
+        star.merge(feed_frame(spark, [message(2, "2025-01-01", "o3", customer_id="c3")]), 2)
+    with pytest.raises(BatchConflictError, match="other rows"):
+        star.load(raw_frame(spark, [item(customer_id="m"), item("o2", customer_id="a")]))
+    with pytest.raises(BatchConflictError, match="after batch 2"):
+        star.merge(feed, 1)
+    star.load(raw)
+    star.merge(feed, 2)
+    assert stored_files(warehouse.location) == before
+
+
+def test_merge_reads_only_months_that_lose_a_row_and_a_retry_repairs_any_crash(spark, warehouse):
+    star = MergedStar(warehouse)
+    days = {"untouched": "2024-01-05", "joined": "2024-02-05", "kept": "2024-03-05", "also": "2024-04-05"}
+    split = [item("split", "2024-03-06"), item("split", "2024-04-06")]
+    star.load(raw_frame(spark, [*(item(*entry) for entry in days.items()), *split]))
+    unread = {**files_of_month(warehouse, 202401), **files_of_month(warehouse, 202402)}
+    for path in unread:
+        path.write_bytes(b"corrupted on purpose: reading this would fail")
+
+    feed = feed_frame(spark, [message(1, "2025-01-01", "split", "2024-02-06")])
+    with crash_after(order_merge, "write_months"):
+        star.merge(feed, 1)
+    with crash_after(Warehouse, "drop_partition"):
+        star.merge(feed, 1)
+    with pytest.raises(BatchConflictError, match="didn't finish"):
+        star.merge(feed, 2)
+    MergedStar(warehouse).merge(feed, 1)
+
+    for path, content in unread.items():
+        path.write_bytes(content)
+    expected = [(order, int(day.replace("-", ""))) for order, day in days.items()]
+    assert rows_of(star.read()["fact_sales"], "order_id", "date_key") == sorted([*expected, ("split", 20240206)])
+
+
 @pytest.mark.parametrize(
     "payment, revenues, expected",
     [

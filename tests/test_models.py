@@ -16,6 +16,7 @@ from starloom.models.freight import quote_freight
 from starloom.models.recommendations import recommend
 from starloom.models.returning_buyers import return_chance
 from starloom.models.reviews import review_risk
+from starloom.models.shipping import shipping_km
 from starloom.registry import package_queries
 from starloom.runtime.parallel import map_concurrently
 from starloom.sources.inputs import raw_orders
@@ -70,6 +71,25 @@ def test_freight_quotes_cover_later_sales_and_beat_the_median(spark, any_dir):
         assert np.abs(actual - quoted).mean() <= 0.65 * np.abs(actual - median).mean()
 
 
+@pytest.mark.parametrize("key", ["product_id", "seller_id"])
+def test_freight_quotes_learn_free_shipping(spark, data_dir, key):
+    charge = F.when(F.pmod(F.xxhash64(key), 3) == 0, 0.0).otherwise(F.col("freight_value"))
+    raw = raw_orders(spark, data_dir).withColumn("freight_value", charge)
+    median = raw.where(~since(JULY)).agg(F.median("freight_value")).first()[0]
+    actual, quoted = np.array(rows_of(quote_freight(raw, JULY).dropna(), "freight_value", "predicted_freight")).T
+    assert np.abs(actual - quoted).mean() <= 0.65 * np.abs(actual - median).mean()
+
+
+def test_a_long_trip_keeps_its_distance_and_costs_more(spark):
+    def trip(degrees, at):
+        places = {"seller_lat": 1.0, "seller_lng": 9.0, "cust_lat": 1.0 + degrees, "cust_lng": 9.0}
+        return item(at=at, freight_value=1.05**degrees, **places)
+
+    raw = raw_frame(spark, [*(trip(degrees, "2024-01-01") for degrees in range(80)), trip(54, "2024-08-01")])
+    assert raw.where(since(JULY)).select(shipping_km()).first()[0] == pytest.approx(6_004.5, abs=0.1)
+    assert quote_freight(raw, JULY).first().predicted_freight == pytest.approx(1.05**54, rel=0.01)
+
+
 def test_freight_quotes_ignore_later_amounts(spark, data_dir):
     raw = raw_orders(spark, data_dir)
     hidden = ("freight_value", "item_revenue", "total_payment_value", "review_score")

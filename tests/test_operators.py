@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from starloom.operators import nearest, ordering
 from starloom.operators.as_of import as_of_join
 from starloom.operators.components import connected_components
-from starloom.operators.joins import hot_keys, join_null_safe, lookup, tiled_join
+from starloom.operators.joins import hot_keys, join_null_safe, lookup, repeated_join, tiled_join
 from starloom.operators.ordering import OrderedGroups, with_surrogate_key
 from starloom.operators.quantiles import exact_median
 from starloom.operators.relational import latest_per_key
-from tests.support import assert_same_rows, frame, physical_plan, rows_of
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, shuffled_scans
 
 
 @pytest.fixture
@@ -127,6 +127,18 @@ def test_only_shuffled_rows_are_stored_before_they_are_salted(spark, as_if_large
     assert lookup(skewed.repartition("value"), table, "key").inputFiles()
 
 
+def test_rows_without_a_hot_key_are_not_stored(spark, as_if_large, skewed):
+    assert not lookup(skewed.repartition("value"), spark.range(3), "id").inputFiles()
+
+
+@pytest.mark.parametrize("key", ["key", "id"])
+def test_a_repeated_join_equals_a_plain_one_and_leaves_its_rows_in_place(as_if_large, skewed, key):
+    table = skewed.select(key).distinct()
+    joined = repeated_join(skewed, key)(table)
+    assert_same_rows(joined, skewed.join(table, key))
+    assert shuffled_scans(joined) == [] and largest_task_share(joined) < 0.3
+
+
 def test_lookup_broadcasts_a_small_table(spark, skewed):
     assert "BroadcastHashJoin" in physical_plan(lookup(skewed, spark.range(5), "id"))
 

@@ -32,6 +32,8 @@ def test_towns_are_matched_by_name_and_told_apart_by_place(spark):
         ("São Velmar", "BB", -20.0),
         ("Velmar", "AA", -10.1),
         ("Torrinha", "CC", -30.0),
+        ("Ulmo", "CC", -30.1),
+        ("Vila de São João do Alto Rio", "DD", 5.0),
     ]
     lookup = [item(cust_city=city, cust_state=state, cust_lat=lat, cust_lng=-40.0) for city, state, lat in towns]
     expected = {
@@ -39,6 +41,8 @@ def test_towns_are_matched_by_name_and_told_apart_by_place(spark):
         ("sao velmra", "AA", None): ("AA", "São Velmar", "misspelt"),
         ("by the river, " * 300 + "sao velmar (north)", "AA", -10.0): ("AA", "São Velmar", "embellished"),
         ("torinja", "", -30.1): ("CC", "Torrinha", "misspelt"),
+        ("torinha centro", None, -30.0): ("CC", "Torrinha", "misspelt"),
+        ("vila de sao joao do alto rio centro", "DD", None): ("DD", "Vila de São João do Alto Rio", "embellished"),
         ("torinha", "AA", -10.0): (None, None, "none"),
         ("torrinho", "CC", -10.0): (None, None, "none"),
         ("elsewhere", "CC", -30.0): (None, None, "none"),

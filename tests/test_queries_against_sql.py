@@ -17,7 +17,12 @@ SPECIFIED = {
     for name, query in package_queries(package).items()
     if (resources.files("starloom") / package / "sql" / f"{name}.sql").is_file()
 }
-REFUSE_EMPTY_INPUT = ("nightly_warehouse_load", "warehouse_inventory", "star_publish_under_readers")
+REFUSE_EMPTY_INPUT = (
+    "nightly_warehouse_load",
+    "load_extract_in_place",
+    "warehouse_inventory",
+    "star_publish_under_readers",
+)
 
 
 @pytest.fixture(scope="module", params=["data_dir", "messy_dir", "empty_dir"])

@@ -1,9 +1,12 @@
 """Whatever the arrival order, batch sizes and failures, each stream must end at the batch result."""
 
+import os
+import time
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from starloom.plans.refresh import load_tables
 from starloom.plans.star import build_dimensions
@@ -21,9 +24,27 @@ from starloom.streaming.replay import parquet_stream, replay_rows, text_stream
 from starloom.streaming.sellers import SellerAddresses
 from starloom.streaming.sessions import BuyerSessions
 from starloom.streaming.star import LiveStar
-from tests.support import assert_matches_sql, assert_same_rows, feed_frame, item, message, raw_frame, rows_of, sql_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    feed_frame,
+    item,
+    message,
+    raw_frame,
+    rows_of,
+    session_settings,
+    shuffled_scans,
+    sql_rows,
+)
 
 SALE_COLUMNS = ["order_id", "date_key", "customer_id", "product_id", "seller_id", *MEASURES]
+FEED_JOBS = {
+    "stream_dim_seller_upsert": SellerAddresses,
+    "stream_order_totals": OrderTotals,
+    "stream_daily_category_sales": DailyCategorySales,
+    "stream_buyer_sessions": BuyerSessions,
+    "stream_feed_health": FeedHealth,
+}
 
 
 @pytest.fixture
@@ -67,19 +88,11 @@ def deliver(spark, tmp_path):
 
 
 def test_feed_jobs_survive_a_crash_after_every_write(spark, warehouse, messy_dir, unreliable):
-    jobs = {
-        "stream_dim_seller_upsert": SellerAddresses,
-        "stream_order_totals": OrderTotals,
-        "stream_daily_category_sales": DailyCategorySales,
-        "stream_buyer_sessions": BuyerSessions,
-        "stream_feed_health": FeedHealth,
-    }
-
     def replayed(name):
-        return replay_rows(unreliable(jobs[name](warehouse)), order_feed(spark, messy_dir), deliveries=3)
+        return replay_rows(unreliable(FEED_JOBS[name](warehouse)), order_feed(spark, messy_dir), deliveries=3)
 
     load_tables(warehouse, raw_orders(spark, messy_dir), ["dim_product"])
-    for name, result in map_concurrently(spark, replayed, jobs).items():
+    for name, result in map_concurrently(spark, replayed, FEED_JOBS).items():
         assert_matches_sql(result, spec_sql("streaming", name), messy_dir)
 
 
@@ -94,6 +107,54 @@ def test_live_star_survives_crashes_and_ends_at_the_nightly_dimensions(spark, wa
         assert_same_rows(live[dimension.table].select(dimension.key), nightly[dimension.table].select(dimension.key))
 
 
+def test_twenty_batches_with_restarts_end_at_the_batch_result(spark, warehouse, messy_dir):
+    def replayed(job):
+        rows = (raw_orders if job is LiveStar else order_feed)(spark, messy_dir)
+        return replay_rows(job(warehouse), rows, deliveries=20)
+
+    load_tables(warehouse, raw_orders(spark, messy_dir), ["dim_product"])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        results = map_concurrently(spark, replayed, [LiveStar, *FEED_JOBS.values()])
+    for name, job in FEED_JOBS.items():
+        assert_matches_sql(results[job], spec_sql("streaming", name), messy_dir)
+    sales = sql_rows(messy_dir, f"SELECT {', '.join(SALE_COLUMNS)} FROM sales")
+    assert_same_rows(results[LiveStar].select(SALE_COLUMNS), sales)
+
+
+def test_no_batch_shuffles_the_history_of_orders_buyers_or_members(spark, warehouse, as_if_large, monkeypatch):
+    load_tables(warehouse, raw_frame(spark, [item()]), ["dim_product"])
+    feed = feed_frame(spark, [message(number, "2025-01-01") for number in range(20)])
+    shuffled, start_writing = set(), DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        shuffled.update(shuffled_scans(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    map_concurrently(spark, lambda job: replay_rows(job(warehouse), feed), [LiveStar, *FEED_JOBS.values()])
+    assert shuffled == {"dim_product", "live_dim_date_changes"}
+
+
+@pytest.mark.parametrize("kind", ["text", "feed"])
+def test_a_file_that_is_a_month_old_arrives_exactly_once(spark, warehouse, tmp_path, kind):
+    for number, days_old in enumerate([0, 30, 0]):
+        folder = tmp_path / str(number)
+        if kind == "text":
+            folder.mkdir()
+            (folder / "items.csv").write_text(f"header\no{number}\n")
+        else:
+            feed_frame(spark, [message(number, "2025-01-01")]).write.parquet(str(folder))
+        for path in folder.iterdir():
+            os.utime(path, (time.time() - days_old * 86_400,) * 2)
+        job = (ExtractIngest if kind == "text" else FeedHealth)(warehouse)
+        inbox = str(tmp_path)
+        job.catch_up(text_stream(spark, inbox) if kind == "text" else parquet_stream(spark, inbox, ORDER_FEED))
+    if kind == "text":
+        assert rows_of(job.read(), "order_id") == [("o0",), ("o1",), ("o2",)]
+    else:
+        assert rows_of(job.read(), "deliveries", "messages") == [(3, 3)]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
 def test_streamed_facts_lead_back_to_their_own_ids(spark, request, folder):
     folder = request.getfixturevalue(folder)
@@ -112,8 +173,8 @@ def test_each_file_is_ingested_once_across_restarts(spark, warehouse, tmp_path):
 
 
 def test_a_late_purchase_joins_two_sessions(warehouse, deliver):
-    def bought(number, time):
-        return message(number, "2025-01-09", f"o{number}", f"2025-01-01 {time}")
+    def bought(number, clock):
+        return message(number, "2025-01-09", f"o{number}", f"2025-01-01 {clock}")
 
     job = BuyerSessions(warehouse)
     assert len(deliver(job, bought(1, "10:00:00"), bought(2, "11:00:00"), bought(3, "11:30:01"))) == 3

@@ -5,9 +5,9 @@ import pytest
 from pyarrow.orc import ORCFile
 
 from starloom.sources import batch_tables
-from starloom.sources.batch_tables import AppendTable, UpsertTable
+from starloom.sources.batch_tables import AppendTable, BatchConflictError, UpsertTable
 from starloom.sources.warehouse import Warehouse
-from tests.support import frame, rows_of, stored_files
+from tests.support import crash_after, frame, rows_of, shuffled_scans, stored_files
 
 
 def test_tables_are_snappy_orc_and_overwriting_leaves_nothing_behind(spark, warehouse):
@@ -33,6 +33,17 @@ def test_a_table_is_not_dropped_if_nothing_is_staged(spark, warehouse):
     assert warehouse.read("numbers").count() == 2
 
 
+@pytest.mark.parametrize("renames_before_crash", [1, 2])
+def test_a_swap_that_crashes_loses_nothing_and_is_finished_by_a_retry(spark, warehouse, renames_before_crash):
+    warehouse.overwrite("numbers", spark.range(2))
+    warehouse.stage("numbers", spark.range(3))
+    with crash_after(Warehouse, "_rename", renames_before_crash):
+        warehouse.swap_in("numbers")
+    assert sorted(warehouse.read(table).count() for table in warehouse.table_names()) == [2, 3]
+    warehouse.swap_in("numbers")
+    assert warehouse.table_names() == ["numbers"] and warehouse.read("numbers").count() == 3
+
+
 def test_a_catalog_that_is_new_finds_the_tables_at_the_location(spark, tmp_path):
     first = Warehouse.open(spark, "first_application", str(tmp_path / "first"))
     first.overwrite("plain", spark.range(2))
@@ -42,7 +53,7 @@ def test_a_catalog_that_is_new_finds_the_tables_at_the_location(spark, tmp_path)
     shutil.copytree(tmp_path / "first", tmp_path / "it's second")
 
     second = Warehouse.open(spark, "second_application", str(tmp_path / "it's second"))
-    assert second.read("plain").count() == 2 and second.partitions("batched") == {4}
+    assert second.read("plain").count() == 2 and second.partitions("batched") == [{"batch_id": 4}]
     assert second.overwrite("plain", spark.range(1)).count() == 1
     AppendTable(second, "batched", "id bigint").append(spark.range(1), 5)
     assert second.read("batched").count() == 4 and second.table_names() == ["batched", "plain"]
@@ -62,12 +73,31 @@ def test_a_database_cannot_be_opened_at_another_location(spark, warehouse, tmp_p
 
 def test_a_batch_is_appended_once(spark, warehouse):
     table = AppendTable(warehouse, "log", "id bigint")
-    for batch_id, size in [(0, 2), (1, 1), (1, 5)]:
+    for batch_id, size in [(0, 2), (1, 1), (1, 1)]:
         table.append(spark.range(size), batch_id)
     assert rows_of(table.read()) == [(0, 0), (0, 1), (1, 0)]
     assert table.read(before=1).count() == 2
-    with pytest.raises(ValueError, match="later batches"):
-        table.append(spark.range(1), 0)
+    with pytest.raises(BatchConflictError, match="later batches"):
+        AppendTable(warehouse, "log", "id bigint").append(spark.range(2), 0)
+    with pytest.raises(BatchConflictError, match="other rows"):
+        table.append(spark.range(1, 2), 1)
+
+
+def test_an_append_does_not_list_the_earlier_batches(spark, warehouse, monkeypatch):
+    table = AppendTable(warehouse, "log", "id bigint")
+    table.append(spark.range(1), 0)
+    monkeypatch.delattr(AppendTable, "batches")
+    table.append(spark.range(1), 1)
+    assert table.read().count() == 2
+
+
+def test_finding_stored_rows_shuffles_only_the_keys_looked_for(spark, warehouse, as_if_large):
+    table = UpsertTable(warehouse, "state", "id bigint, part int", ["id", "part"])
+    for batch_id in range(2):
+        table.upsert(spark.range(100).selectExpr("id", "1 AS part"), batch_id)
+    found = table.read(before=2, matching=spark.range(98, 103))
+    assert shuffled_scans(found) == [] and rows_of(found) == [(98, 1), (99, 1)]
+    assert shuffled_scans(table.changes().groupBy("part").count()) == ["state_changes"]
 
 
 def test_upserts_and_deletes_survive_merging_and_replays(spark, warehouse, monkeypatch):
@@ -84,3 +114,5 @@ def test_upserts_and_deletes_survive_merging_and_replays(spark, warehouse, monke
     assert rows_of(table.read()) == rows_of(warehouse.read("state")) == sorted(expected.items())
     assert rows_of(table.read(matching=frame(spark, [(12,), (99,)], "key int"))) == [(12, 0)]
     assert len(warehouse.partitions("state_changes")) == 2
+    with pytest.raises(BatchConflictError, match="no history"):
+        table.read(before=3)
