@@ -1,8 +1,10 @@
 """Turn texts into packed token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import functools
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from starloom.runtime import files
 # What a Python worker may spend on remembering the ids of words, and what an entry costs beside its contents.
 MEMO_BYTES = 160 << 20
 _ENTRY_BYTES = 120
-_CLOSING_MARKS = b".,;:!?"
+_CLOSING_MARKS = ".,;:!?"
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
@@ -43,30 +45,73 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array, id_width: int) -> list[bytes]:
         """The little-endian ids of each non-null text, without special tokens, padding or truncation."""
+        encoder = _encoder(self.definition, id_width)
         if not self.wordwise:
-            return list(map(_text_encoder(self.definition, id_width), texts.cast(pa.binary()).to_pylist()))
-        words, memo = Words.split(texts), _word_memo(self.definition, id_width)
-        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(memo.__getitem__, spellings)), pa.binary()).take(words.codes)
+            return encoder.texts(texts.to_pylist()).to_pylist()
+        words = Words.split(texts)
+        ids = encoder.words(words.vocabulary).take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.bounds, ids), b"").to_pylist()
 
 
-class _WordMemo(dict):
-    """Remembers the ids of words while there is room. Frequent words come early, so they find some."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        super().__init__()
-        self.encode, self.room = encode, MEMO_BYTES
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_CLOSING_MARKS)
-        if len(stem) < len(word) and stem[-1:].isalnum():
-            return self[stem] + self[word[len(stem) :]]
-        ids = self.encode(word)
-        if self.room > 0:
-            self[word] = ids
-            self.room -= len(word) + len(ids) + _ENTRY_BYTES
-        return ids
+class _Encoder:
+    """Gives one packed string of ids per input, and remembers those of words while there is room."""
+
+    def __init__(self, tokenizer: Tokenizer, id_width: int):
+        self._tokenizer, self._id_width = tokenizer, id_width
+        self._memo: dict[str, bytes] = {}
+        self._room = MEMO_BYTES
+
+    def texts(self, texts: Sequence[str]) -> pa.Array:
+        return self._packed([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts])
+
+    def words(self, words: pa.Array) -> pa.Array:
+        """A word of plain letters and closing marks is encoded as these two parts, which many words share."""
+        rest = pc.utf8_ltrim(words, "".join(map(chr, self._forms)))
+        is_plain = pc.equal(pc.ascii_rtrim(rest, _CLOSING_MARKS), "")
+        stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), "")
+        if string.ascii_uppercase.translate(self._forms) == string.ascii_lowercase.translate(self._forms):
+            stems = pc.ascii_lower(stems)
+        parts = self._recalled(stems, self._stems), self._recalled(pc.if_else(is_plain, rest, words), self.texts)
+        return pc.binary_join_element_wise(*parts, b"")
+
+    @functools.cached_property
+    def _forms(self) -> dict[int, str]:
+        """What the model gets for each Latin letter; empty unless the tokenizer prepares them one by one."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> list[str]:
+            normal = text if normalizer is None else normalizer.normalize_str(text)
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        letters = "".join(letter for letter in _LATIN_LETTERS if len(prepared(letter)) == 1)
+        forms = {ord(letter): prepared(letter)[0] for letter in letters}
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        one_by_one = prepared(letters) == [letters.translate(forms)] and not any(map(set(letters).issuperset, added))
+        return forms if one_by_one else {}
+
+    def _stems(self, stems: Sequence[str]) -> pa.Array:
+        """Most of a short call goes into preparing the text, so plain letters are handed straight to the model."""
+        tokenize, prepared = self._tokenizer.model.tokenize, " ".join(stems).translate(self._forms).split(" ")
+        return self._packed([[token.id for token in tokenize(stem)] if stem else [] for stem in prepared])
+
+    def _recalled(self, pieces: pa.Array, encode: Callable[[Sequence[str]], pa.Array]) -> pa.Array:
+        """The ids of each piece. Frequent pieces come early, and so are among those remembered."""
+        coded = pieces.dictionary_encode()
+        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self._memo.get, spellings)), pa.binary())
+        if ids.null_count:
+            unknown = spellings[ids.is_null().to_numpy(zero_copy_only=False)]
+            learned = encode(unknown)
+            ids = pc.replace_with_mask(ids, ids.is_null(), learned)
+            if self._room > 0:
+                self._memo.update(zip(unknown, learned.to_numpy(zero_copy_only=False)))
+                self._room -= sum(map(len, unknown)) + learned.nbytes + len(unknown) * _ENTRY_BYTES
+        return ids.take(coded.indices)
+
+    def _packed(self, id_lists: list[list[int]]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, id_lists)], dtype=np.int32) * self._id_width
+        ids = np.fromiter(chain.from_iterable(id_lists), f"<u{self._id_width}")
+        return pa.Array.from_buffers(pa.binary(), len(id_lists), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
 
 @functools.lru_cache(maxsize=1)
@@ -77,37 +122,6 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _text_encoder(definition: str, id_width: int) -> Callable[[bytes], bytes]:
-    encode, id_type = _load(definition).encode, np.dtype(f"<u{id_width}")
-    return lambda text: np.array(encode(text.decode(), add_special_tokens=False).ids, id_type).tobytes()
-
-
-def _word_encoder(definition: str, id_width: int) -> Callable[[bytes], bytes]:
-    """Most of a short call goes into preparing the text, so a word of Latin letters is handed straight to the model.
-
-    That is done only if the tokenizer prepares these letters one by one, and has no added token made of them.
-    """
-    tokenizer, encode_text = _load(definition), _text_encoder(definition, id_width)
-
-    def prepared(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
-        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
-
-    letters = "".join(letter for letter in _LATIN_LETTERS if len(prepared(letter)) == 1)
-    forms = {ord(letter): prepared(letter)[0] for letter in letters}
-    is_latin, tokenize = frozenset(letters).issuperset, tokenizer.model.tokenize
-    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if prepared(letters) != [letters.translate(forms)] or any(map(is_latin, added)):
-        return encode_text
-
-    def encode(word: bytes) -> bytes:
-        if not is_latin(text := word.decode()):
-            return encode_text(word)
-        return b"".join([token.id.to_bytes(id_width, "little") for token in tokenize(text.translate(forms))])
-
-    return encode
-
-
 @functools.lru_cache(maxsize=1)
-def _word_memo(definition: str, id_width: int) -> _WordMemo:
-    return _WordMemo(_word_encoder(definition, id_width))
+def _encoder(definition: str, id_width: int) -> _Encoder:
+    return _Encoder(_load(definition), id_width)
