@@ -40,7 +40,7 @@ def _contested_offers(raw: DataFrame) -> DataFrame:
     """Products with several sellers, each with its ``place`` by rarity in a catalog, and that catalog's ``size``."""
     offers = materialize(sales(raw).select("seller_id", "product_id").distinct())
     rated = lookup(offers, offers.groupBy("product_id").agg(F.count("*").alias("sellers")), "product_id")
-    ordered = OrderedGroups.sort(rated, ["seller_id"], ["sellers", "product_id"])
+    ordered = OrderedGroups.sort_many(rated, ["seller_id"], ["sellers", "product_id"])
     return materialize(ordered.with_measures(place=position(), size=group_size()).rows().where("sellers > 1"))
 
 

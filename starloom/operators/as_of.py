@@ -23,6 +23,6 @@ def as_of_join(probes: DataFrame, history: DataFrame, key: str, probe_time: str,
         ]
     )
     # At equal times history sorts first, its _probe being null; the hash lets tied probes span slices.
-    ordered = OrderedGroups.sort(timeline, [key], ["_time", "_probe"])
+    ordered = OrderedGroups.sort_many(timeline, [key], ["_time", "_probe"])
     matched = ordered.with_measures(_match=previous("_known")).rows()
     return matched.where(F.isnotnull("_probe")).select(*probes.columns, "_match.*")

@@ -6,14 +6,14 @@ slice is worked on alone, and the little that it must know about the others is c
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from starloom.operators.joins import join_null_safe
+from starloom.operators.joins import MAX_SALTED_KEYS, hot_keys, join_null_safe
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import shuffle_partitions
 from starloom.schemas import INT, KEY_TYPE
@@ -134,7 +134,7 @@ def first(value: Column | str) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows sorted within groups of any size. Start with :meth:`sort` and end with :meth:`rows`.
+    """Rows sorted within groups of any size. Start with :meth:`sort` or :meth:`sort_many`, and end with :meth:`rows`.
 
     The sort is done once, and serves any number of :meth:`where` and :meth:`with_measures` steps.
     """
@@ -142,7 +142,9 @@ class OrderedGroups:
     groups: tuple[str, ...]
     sliced: DataFrame
     spanning: DataFrame | None
-    """The rows of the groups that open a slice, as only those can span slices. None if there is one slice."""
+    """The rows of the few groups that may span slices. None if none can."""
+    order: tuple[Column | str, ...] = ()
+    """The order of the groups that lie whole in a slice, and were not sorted to get there."""
 
     @classmethod
     def sort(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
@@ -155,13 +157,25 @@ class OrderedGroups:
         # One slice to each task; hashing would give some tasks several and others none.
         return cls(tuple(groups), stored.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE), spanning)
 
+    @classmethod
+    def sort_many(cls, rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
+        """Like :meth:`sort`, for many groups of which few are large. Only those are sliced, and so shuffled twice."""
+        stored, key, tasks = materialize(rows), F.xxhash64(*groups), shuffle_partitions(rows.sparkSession)
+        hot = list(hot_keys(stored.select(key.alias("_group")), ["_group"]).get("_group", {}))
+        if len(hot) >= MAX_SALTED_KEYS:
+            return cls.sort(stored, groups, order)
+        large = _sliced(stored.where(key.isin(hot)), [*groups, *order]) if hot else None
+        ordinary = stored.where(~key.isin(hot)).withColumns({_SLICE: F.pmod(key, tasks).cast("int"), _ROW: F.lit(0)})
+        sliced = ordinary if large is None else ordinary.unionByName(large)
+        return cls(tuple(groups), sliced.repartitionById(tasks, _SLICE), large, tuple(order))
+
     def where(self, condition: Column) -> "OrderedGroups":
         """Keep some rows, in their order."""
         return self._map(lambda rows: rows.where(condition))
 
     def with_measures(self, **measures: Measure) -> "OrderedGroups":
         """Add one new column per measure."""
-        in_slice = Window.partitionBy(*self.groups, _SLICE).orderBy(_ROW)
+        in_slice = Window.partitionBy(*self.groups, _SLICE).orderBy(_ROW, *self.order)
         results = {name: measure.result(F.col(name), in_slice) for name, measure in measures.items()}
         return self._with_carries(measures)._map(lambda rows: rows.withColumns(results))
 
@@ -182,4 +196,4 @@ class OrderedGroups:
         return self._map(lambda rows: join_null_safe(rows, F.broadcast(carries), piece, "left"))
 
     def _map(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        return OrderedGroups(self.groups, step(self.sliced), None if self.spanning is None else step(self.spanning))
+        return replace(self, sliced=step(self.sliced), spanning=None if self.spanning is None else step(self.spanning))

@@ -65,7 +65,7 @@ def allocate_payments(raw: DataFrame) -> DataFrame:
     )
     # Only shares with a remainder can gain a cent, and most have none, so only these are ranked.
     topped_up = (
-        OrderedGroups.sort(shares.where("rest > 0"), ["order_id"], [F.desc("rest"), "seller_id"])
+        OrderedGroups.sort_many(shares.where("rest > 0"), ["order_id"], [F.desc("rest"), "seller_id"])
         .with_measures(place=position(), all_rests=group_sum("rest"))
         .rows()
         .withColumn("paid_cents", F.expr("paid_cents + if(place <= all_rests div whole, 1, 0)"))

@@ -20,7 +20,7 @@ def seller_versions(raw: DataFrame) -> DataFrame:
     """
     address = F.struct(*SELLER.attributes)
     versions = (
-        OrderedGroups.sort(_sightings(raw, SELLER.attributes), ["seller_id"], ["known_at"])
+        OrderedGroups.sort_many(_sightings(raw, SELLER.attributes), ["seller_id"], ["known_at"])
         .with_measures(last_address=previous(address))
         .where(~address.eqNullSafe(F.col("last_address")))
         .with_measures(version_no=position(), valid_to=following("known_at"))

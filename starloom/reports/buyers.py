@@ -78,7 +78,7 @@ def purchase_gaps(raw: DataFrame) -> DataFrame:
         .groupBy(BUYER, "order_id")
         .agg(F.min(TIMESTAMP).alias("placed"), F.min("sale_date").alias("order_date"))
     )
-    numbered = OrderedGroups.sort(orders, [BUYER], ["placed", "order_id"]).with_measures(
+    numbered = OrderedGroups.sort_many(orders, [BUYER], ["placed", "order_id"]).with_measures(
         order_no=position(), previous_date=previous("order_date"), first_date=first("order_date")
     )
     return numbered.rows().select(

@@ -69,7 +69,7 @@ class BuyerSessions(BatchwiseJob):
         continues = F.col("bought_at") <= F.col("last_bought_at") + self._gap
         opened_at = F.when(continues, None).otherwise(F.col("bought_at"))
         ordered = (
-            OrderedGroups.sort(purchases, [BUYER], ["bought_at", "order_id"])
+            OrderedGroups.sort_many(purchases, [BUYER], ["bought_at", "order_id"])
             .with_measures(last_bought_at=previous("bought_at"))
             .with_measures(last_opened_at=previous(opened_at))
         )

@@ -54,11 +54,18 @@ def test_surrogate_keys_refuse_to_overflow(spark):
         with_surrogate_key(spark.range(3), ["id"], "key", after=2**31 - 3)
 
 
-@pytest.mark.parametrize("groups", [["key"], []])
-def test_measures_equal_plain_windows(as_if_large, skewed, groups):
+def test_ordinary_groups_take_one_shuffle(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 30)
+    placed = OrderedGroups.sort_many(rows, ["key"], [F.desc("id")]).with_measures(place=ordering.position()).rows()
+    assert physical_plan(placed).count("Exchange") == 1
+    assert sorted(placed.where("key = 9").collect()) == [(9, 9, 4), (39, 9, 3), (69, 9, 2), (99, 9, 1)]
+
+
+@pytest.mark.parametrize("method, groups", [("sort", ["key"]), ("sort", []), ("sort_many", ["key"])])
+def test_measures_equal_plain_windows(as_if_large, skewed, method, groups):
     kept = ~F.col("id").between(100, 500)
     measured = (
-        OrderedGroups.sort(skewed, groups, [F.desc("id")])
+        getattr(OrderedGroups, method)(skewed, groups, [F.desc("id")])
         .where(kept)
         .with_measures(
             position=ordering.position(),
