@@ -16,7 +16,7 @@ from starloom.llm.batches import Words
 from starloom.runtime import files
 
 # What a Python worker may spend on remembering the ids of words, and what an entry costs beside its contents.
-MEMO_BYTES = 160 << 20
+MEMO_BYTES = 48 << 20
 _ENTRY_BYTES = 120
 _CLOSING_MARKS = ".,;:!?"
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
