@@ -50,7 +50,7 @@ class DailyCategorySales(BatchwiseJob):
         after = self._orders.upsert(_newest_shares(union_all([_shares(before), items])), batch_id)
 
         taken_back = _shares(before).withColumns({name: -F.col(name) for name in _FIGURES})
-        changes = union_all([_shares(after), taken_back]).select(*_DAY, *_FIGURES)
+        changes = union_all([_shares(after), taken_back]).where(F.isnotnull("sale_date")).select(*_DAY, *_FIGURES)
         stored = self._days.read(before=batch_id, matching=changes.select("sale_date").distinct())
         days = union_all([stored, changes]).groupBy(*_DAY).agg(*totals(*_FIGURES))
         self._days.upsert(days.withColumn("deleted", F.col("items") == 0), batch_id)
@@ -60,7 +60,8 @@ class DailyCategorySales(BatchwiseJob):
 
 
 def _shares(orders: DataFrame) -> DataFrame:
-    return orders.select("order_id", "sent_at", F.inline("shares"))
+    """One row per share. A version without any gives a row without a date, and so still outranks older ones."""
+    return orders.select("order_id", "sent_at", F.inline_outer("shares"))
 
 
 def _newest_shares(figures: DataFrame) -> DataFrame:

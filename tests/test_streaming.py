@@ -191,3 +191,10 @@ def test_a_restatement_is_taken_back_from_the_category_that_counted_it(spark, wa
     load_tables(warehouse, raw_frame(spark, [item(product_category_name="games")]), ["dim_product"])
     assert deliver(job, message(2, "2025-01-02", item_revenue=3.0)) == [(date(2024, 1, 1), "games", 1, 300)]
     assert deliver(job, message(3, "2025-01-03", seller_id=None)) == []
+
+
+def test_a_version_without_sales_still_outranks_an_older_one_that_comes_later(spark, warehouse, deliver):
+    load_tables(warehouse, raw_frame(spark, [item()]), ["dim_product"])
+    job = DailyCategorySales(warehouse)
+    assert deliver(job, message(2, "2025-01-02", seller_id=None)) == []
+    assert deliver(job, message(1, "2025-01-01")) == []
