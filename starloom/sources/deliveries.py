@@ -21,6 +21,7 @@ from starloom.sources.delimited import delivered_name_of
 
 # A file is copied under a name like this, which readers skip, and gets its own name only once it is whole.
 _IN_TRANSIT = ".in-transit-"
+_FILE_NAME = re.compile(r"(?!\.\.?\Z)[^/\0]+")
 _CHUNK_BYTES = 8 << 20
 
 
@@ -28,14 +29,14 @@ def land_files(spark: SparkSession, source: str, folder: str) -> None:
     """Copy a delivered file, or all files under a folder, into ``folder``, which is created if it is missing.
 
     A file replaces the landed file of its name in one step; other landed files stay, as do the delivered ones.
-    Two delivered files with one name, or a file that can't be copied, fail the landing.
+    A repeated name, or one that no file can have, is refused before anything is copied. A failed copy raises too.
     """
     files.require_apart(spark, source, folder)
     (origin, top), (store, root) = _open(spark, source), _open(spark, folder)
     paths = [top] if origin.get_file_info(top).is_file else _visible_files(origin, top)
     names = [delivered_name_of(path) for path in paths]
-    if unfit := [name for name, count in Counter(names).items() if count > 1 or "/" in name]:
-        raise ValueError(f"the delivery can't be landed under the name {unfit[0]}")
+    if unfit := [name for name, count in Counter(names).items() if count > 1 or not _FILE_NAME.fullmatch(name)]:
+        raise ValueError(f"the delivery can't be landed under the name {unfit[0]!r}")
     files.make_folder(spark, folder)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
