@@ -115,7 +115,7 @@ def physical_plan(rows):
 
 
 def shuffled_scans(rows):
-    """The stored tables that reach a shuffle before a join has narrowed them. Reading one batch doesn't count."""
+    """The named tables that reach a shuffle before a join has narrowed them. Reading one batch doesn't count."""
 
     def reads_one_batch(scan):
         return re.search(r"(?<!NOT )\(batch_id#\w+ = ", scan.partitionFilters().toString())
@@ -124,7 +124,7 @@ def shuffled_scans(rows):
         name, children = node.nodeName(), node.children()
         if name == "AdaptiveSparkPlan":
             yield from scans(node.initialPlan(), shuffled)
-        elif shuffled and name.startswith(("Scan orc", "Scan parquet")) and not reads_one_batch(node):
+        elif shuffled and re.fullmatch(r"Scan (orc|parquet) \S+", name) and not reads_one_batch(node):
             yield name.rpartition(".")[2]
         for i in range(children.size()):
             yield from scans(children.apply(i), name == "Exchange" or (shuffled and "Join" not in name))
