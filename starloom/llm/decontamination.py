@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import Words, map_batches, rolling_hashes, text_slices, word_hashes
-from starloom.llm.expressions import row_key
+from starloom.llm.expressions import ROW_KEY, row_key
 from starloom.llm.hamming_index import MultiIndex, SlidingSimHash
 from starloom.operators.relational import union_all
 from starloom.runtime.scratch import materialize
@@ -33,6 +33,7 @@ PART_BYTES = 4 << 20
 TILE_WORDS = 8192
 
 _SLICE_BYTES = 4 << 20
+_LEAKS = f"row_key {ROW_KEY}, doc_id long, item_id long, first_word long, n_words long, similarity double"
 _NOT_ALPHANUMERIC = re.compile(r"[^\w\n]+|_+")
 
 
@@ -64,17 +65,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     once, and null ids are passed on.
     """
     texts = docs.select(row_key(docs).alias("row_key"), F.col("doc_id").cast("long"), "text")
-    schema = (
-        f"row_key {texts.schema['row_key'].dataType.simpleString()}, doc_id long, "
-        "item_id long, first_word long, n_words long, similarity double"
-    )
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset=["text"]).distinct()
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PART_BYTES))
     found = []
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).collect()
         index = docs.sparkSession.sparkContext.broadcast(_ItemIndex(rows, rules))
-        found.append(materialize(map_batches(texts, partial(_scan, index=index), schema)))
+        found.append(materialize(map_batches(texts, partial(_scan, index=index), _LEAKS)))
         index.unpersist()
     return union_all(found)
 

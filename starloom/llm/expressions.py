@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]+"
+# Its fields allow nulls, as they do once stored. A join that had to cast one side would shuffle that side again.
+ROW_KEY = "struct<unnamed: boolean, id: long, digest: long>"
 
 
 def whole_text() -> Column:
@@ -36,7 +38,7 @@ def row_key(docs: DataFrame) -> Column:
         F.isnull("doc_id").alias("unnamed"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
         F.xxhash64(F.to_json(F.struct(*others)), F.isnull("text"), "text").alias("digest"),
-    )
+    ).cast(ROW_KEY)
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:

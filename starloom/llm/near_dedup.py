@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from starloom.llm.batches import map_batches, text_slices
 from starloom.llm.bk_tree import BKTree
 from starloom.llm.components import component_labels, least_connected
-from starloom.llm.expressions import distinct_rows, row_key, whole_text
+from starloom.llm.expressions import ROW_KEY, distinct_rows, row_key, whole_text
 from starloom.operators.joins import fits_broadcast, lookup
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import shuffle_partitions
@@ -35,6 +35,7 @@ TREE_SIZE = 1024
 MAX_TABLES = 128
 
 _SLICE_BYTES = 4 << 20
+_PRINTS = f"row_key {ROW_KEY}, doc_id long, fingerprint long"
 _TREES = "shard long, tree long, nodes array<long>, edges array<int>, children array<int>"
 
 
@@ -108,8 +109,7 @@ def shard_masks(count: int, radius: int) -> list[int]:
 def _labelled(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """Each row's key, id and fingerprint, and a ``label`` that its group shares."""
     texts = docs.select(row_key(docs).alias("row_key"), F.col("doc_id").cast("long"), whole_text().alias("text"))
-    schema = f"row_key {texts.schema['row_key'].dataType.simpleString()}, doc_id long, fingerprint long"
-    prints = materialize(map_batches(texts, partial(_fingerprints, shingle_words=shingle_words), schema))
+    prints = materialize(map_batches(texts, partial(_fingerprints, shingle_words=shingle_words), _PRINTS))
     labels = component_labels(hamming_links(prints, radius)).toDF("fingerprint", "label")
     labelled = lookup(prints, labels, "fingerprint", "left")
     return materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")))

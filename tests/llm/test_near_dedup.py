@@ -9,7 +9,7 @@ from starloom.llm.bk_tree import BKTree
 from starloom.llm.components import component_labels
 from starloom.llm.near_dedup import drop_near_duplicates, hamming_links, shard_masks
 from tests.llm.corpora import bag, doc, documents, prose, stored_rows, with_clashing_columns, words
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 def fingerprint(text):
@@ -89,3 +89,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(source)
     assert kept.columns == source.columns
     assert bag(kept.select("doc_id", "text")) == bag([(2, f"{text} more"), (2, other), (7, None), (None, "alone here")])
+
+
+def test_dropping_shuffles_the_texts_and_the_keepers_once_each(spark, as_if_large):
+    kept = drop_near_duplicates(documents(spark, [doc(i, prose(i % 3, 50)) for i in range(9)]))
+    exchanges = [line for line in physical_plan(kept).splitlines() if "Exchange" in line]
+    assert sum("row_key" in line for line in exchanges) == 2
