@@ -37,6 +37,8 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker outlives its task, and Arrow would hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(typed, schema)
 
