@@ -8,7 +8,6 @@ Hashes travel packed in arrays and without positions, at about nine bytes a wind
 of the corpus reaches its bucket once per slice, not once per copy.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,7 +20,7 @@ from starloom.llm.batches import Words, map_batches, map_groups, ranges, rolling
 from starloom.operators.joins import lookup
 from starloom.runtime.session import shuffle_partitions
 
-# Bytes of text whose windows a task holds at a time: when it hashes them, and when it counts one bucket.
+# About the bytes of text whose windows a task holds at a time: when it hashes them, and when it counts one bucket.
 SLICE_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 
@@ -43,9 +42,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("a window needs at least one word")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(text_bytes / BUCKET_BYTES))
+    tasks = shuffle_partitions(docs.sparkSession)
+    buckets = tasks * max(1, round(text_bytes / BUCKET_BYTES / tasks))
     packed = map_batches(docs.dropna(), partial(_pack_windows, window=window, buckets=buckets), _PACKED)
-    repeats = map_groups(packed, ["bucket"], _later_holders, "doc_id long, hash long")
+    # As many buckets to each task; hashing would give some tasks several times the share of others.
+    repeats = map_groups(packed.repartitionById(tasks, "bucket"), ["bucket"], _later_holders, "doc_id long, hash long")
     per_document = repeats.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
     return map_batches(lookup(docs, per_document, "doc_id", "left"), partial(_cut_windows, window=window), _RESULT)
 
