@@ -81,14 +81,14 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, rules: LeakRules
     docs = docs.select("doc_id", "text")
     leaks = find_leaks(docs, benchmark, rules).distinct()
     per_row = leaks.groupBy("row_key").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
-    joined = docs.select(row_key(docs).alias("row_key"), "doc_id").join(per_row, "row_key", "left")
+    joined = docs.select(row_key(docs).alias("row_key"), "doc_id").join(materialize(per_row), "row_key", "left")
     report = joined.select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "similarity")
     return report.fillna(0, ["n_items", "similarity"])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns and repeats."""
-    leaking = find_leaks(docs, benchmark, rules).select("row_key").distinct()
+    leaking = materialize(find_leaks(docs, benchmark, rules).select("row_key").distinct())
     keyed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
     return keyed.join(leaking, "row_key", "anti").select("row.*")
 

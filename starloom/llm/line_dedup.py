@@ -37,7 +37,8 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     )
     anchors = materialize(_anchors(keyed.select("row_key", "row.text"), min_run))
     runs = _maximal_runs(_later_matches(anchors, min_run), min_run)
-    per_document = runs.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
+    in_order = F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")
+    per_document = materialize(runs.groupBy("row_key").agg(in_order))
 
     no_runs = F.array().cast(per_document.schema["runs"].dataType)
     joined = keyed.join(per_document, "row_key", "left").withColumn("runs", F.coalesce("runs", no_runs))

@@ -78,7 +78,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns and repeats."""
-    rejected = judge_quality(docs, rules).where("NOT kept").select("row_key").distinct()
+    rejected = materialize(judge_quality(docs, rules).where("NOT kept").select("row_key").distinct())
     keyed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
     return keyed.join(rejected, "row_key", "anti").select("row.*")
 
