@@ -74,7 +74,8 @@ def test_only_pages_of_one_host_inform_each_other(spark):
 
 
 def test_importance_follows_entropy(spark):
-    markups = [f"<div id=same>x</div><div id=half>{i % 2}</div><div id=own>{f'<p>{i}' * (i + 1)}</div>" for i in range(4)]
+    template = "<div id=same>x</div><div id=half>{}</div><div id=own>{}</div>"
+    markups = [template.format(i % 2, f"<p>{i}" * (i + 1)) for i in range(4)]
     tree = site_style_trees(page_outlines(frame(spark, [(1, "//a", markup) for markup in markups], PAGES)))
     stats = {node: tuple(values) for node, *values in tree.collect()}
     root, same, half, own, paragraph = dict.fromkeys(entry.node for entry in outline(markups[0], "a"))

@@ -14,7 +14,8 @@ BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by"
 
 def base_result(doc_id, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    found = [(i, BASE[run]) for i in range(len(words)) for run in {" ".join(words[i : i + n]) for n in (2, 4)} & {*BASE}]
+    runs = [{" ".join(words[i : i + n]) for n in (2, 4)} for i in range(len(words))]
+    found = [(i, BASE[run]) for i, starting in enumerate(runs) for run in starting & {*BASE}]
     starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
     return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
 

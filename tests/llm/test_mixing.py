@@ -86,7 +86,8 @@ def test_the_seed_alone_decides_the_selection(spark, uneven_rows):
 
 
 def test_documents_are_repeated_whole_and_only_the_last_is_cut(spark):
-    rows = [doc(1, " a\tb  c d e\n", source="rare"), *[doc(None, "x y", source=None)] * 2, doc(3, None), doc(4, "w " * 15)]
+    rows = [doc(1, " a\tb  c d e\n", source="rare"), *[doc(None, "x y", source=None)] * 2]
+    rows += [doc(3, None), doc(4, "w " * 15)]
     source = with_clashing_columns(documents(spark, rows))
     mix = mix_documents(source, Recipe(fixed_weights({"rare": 1, None: 1}), block_words=1, shard_blocks=4))
     assert mix.select("row.*").columns == source.columns

@@ -84,7 +84,8 @@ def test_components_join_across_shares(spark, monkeypatch):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(0, 3_000), prose(1, 50)
-    rows = [doc(3, text.upper()), *[doc(2, f"{text} more")] * 2, doc(None, text), doc(2, other), doc(7, None), doc(8, "")]
+    rows = [doc(3, text.upper()), *[doc(2, f"{text} more")] * 2, doc(None, text), doc(2, other)]
+    rows += [doc(7, None), doc(8, "")]
     source = with_clashing_columns(documents(spark, [*rows, *[doc(None, "alone here")] * 2]))
     kept = drop_near_duplicates(source)
     assert kept.columns == source.columns

@@ -25,7 +25,8 @@ def test_verdicts_agree_with_the_labels(spark, data_dir):
     good = {doc_id: quality == 1 for doc_id, quality, _ in stored_rows(data_dir, "labels")}
     verdicts = queries.quality_rules(spark, data_dir).where("NOT base_failed").collect()
     outcomes = Counter((good[row.doc_id], row.kept) for row in verdicts if row.doc_id in good)
-    assert outcomes[True, False] <= 0.01 * outcomes[True, True] and outcomes[False, True] <= 0.1 * outcomes[False, False]
+    assert outcomes[True, False] <= 0.01 * outcomes[True, True]
+    assert outcomes[False, True] <= 0.1 * outcomes[False, False]
 
 
 def code(seed):
@@ -39,12 +40,14 @@ def test_each_group_sets_its_own_limits_and_a_small_one_borrows(spark, as_if_lar
     rows += [doc(4, prose(4, 80).upper()), doc(5, prose(5, 240).replace(" ", "_", 180)), doc(6, prose(6, 49))]
     rejected = judge_quality(documents(spark, rows)).where("NOT kept").select("doc_id", "outliers")
     symbols = ["symbols_per_word"]
-    assert sorted(rejected.collect()) == [(1, symbols), (3, symbols), (4, ["capital_share"]), (5, ["word_length"]), (6, [])]
+    expected = [(1, symbols), (3, symbols), (4, ["capital_share"]), (5, ["word_length"]), (6, [])]
+    assert sorted(rejected.collect()) == expected
 
 
 def test_filtering_keeps_columns_and_repeats(spark):
     good = prose(0, 50)
-    source = with_clashing_columns(documents(spark, [*[doc(1, good)] * 2, doc(1, "short"), doc(None, good), doc(None, None)]))
+    rows = [*[doc(1, good)] * 2, doc(1, "short"), doc(None, good), doc(None, None)]
+    source = with_clashing_columns(documents(spark, rows))
     kept = keep_quality(source)
     assert kept.columns == source.columns
     assert bag(kept.select("doc_id", "text")) == bag([(1, good), (1, good), (None, good)])
