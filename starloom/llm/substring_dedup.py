@@ -4,8 +4,9 @@
 2. The other hashes are shuffled to buckets, where all but the first holder of each hash are found to repeat it.
 3. Each document gets its repeated hashes back, and their windows merge into maximal intervals to remove.
 
-Hashes travel packed in arrays and without positions, at about nine bytes a window. A passage that fills a third
-of the corpus reaches its bucket once per slice, not once per copy.
+Hashes travel without positions, in one array per slice and bucket. That takes about nine bytes a window while the
+arrays are long, and more as a larger corpus needs more buckets. A passage that fills a third of the corpus reaches its
+bucket once per slice, not once per copy.
 """
 
 from collections.abc import Iterator
