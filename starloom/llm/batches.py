@@ -46,7 +46,12 @@ def map_batches(
 def map_groups(rows: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Run ``step`` on each group. It gets the whole group at once, so the caller must bound the groups' size."""
     expose_package(rows.sparkSession)
-    return rows.groupBy(*keys).applyInArrow(step, schema)
+
+    # Spark tells the kind of function by its type hints, which it can't read from a partial one.
+    def hinted(group: pa.Table) -> pa.Table:
+        return step(group)
+
+    return rows.groupBy(*keys).applyInArrow(hinted, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,12 @@
 2. The other hashes are shuffled to buckets, where all but the first holder of each hash are found to repeat it.
 3. Each document gets its repeated hashes back, and their windows merge into maximal intervals to remove.
 
-Hashes travel without positions, in one array per slice and bucket. That takes about nine bytes a window while the
-arrays are long, and more as a larger corpus needs more buckets. A passage that fills a third of the corpus reaches its
-bucket once per slice, not once per copy.
+Hashes travel without positions, in one pack per slice and bucket. A pack omits the part of each hash that the bucket's
+number tells, and holds the ids as gaps: about eight bytes a window, until buckets are so many that a pack holds only a
+few. A passage that fills a third of the corpus reaches its bucket once per slice, not once per copy.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import Words, map_batches, map_groups, ranges, rolling_hashes, text_slices, word_hashes
+from starloom.llm.packing import pack_gaps, pack_narrow, unpack_gaps, unpack_narrow
 from starloom.operators.joins import lookup
 from starloom.runtime.session import shuffle_partitions
 
@@ -25,7 +27,11 @@ from starloom.runtime.session import shuffle_partitions
 SLICE_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
 
-_PACKED = "bucket int, settled boolean, hashes array<long>, doc_ids array<long>"
+# From this many on, a bucket's number tells a whole byte of its hashes.
+_MIN_BUCKETS = 256
+# 2**64 over the golden ratio: a multiplier that spreads ids evenly, also those that rise in fixed steps.
+_ID_SCRAMBLER = 0x9E3779B97F4A7C15
+_PACKED = "bucket int, settled boolean, hashes binary, doc_ids binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -44,10 +50,11 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = shuffle_partitions(docs.sparkSession)
-    buckets = tasks * max(1, round(text_bytes / BUCKET_BYTES / tasks))
+    buckets = tasks * math.ceil(max(text_bytes / BUCKET_BYTES, _MIN_BUCKETS) / tasks)
     packed = map_batches(docs.dropna(), partial(_pack_windows, window=window, buckets=buckets), _PACKED)
     # As many buckets to each task; hashing would give some tasks several times the share of others.
-    repeats = map_groups(packed.repartitionById(tasks, "bucket"), ["bucket"], _later_holders, "doc_id long, hash long")
+    dealt = packed.repartitionById(tasks, "bucket")
+    repeats = map_groups(dealt, ["bucket"], partial(_later_holders, buckets=buckets), "doc_id long, hash long")
     per_document = repeats.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
     return map_batches(lookup(docs, per_document, "doc_id", "left"), partial(_cut_windows, window=window), _RESULT)
 
@@ -71,27 +78,50 @@ def _count_holders(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray,
 
 def _pack_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[tuple]:
     for batch in text_slices(batches, SLICE_BYTES):
+        batch = batch.sort_by("doc_id")
         words = Words.split(batch["text"])
         hashes, counts = _windows(words, window)
         if not counts.any():
             continue
-        hashes, doc_ids = hashes[ranges(words.bounds[:-1], counts)], np.repeat(batch["doc_id"].to_numpy(), counts)
-        settled, echo = _count_holders(hashes, doc_ids)
-        hashes, doc_ids, settled = hashes[~echo], doc_ids[~echo], settled[~echo]
-        # A settled window needn't meet its equals, so it is dealt by document, which spreads the frequent hashes.
-        slots = (np.where(settled, doc_ids, hashes) % buckets * 2 + settled).astype(np.min_scalar_type(2 * buckets))
-        order = np.argsort(slots, kind="stable")
-        used, starts = np.unique(slots[order], return_index=True)
-        bounds = np.r_[starts, len(order)]
-        yield used // 2, used % 2 == 1, *(pa.ListArray.from_arrays(bounds, part[order]) for part in (hashes, doc_ids))
-
-
-def _later_holders(bucket: pa.Table) -> pa.Table:
-    hash_lists, id_lists = bucket["hashes"].combine_chunks(), bucket["doc_ids"].combine_chunks()
-    hashes, doc_ids = hash_lists.flatten().to_numpy(), id_lists.flatten().to_numpy()
-    settled = np.repeat(bucket["settled"].to_numpy(), hash_lists.value_lengths().to_numpy())
-    repeated = settled | _count_holders(hashes, doc_ids)[0]
-    return pa.table({"doc_id": doc_ids[repeated], "hash": hashes[repeated]})
+        hashes = hashes[ranges(words.bounds[:-1], counts)].view(np.uint64)
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+        later, echo = _count_holders(hashes, doc_ids)
+        first, settled = ~later & ~echo, later & ~echo
+        quotients, homes = np.divmod(hashes[first], buckets)
+        yield _packs(homes, quotients, doc_ids[first], _quotient_bytes(buckets), settled=False)
+        if settled.any():
+            # These needn't meet their equals, so they are dealt by document, which spreads the frequent hashes.
+            homes = (doc_ids[settled].view(np.uint64) * _ID_SCRAMBLER >> 32) % buckets
+            yield _packs(homes, hashes[settled], doc_ids[settled], 8, settled=True)
+
+
+def _quotient_bytes(buckets: int) -> int:
+    """The bytes that any hash takes once it is divided by the number of buckets."""
+    return math.ceil(((2**64 - 1) // buckets).bit_length() / 8)
+
+
+def _packs(homes: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray, width: int, settled: bool) -> tuple:
+    """One row for each bucket that is the home of some window. Its windows keep their order."""
+    order = np.argsort(homes.astype(np.min_scalar_type(homes.max())), kind="stable")
+    homes = homes[order].astype(np.int32)
+    bounds = np.flatnonzero(np.r_[True, homes[1:] != homes[:-1], True])
+    used = homes[bounds[:-1]]
+    return used, [settled] * len(used), pack_narrow(hashes[order], bounds, width), pack_gaps(doc_ids[order], bounds)
+
+
+def _unpack(packs: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return unpack_narrow(packs["hashes"].combine_chunks(), width), unpack_gaps(packs["doc_ids"].combine_chunks())
+
+
+def _later_holders(packs: pa.Table, buckets: int) -> pa.Table:
+    settled = packs["settled"].to_numpy()
+    hashes, doc_ids = _unpack(packs.filter(settled), 8)
+    if not settled.all():
+        quotients, holders = _unpack(packs.filter(~settled), _quotient_bytes(buckets))
+        later = _count_holders(quotients, holders)[0]
+        hashes = np.r_[hashes, quotients[later] * buckets + packs["bucket"][0].as_py()]
+        doc_ids = np.r_[doc_ids, holders[later]]
+    return pa.table({"doc_id": doc_ids, "hash": hashes.view(np.int64)})
 
 
 def _cut_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:

@@ -2,6 +2,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pytest
 
 from starloom.llm import queries, substring_dedup
 from starloom.llm.batches import rolling_hashes
@@ -30,8 +31,9 @@ def test_query_matches_brute_force(spark, corpus):
     assert bag(queries.substring_dedup(spark, corpus)) == bag(expected)
 
 
-def test_result_does_not_depend_on_slices_and_buckets(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 50)
+@pytest.mark.parametrize("bucket_bytes", [50, 0.1])
+def test_result_does_not_depend_on_slices_and_buckets(spark, monkeypatch, as_if_large, bucket_bytes):
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", bucket_bytes)
     generator = random.Random(0)
     rows = [doc(generator.randint(-50, 150), " ".join(generator.choices("abcdef", k=i % 40))) for i in range(300)]
     result = remove_repeated_windows(documents(spark, rows).repartition(5), window=4)
