@@ -7,6 +7,7 @@ relatives. The duels are trained side by side, one to a task, on a bounded sampl
 
 import functools
 import math
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,7 +26,10 @@ from starloom.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by language family or branch. Any other label is a family of its own.
+# The most that a model may weigh, since it is broadcast: 2,048 duels, enough for 15 families of 15 languages each.
+MAX_MODEL_BYTES = 512 << 20
+
+# ISO 639-1 codes by language family or branch. Any other language is a family of its own.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv", "yi"),
     "romance": ("ca", "es", "fr", "gl", "it", "la", "oc", "pt", "ro"),
@@ -42,6 +46,7 @@ FAMILIES = {
 }
 
 _HASH_BITS, _LONGEST_GRAM, _MULTIPLIER = 16, 4, np.uint32(0x9E3779B1)
+_DUEL_BYTES = np.dtype(np.float32).itemsize << _HASH_BITS
 # Beside its whole text, a training document lends one excerpt of each of these lengths, to teach short texts.
 _EXCERPT_CHARS = (20, 80)
 # The name of the contest between families; no family has an empty name.
@@ -92,16 +97,20 @@ def fit_language_model(
 
     ``sample_size`` bounds the documents on each side of a duel. They are drawn from all rows by a hash of the
     text, so copies count once and a rerun learns the same model. Without any such row, the model answers ``und``.
+
+    A variety such as ``pt-BR`` or ``sr_Latn`` belongs to its language's family. Labels that would need a model of more
+    than ``MAX_MODEL_BYTES`` are refused before any duel is trained.
     """
     sample = materialize(_sample(labelled, sample_size))
-    family_of = {language: family for family, languages in families.items() for language in languages}
-    members: dict[str, list[str]] = {}
-    for (language,) in sorted(sample.select("lang").distinct().collect()):
-        members.setdefault(family_of.get(language, f"only {language}"), []).append(language)
+    # Telling n labels apart takes n - 1 duels at least, so any labels beyond these can't fit either.
+    labels = sample.select("lang").distinct().take(MAX_MODEL_BYTES // _DUEL_BYTES + 2)
+    members = _by_family(sorted(label for (label,) in labels), families)
     if not members:
         return LanguageModel({})
     sides = {family: {language: [language] for language in languages} for family, languages in members.items()}
     sides[_BETWEEN_FAMILIES] = members
+    if sum(math.comb(len(side), 2) for side in sides.values()) * _DUEL_BYTES > MAX_MODEL_BYTES:
+        raise ValueError("too many labels for one model: clean the lang column, or group them into families")
     weights = _fit_duels(sample, sides, sample_size)
     return LanguageModel({name: Contest(list(sides[name]), np.array(weights.get(name, []))) for name in sides})
 
@@ -151,6 +160,15 @@ def _letters() -> np.ndarray:
     return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
 
 
+def _by_family(labels: Sequence[str], families: Mapping[str, Sequence[str]]) -> dict[str, list[str]]:
+    family_of = {language: family for family, languages in families.items() for language in languages}
+    members: dict[str, list[str]] = {}
+    for label in labels:
+        language = label if label in family_of else re.split("[-_]", label)[0].lower()
+        members.setdefault(family_of.get(language, f"only {language}"), []).append(label)
+    return members
+
+
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """Each language's ``size`` texts with the least draws. A bound on the draw keeps the rest out of the shuffle."""
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
