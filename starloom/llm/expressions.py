@@ -31,9 +31,14 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def row_key(docs: DataFrame) -> Column:
     """A non-null key that only equal rows share. It sorts by ``doc_id``, nulls last, and then by hashes of the rest."""
-    others = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]
+    others = [column_named(name) for name in docs.columns if name != "text"]
     return F.struct(
         F.isnull("doc_id").alias("unnamed"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),

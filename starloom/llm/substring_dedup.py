@@ -10,15 +10,17 @@ few. A passage that fills a third of the corpus reaches its bucket once per slic
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.llm.batches import Words, map_batches, map_groups, ranges, rolling_hashes, text_slices, word_hashes
+from starloom.llm.expressions import column_named
 from starloom.llm.packing import pack_gaps, pack_narrow, unpack_gaps, unpack_narrow
 from starloom.operators.joins import lookup
 from starloom.runtime.session import shuffle_partitions
@@ -35,7 +37,7 @@ _PACKED = "bucket int, settled boolean, hashes binary, doc_ids binary"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, window: int = 13, carry: Sequence[str] = ()) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also occur under a smaller ``doc_id``.
 
     Returns, per input row, ``doc_id``, ``text`` (the kept words, joined by one space), ``n_words``, ``n_removed``
@@ -43,11 +45,23 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     and windows are judged on the input. Among ``n`` windows, each has a chance of ``n / 2**64`` of a false match.
 
     A null text has no words, and one shorter than the window loses none. Repeats within a text, or between rows
-    with one id, stay. A row with a null id is neither earlier nor later than any other. Other columns are ignored.
+    with one id, stay. A row with a null id is neither earlier nor later than any other. The columns named in ``carry``
+    follow unchanged, unless the result has one of that name; others are ignored.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    result = StructType.fromDDL(_RESULT)
+    carried = {f"carried_{i}": name for i, name in enumerate(carry) if name not in result.names}
+    renamed = (column_named(name).alias(alias) for alias, name in carried.items())
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *renamed)
+    marked = lookup(docs, _repeated_hashes(docs.select("doc_id", "text"), window), "doc_id", "left")
+    schema = StructType([*result, *(docs.schema[alias] for alias in carried)]).toDDL()
+    cut = map_batches(marked, partial(_cut_windows, window=window, carried=list(carried)), schema)
+    return cut.toDF(*result.names, *carried.values())
+
+
+def _repeated_hashes(docs: DataFrame, window: int) -> DataFrame:
+    """Per ``doc_id`` that has any, the hashes of its windows that are ``repeated`` from a smaller id."""
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = shuffle_partitions(docs.sparkSession)
     buckets = tasks * math.ceil(max(text_bytes / BUCKET_BYTES, _MIN_BUCKETS) / tasks)
@@ -55,8 +69,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     # As many buckets to each task; hashing would give some tasks several times the share of others.
     dealt = packed.repartitionById(tasks, "bucket")
     repeats = map_groups(dealt, ["bucket"], partial(_later_holders, buckets=buckets), "doc_id long, hash long")
-    per_document = repeats.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
-    return map_batches(lookup(docs, per_document, "doc_id", "left"), partial(_cut_windows, window=window), _RESULT)
+    return repeats.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
 
 
 def _windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +137,7 @@ def _later_holders(packs: pa.Table, buckets: int) -> pa.Table:
     return pa.table({"doc_id": doc_ids, "hash": hashes.view(np.int64)})
 
 
-def _cut_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
+def _cut_windows(batches: Iterator[pa.RecordBatch], window: int, carried: list[str]) -> Iterator[tuple]:
     for batch in text_slices(batches, SLICE_BYTES):
         words = Words.split(batch["text"])
         hashes, counts = _windows(words, window)
@@ -135,7 +148,8 @@ def _cut_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tup
             for start, end in removed[-1]:
                 keep[first + start : first + end] = False
         kept, n_words = words.where(keep), np.diff(words.bounds)
-        yield batch["doc_id"], kept.joined(), n_words, n_words - np.diff(kept.bounds), removed
+        n_removed = n_words - np.diff(kept.bounds)
+        yield batch["doc_id"], kept.joined(), n_words, n_removed, removed, *batch.select(carried).columns
 
 
 def _maximal_intervals(starts: np.ndarray, window: int) -> list[tuple[int, int]]:

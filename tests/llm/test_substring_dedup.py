@@ -50,6 +50,16 @@ def test_windows_that_overlap_or_touch_merge_into_one_interval(spark):
     ]
 
 
+def test_carried_columns_follow_unchanged(spark):
+    source = with_clashing_columns(documents(spark, [doc(1, "a b c", None), doc(2, "a b c d", "de", None)]))
+    result = remove_repeated_windows(source, window=3, carry=source.columns)
+    first, second = (row.asDict() for row in source.collect())
+    assert [row.asDict() for row in sorted(result.collect())] == [
+        first | {"n_words": 3, "n_removed": 0, "removed": []},
+        second | {"text": "d", "n_words": 4, "n_removed": 3, "removed": [(0, 3)]},
+    ]
+
+
 def test_a_rolling_hash_depends_on_the_window_alone():
     values = np.random.default_rng(0).integers(0, 2**64, 50, dtype=np.uint64)
     rolled = rolling_hashes(values, 13).tolist()
