@@ -101,6 +101,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", null
     return lookup_all(rows, {key: table}, how, null_safe)
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`lookup` for rows that are usually few beside the table, as in a batch of a stream.
+
+    If their size allows, their keys are broadcast to the table's scan, so that only its matching rows move.
+    """
+    keys = rows.select(key)
+    if fits_broadcast(keys) and not fits_broadcast(table):
+        table = materialize(table.join(F.broadcast(keys.distinct()), key, "semi"))
+    return lookup(rows, table, key, how)
+
+
 def repeated_join(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """Store scanned ``rows`` salted and bucketed by ``key``, and return a function that joins a table to them.
 

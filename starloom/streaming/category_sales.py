@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import purchase_date
 from starloom.functions.money import cents, totals
 from starloom.functions.text import non_empty
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup_few
 from starloom.operators.relational import first_per_group, union_all
 from starloom.plans.sales import is_sale
 from starloom.runtime.scratch import materialize
@@ -45,7 +45,7 @@ class DailyCategorySales(BatchwiseJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         products = self.warehouse.read("dim_product").selectExpr("product_id", "product_category_name AS category")
-        items = lookup(batch, products, "product_id", "left").withColumn("items", F.lit(1))
+        items = lookup_few(batch, products, "product_id", "left").withColumn("items", F.lit(1))
         before = materialize(self._orders.read(before=batch_id, matching=batch.select("order_id").distinct()))
         after = self._orders.upsert(_newest_shares(union_all([_shares(before), items])), batch_id)
 

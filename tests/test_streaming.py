@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from starloom.operators.joins import fits_broadcast
 from starloom.plans.refresh import load_tables
 from starloom.plans.star import build_dimensions
 from starloom.runtime.parallel import map_concurrently
@@ -87,6 +88,19 @@ def deliver(spark, tmp_path):
     return delivered
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The names of the tables that any write of the test shuffles whole."""
+    names, start_writing = set(), DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        names.update(shuffled_scans(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return names
+
+
 def test_feed_jobs_survive_a_crash_after_every_write(spark, warehouse, messy_dir, unreliable):
     def replayed(name):
         return replay_rows(unreliable(FEED_JOBS[name](warehouse)), order_feed(spark, messy_dir), deliveries=3)
@@ -121,20 +135,24 @@ def test_twenty_batches_with_restarts_end_at_the_batch_result(spark, warehouse,
     assert_same_rows(results[LiveStar].select(SALE_COLUMNS), sales)
 
 
-def test_no_batch_shuffles_the_history_of_orders_buyers_or_members(spark, warehouse, as_if_large, monkeypatch):
+def test_no_batch_shuffles_the_history_of_orders_buyers_or_members(spark, warehouse, as_if_large, shuffled):
     load_tables(warehouse, raw_frame(spark, [item()]), ["dim_product"])
     feed = feed_frame(spark, [message(number, "2025-01-01") for number in range(20)])
-    shuffled, start_writing = set(), DataFrameWriter.__init__
-
-    def recording(writer, rows):
-        shuffled.update(shuffled_scans(rows))
-        start_writing(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
     map_concurrently(spark, lambda job: replay_rows(job(warehouse), feed), [LiveStar, *FEED_JOBS.values()])
     assert shuffled == {"dim_product", "live_dim_date_changes"}
 
 
+def test_a_small_batch_leaves_a_large_product_dimension_in_place(spark, warehouse, deliver, shuffled):
+    products = [item(product_id=f"p{i}", product_category_name=f"category {i**5}") for i in range(5_000)]
+    load_tables(warehouse, raw_frame(spark, products), ["dim_product"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert not fits_broadcast(warehouse.read("dim_product").select("product_id", "product_category_name"))
+        sales = (message(i, "2025-01-01", f"o{i}", product_id=f"p{i}", item_revenue=1.0) for i in (2, 9_999))
+        days = deliver(DailyCategorySales(warehouse), *sales)
+    assert set(days) == {(date(2024, 1, 1), category, 1, 100) for category in ("category 32", None)}
+    assert "dim_product" not in shuffled
+
+
 @pytest.mark.parametrize("kind", ["text", "feed"])
 def test_a_file_that_is_a_month_old_arrives_exactly_once(spark, warehouse, tmp_path, kind):
     for number, days_old in enumerate([0, 30, 0]):
