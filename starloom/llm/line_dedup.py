@@ -40,7 +40,10 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     per_document = runs.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
     no_runs = F.array().cast(per_document.schema["runs"].dataType)
-    joined = keyed.join(per_document, "row_key", "left").withColumn("runs", F.coalesce("runs", no_runs))
+    # Adaptive execution splits a row that repeats very often only if both sides come straight from a shuffle. The runs
+    # grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    stored = materialize(per_document).hint("shuffle_hash")
+    joined = keyed.join(stored, "row_key", "left").withColumn("runs", F.coalesce("runs", no_runs))
     split = joined.withColumns(
         {
             "lines": F.split("row.text", "\n"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm import queries
 from starloom.llm.line_dedup import remove_repeated_lines, winnow
-from tests.llm.corpora import bag, doc, documents, stored_rows, with_clashing_columns
+from tests.llm.corpora import bag, doc, documents, prose, stored_rows, with_clashing_columns
+from tests.support import physical_plan, session_settings
 
 
 def brute_force(rows, min_run):
@@ -60,5 +61,18 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_row_that_fills_the_corpus_is_split_among_tasks(spark):
+    own, run = prose("own", 500), "a\nb\nc"
+    rows = [doc(1, run), *[doc(2, f"{own}\n{run}")] * 400]
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small_limits):
+        result = remove_repeated_lines(documents(spark, rows).repartition(8)).select("doc_id", "text")
+        assert bag(result) == {(1, run): 1, (2, own): 400}
+        assert "skew=true" in physical_plan(result)
+
+
 def test_each_window_selects_its_minimum(spark):
     assert spark.range(1).select(winnow(F.lit([7, 3, 9, 8, 8, 9, 1]), 3)).first()[0] == [1, 3, 6]
