@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 it kept. All but the last return the columns of ``docs``.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from starloom.llm.language_id import fit_language_model, keep_identified
 from starloom.llm.mixing import mix_documents
 from starloom.llm.near_dedup import drop_near_duplicates
 from starloom.llm.queries import MIX_RECIPE, read_table, stored_tokens
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import materialize, scratch_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token store, and list each document's place in it."""
+    """Write the token store to scratch space, and list each document's place in it."""
     return stored_tokens(docs)
 
 
@@ -51,7 +53,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_tokens(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Like :func:`run`, but leave the token store in a new ``folder``, and nothing in scratch space."""
+    with scratch_scope(spark):
+        stored_tokens(_apply(STAGES[:-1], spark, sf_dir), folder)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

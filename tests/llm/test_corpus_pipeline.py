@@ -4,8 +4,9 @@ import pytest
 
 import corpus_pipeline
 from starloom.llm.queries import read_table
+from starloom.llm.token_store import read_token_store
 from starloom.runtime.scratch import materialize
-from tests.llm.corpora import SYLLABLES, doc, prose, with_clashing_columns, words, write_corpus
+from tests.llm.corpora import SYLLABLES, bag, doc, prose, with_clashing_columns, words, write_corpus
 
 
 def stage_results(spark, docs, folder):
@@ -31,6 +32,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in mixed)
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)
 
+    corpus_pipeline.write_tokens(spark, folder, f"{folder}/tokens")
+    assert bag(read_token_store(spark, f"{folder}/tokens", with_ids=False)) == bag(encoded)
+
 
 def test_odd_rows_pass_through(spark, odd_corpus):
     *_, filtered, mixed, encoded = stage_results(spark, read_table(spark, odd_corpus), odd_corpus)
