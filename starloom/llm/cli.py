@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     quality.add_argument("--fence", type=float, default=QualityRules.fence, help="in interquartile ranges")
 
     command("licenses", _licenses)
-    command("dedup-lines", _dedup_lines).add_argument("--min-run", type=int, default=3, metavar="LINES")
+    command("dedup-lines", _dedup_lines).add_argument("--min-run", type=int, default=1, metavar="LINES")
     command("dedup-passages", _dedup_passages).add_argument("--window", type=int, default=13, metavar="WORDS")
 
     near = command("dedup-documents", _dedup_documents)

@@ -18,9 +18,12 @@ from starloom.runtime.scratch import materialize
 _LINE_PADDING = " \t\r\f\v"
 
 
-def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_run: int = 1) -> DataFrame:
     """Delete every line of each run of at least ``min_run`` lines that also starts at an earlier place.
 
+    By default every repeated line goes, since one line may be a whole paragraph or document. A larger ``min_run``
+    spares shorter repeats, which suits texts of short lines such as source code.
+
     Returns the rows with the shortened ``text``, ``n_lines`` (before), ``n_removed_lines`` and ``removed_runs``:
     the ``first`` and ``last`` line of each maximal run, from 0. Lines end at ``\\n`` and compare without the white
     space around them. Blank lines neither count for a run nor break it, and go if they lie inside one.
@@ -104,7 +107,8 @@ def _later_matches(anchors: DataFrame, min_run: int) -> DataFrame:
     extensions = F.transform(indices(F.size("around") - min_run + 1), stretch)
     stretches = materialize(lookup(anchors, repeated, "fingerprint", "semi").select(F.inline(extensions)))
     origins = stretches.groupBy("content").agg(F.min("place").alias("origin"), F.count("*").alias("count"))
-    later = lookup(stretches, origins.where("count > 1"), "content").where("place > origin")
+    # Stored, so that adaptive execution can split the join for a line that very many documents hold.
+    later = lookup(stretches, materialize(origins.where("count > 1")), "content").where("place > origin")
     return later.select("place.*", "first", "last")
 
 

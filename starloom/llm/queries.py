@@ -36,7 +36,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without its runs of three or more lines that occurred earlier."""
+    """Each document without its lines that occurred earlier."""
     return remove_repeated_lines(read_table(spark, data_dir).select("doc_id", "text")).drop("removed_runs")
 
 

@@ -29,10 +29,18 @@ def brute_force(rows, min_run):
 @pytest.mark.parametrize("folder", ["data_dir", "empty_corpus"])
 def test_query_matches_brute_force(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    assert bag(queries.line_dedup(spark, folder)) == bag(brute_force(stored_rows(folder), 3))
+    assert bag(queries.line_dedup(spark, folder)) == bag(brute_force(stored_rows(folder), 1))
 
 
-@pytest.mark.parametrize("min_run", [1, 5])
+def test_repeats_of_one_or_two_lines_go(spark):
+    passage, pair = prose("passage", 60), "first of two\nsecond of two"
+    texts = [passage, passage, f"before\n{passage}\nafter", f"{pair}\nown\nfooter", f"new\n{pair}", "last\nfooter"]
+    result = remove_repeated_lines(documents(spark, [doc(i, text) for i, text in enumerate(texts)]))
+    expected = [(0, passage, 0), (1, "", 1), (2, "before\nafter", 1), (3, texts[3], 0), (4, "new", 2), (5, "last", 1)]
+    assert bag(result.select("doc_id", "text", "n_removed_lines")) == bag(expected)
+
+
+@pytest.mark.parametrize("min_run", [1, 3, 5])
 def test_winnowing_misses_no_run(spark, as_if_large, min_run):
     generator = random.Random(min_run)
     rows = [doc(i, "\n".join(generator.choices(["a", " a\r", "b", "c", "d", "", " "], k=i % 30))) for i in range(120)]
