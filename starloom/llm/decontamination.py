@@ -3,6 +3,10 @@
 Every window of every document is fingerprinted and looked up in a multi-index of the items, which returns all
 fingerprints within the radius. Each candidate is then compared with its item by exact weighted-shingle similarity.
 
+That settles whole copies, but no useful radius is sure to reach an edited or shortened one. So each item is also
+indexed by windows of one shingle, so many that no stretch is similar enough without one of them. Around each such
+window in a document the best stretch is searched exactly, and so no leak is missed.
+
 The benchmark is the query set: it is broadcast in parts of bounded size, and each part takes one pass over the
 documents, which are never shuffled for the search.
 """
@@ -14,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +49,7 @@ class LeakRules:
     feature_words: int = 2
     """Words in a SimHash feature. Short features keep an edited copy's fingerprint near its item's."""
     radius: int = 7
-    """Bits in which a candidate's fingerprint may differ."""
+    """Bits in which a candidate's fingerprint may differ. A copy that lies farther is found by its shingles."""
     size_step: float = 1.25
     """Items within this factor in length share a window size, the shortest of them; 1 gives each length its own.
 
@@ -53,7 +58,11 @@ class LeakRules:
     shingle_words: int = 5
     """Words in a shingle of the exact check. A shorter item has no shingle, and is never found."""
     min_similarity: float = 0.8
-    """The least :func:`weighted_similarity` of a candidate and its item."""
+    """The least :func:`weighted_similarity` of a stretch of any length and its item."""
+
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("the least similarity must be above 0, and at most 1")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -105,6 +114,34 @@ def weighted_similarity(first: Sequence[str], second: Sequence[str], shingle_wor
     return shared / max(totals) if shared else 0.0
 
 
+def _best_stretch(item: list[str], words: list[str], shingle_words: int, least: float) -> tuple[int, int, float] | None:
+    """``(first, end, similarity)`` of the first stretch that is most like the item, if it reaches ``least``.
+
+    Only stretches from one shared shingle to another are tried, since more words at either end can't help.
+    """
+    ours, theirs = (list(zip(*(side[i:] for i in range(shingle_words)))) for side in (item, words))
+    wanted, total = Counter(ours), sum(sum(map(len, shingle)) for shingle in ours)
+    weights = [sum(map(len, shingle)) for shingle in theirs]
+    before = [0, *accumulate(weights)]
+    hits = [i for i, shingle in enumerate(theirs) if shingle in wanted]
+    ahead, best = sum(weights[i] for i in hits), None
+    for rank, first in enumerate(hits):
+        if min(ahead / total, 1) < least:
+            break
+        ahead -= weights[first]
+        unused, shared = dict(wanted), 0
+        for last in (hits[i] for i in range(rank, len(hits))):
+            heavier = max(total, before[last + 1] - before[first])
+            if total / heavier < least:
+                break
+            if unused[theirs[last]]:
+                unused[theirs[last]] -= 1
+                shared += weights[last]
+                if shared / heavier >= least:
+                    best, least = (first, last + shingle_words, shared / heavier), math.nextafter(shared / heavier, 2)
+    return best
+
+
 class _NormalWords:
     """The case-folded words of some texts without punctuation, end to end, and the SimHash feature at each."""
 
@@ -113,18 +150,60 @@ class _NormalWords:
         folded = unicodedata.normalize("NFKC", "\n".join(words.vocabulary.to_numpy(zero_copy_only=False))).casefold()
         self._spellings = np.array(_NOT_ALPHANUMERIC.sub("", folded).split("\n"), object)
         _, self._codes, self.bounds = words.where(self._spellings.astype(bool)[words.codes])
-        self.features = rolling_hashes(word_hashes(self._spellings)[self._codes], feature_words)
+        self.hashes = word_hashes(self._spellings)[self._codes]
+        self.features = rolling_hashes(self.hashes, feature_words)
 
     def between(self, start: int, end: int) -> list[str]:
         return self._spellings[self._codes[start:end]].tolist()
 
 
+class _ShingleIndex:
+    """So many shingles of each item that its others weigh too little for a leak.
+
+    The rarest among the items are taken, so that a phrase with which they all begin doesn't call them all up.
+    """
+
+    def __init__(self, items: _NormalWords, rules: LeakRules):
+        self._width, least = rules.shingle_words, rules.min_similarity
+        hashes = rolling_hashes(items.hashes, self._width)
+        _, inverse, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        chosen, self._reach = [], {}
+        for item in np.flatnonzero(np.diff(items.bounds) >= self._width).tolist():
+            start, end = items.bounds[item : item + 2].tolist()
+            weights = np.convolve(list(map(len, items.between(start, end))), np.ones(self._width, int), "valid")
+            order, total = np.lexsort((-weights, counts[inverse[start : start + len(weights)]])), weights.sum()
+            needed = start + order[weights[order][::-1].cumsum()[::-1] / total >= least]
+            chosen.extend(needed[np.unique(hashes[needed], return_index=True)[1]].tolist())
+            # The most words in a leak: each beyond the item's adds a foreign shingle, of a character a word or more.
+            self._reach[item] = end - start + math.ceil((total / least - total) / self._width)
+        self._index, self._items = MultiIndex(hashes[chosen], 0), np.searchsorted(items.bounds, chosen, "right") - 1
+
+    def regions(self, words: _NormalWords) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, first, end)`` for regions that hold all leaks. Those of one text and item come in order."""
+        growing = {}
+        for tile in range(0, len(words.hashes), TILE_WORDS):
+            shingles = rolling_hashes(words.hashes[tile : tile + TILE_WORDS + self._width - 1], self._width)
+            window, entry = self._index.search(shingles)
+            texts = np.searchsorted(words.bounds, tile + window, side="right") - 1
+            hits = zip((tile + window).tolist(), texts.tolist(), self._items[entry].tolist())
+            for place, text, item in sorted(set(hits)):
+                first = max(place - self._reach[item], words.bounds[text])
+                end = min(place + self._reach[item], words.bounds[text + 1])
+                region = growing.setdefault((text, item), [first, end])
+                if first > region[1]:
+                    yield text, item, *region
+                    region[0] = first
+                region[1] = end
+        yield from ((*pair, *region) for pair, region in growing.items())
+
+
 class _ItemIndex:
     """One multi-index per window size, over the fingerprints of some items' windows."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], rules: LeakRules):
         self.rules, self.item_ids = rules, [item_id for item_id, _ in items]
         self.words = _NormalWords(pa.array([text for _, text in items], pa.string()), rules.feature_words)
+        self._shingles = _ShingleIndex(self.words, rules)
         lengths = np.diff(self.words.bounds)
         windows, size = {}, 0
         for item in np.argsort(lengths):
@@ -162,6 +241,18 @@ class _ItemIndex:
             similarity = weighted_similarity(wanted, words.between(first, end), self.rules.shingle_words)
             if similarity >= self.rules.min_similarity and similarity > so_far:
                 best[text, item] = text, self.item_ids[item], first - words.bounds[text], end - first, similarity
+        searched = {pair for pair, match in best.items() if match[-1] == 1.0}
+        for text, item, start, stop in self._shingles.regions(words):
+            least = best[text, item][-1] if (text, item) in best else self.rules.min_similarity
+            # An equally good stretch replaces a fingerprinted window, which may hold foreign words at its ends.
+            least = math.nextafter(least, 2) if (text, item) in searched else least
+            if least > 1:
+                continue
+            wanted = self.words.between(*self.words.bounds[item : item + 2])
+            if stretch := _best_stretch(wanted, words.between(start, stop), self.rules.shingle_words, least):
+                (first, end, similarity), offset = stretch, start - words.bounds[text]
+                best[text, item] = text, self.item_ids[item], offset + first, end - first, similarity
+                searched.add((text, item))
         return list(best.values())
 
 

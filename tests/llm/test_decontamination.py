@@ -48,6 +48,37 @@ def test_edited_copies_are_found_and_lookalikes_are_not(spark):
     assert len(leaks) >= 0.9 * len(items)
 
 
+def altered_copies(item, generator):
+    split = item.split()
+    at, cut = generator.randrange(len(split)), round(0.15 * len(split))
+    edits = [[*split[:at], *new, *split[at + 1 :]] for new in (["other"], [], ["other", split[at]])]
+    return [" ".join(copy) for copy in (*edits, split[: -round(0.1 * len(split))], split[:-cut], split[cut:])]
+
+
+def test_edited_and_shortened_copies_match_brute_force(spark):
+    # The items and their damaged copies are made up for the test.
+    generator, items = random.Random(0), [(length, prose(f"item {length}", length)) for length in range(15, 60)]
+    rows, expected = [], []
+    for item_id, item in items:
+        for copy in altered_copies(item, generator):
+            margin = prose(len(rows), generator.randrange(4), "fr")
+            split = f"{margin} {copy} {margin}".split()
+            stretches = (split[first:end] for first in range(len(split)) for end in range(first + 5, len(split) + 1))
+            best = max(weighted_similarity(item.split(), stretch, 5) for stretch in stretches)
+            expected += [(len(rows), item_id, best)] * (best >= 0.8)
+            rows.append(doc(len(rows), " ".join(split)))
+    leaks = find_leaks(documents(spark, rows), frame(spark, items, BENCHMARK))
+    assert len(rows) / 2 < len(expected) < len(rows)
+    assert bag(leaks.select("doc_id", "item_id", "similarity")) == bag(expected)
+
+
+def test_the_first_of_the_best_shortened_copies_counts(spark):
+    item, gap = prose("item", 50).split(), prose("gap", decontamination.TILE_WORDS - 60, "fr").split()
+    text = " ".join([*item[:44], *gap, *item[:47], *gap, *item[:47]])
+    leaks = find_leaks(documents(spark, [doc(1, text)]), frame(spark, [(1, " ".join(item))], BENCHMARK))
+    assert bag(leaks.drop("row_key")) == bag([(1, 1, 44 + len(gap), 47, weighted_similarity(item, item[:47], 5))])
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     item, clean = prose("item", 20), prose("clean", 20)
     rows = [doc(1, item), *[doc(1, clean)] * 2, doc(None, item), doc(None, None)]
