@@ -5,7 +5,8 @@ fingerprints within the radius. Each candidate is then compared with its item by
 
 That settles whole copies, but no useful radius is sure to reach an edited or shortened one. So each item is also
 indexed by windows of one shingle, so many that no stretch is similar enough without one of them. Around each such
-window in a document the best stretch is searched exactly, and so no leak is missed.
+window in a document the best stretch is searched exactly, and so no leak is missed. Items that have no shingle are
+searched as one whole sequence of characters.
 
 The benchmark is the query set: it is broadcast in parts of bounded size, and each part takes one pass over the
 documents, which are never shuffled for the search.
@@ -18,7 +19,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,11 @@ PART_BYTES = 4 << 20
 TILE_WORDS = 8192
 
 _SLICE_BYTES = 4 << 20
+_TILE_CHARS = 1 << 15
 _LEAKS = f"row_key {ROW_KEY}, doc_id long, item_id long, first_word long, n_words long, similarity double"
 _NOT_ALPHANUMERIC = re.compile(r"[^\w\n]+|_+")
+# Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, Japanese, Chinese and Yi.
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u3005-\ua4cf\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 @dataclass(frozen=True)
@@ -56,9 +60,14 @@ class LeakRules:
     A longer item is indexed by all its windows of that size, so a copy of it is still found at distance zero.
     """
     shingle_words: int = 5
-    """Words in a shingle of the exact check. A shorter item has no shingle, and is never found."""
+    """Words in a shingle of the exact check. A shorter item has no shingle, and is found only as a whole."""
     min_similarity: float = 0.8
     """The least :func:`weighted_similarity` of a stretch of any length and its item."""
+    min_chars: int = 20
+    """Letters and digits that an item without a shingle needs, since a few words turn up anywhere by chance.
+
+    Those of a script without spaces count twice.
+    """
 
     def __post_init__(self):
         if not 0 < self.min_similarity <= 1:
@@ -197,13 +206,55 @@ class _ShingleIndex:
         yield from ((*pair, *region) for pair, region in growing.items())
 
 
+class _SequenceIndex:
+    """The items that words can't find, by their characters: those without a shingle, and those that begin or end in
+    a script without spaces, where the text around a copy becomes part of its outer words.
+    """
+
+    def __init__(self, items: _NormalWords, rules: LeakRules):
+        self._sequences = []
+        for item, (start, end) in enumerate(pairwise(items.bounds)):
+            sequence = "".join(items.between(start, end))
+            if end - start >= rules.shingle_words:
+                needed = _UNSPACED.search(sequence[0] + sequence[-1])
+            else:
+                needed = sequence and len(sequence) + len(_UNSPACED.findall(sequence)) >= rules.min_chars
+            if needed:
+                self._sequences.append((item, sequence))
+        self._width = min((len(sequence) for _, sequence in self._sequences), default=0)
+        openings = [self._hashes(sequence[: self._width])[0] for _, sequence in self._sequences]
+        self._index = MultiIndex(np.array(openings, np.uint64), 0)
+
+    def copies(self, words: _NormalWords) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item, first, end)`` for the words that each whole copy touches, in order."""
+        if not self._sequences:
+            return
+        spellings = words.between(0, len(words.hashes))
+        chars, starts = "".join(spellings), np.cumsum([0, *map(len, spellings)])
+        for tile in range(0, len(chars), _TILE_CHARS):
+            window, entry = self._index.search(self._hashes(chars[tile : tile + _TILE_CHARS + self._width - 1]))
+            for place, number in sorted(set(zip((tile + window).tolist(), entry.tolist()))):
+                item, sequence = self._sequences[number]
+                if not chars.startswith(sequence, place):
+                    continue
+                stop = place + len(sequence)
+                first, end = np.searchsorted(starts, place, side="right") - 1, np.searchsorted(starts, stop)
+                text = np.searchsorted(words.bounds, first, side="right") - 1
+                in_words = {place, stop} - {starts[first], starts[end]}
+                if end <= words.bounds[text + 1] and all(_UNSPACED.search(chars, at - 1, at + 1) for at in in_words):
+                    yield int(text), item, first, end
+
+    def _hashes(self, chars: str) -> np.ndarray:
+        return rolling_hashes(np.frombuffer(chars.encode("utf-32-le"), "<u4").astype(np.uint64), self._width)
+
+
 class _ItemIndex:
     """One multi-index per window size, over the fingerprints of some items' windows."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], rules: LeakRules):
         self.rules, self.item_ids = rules, [item_id for item_id, _ in items]
         self.words = _NormalWords(pa.array([text for _, text in items], pa.string()), rules.feature_words)
-        self._shingles = _ShingleIndex(self.words, rules)
+        self._shingles, self._sequences = _ShingleIndex(self.words, rules), _SequenceIndex(self.words, rules)
         lengths = np.diff(self.words.bounds)
         windows, size = {}, 0
         for item in np.argsort(lengths):
@@ -253,6 +304,10 @@ class _ItemIndex:
                 (first, end, similarity), offset = stretch, start - words.bounds[text]
                 best[text, item] = text, self.item_ids[item], offset + first, end - first, similarity
                 searched.add((text, item))
+        for text, item, first, end in self._sequences.copies(words):
+            first_word, known = first - words.bounds[text], best.get((text, item))
+            if not known or known[-1] < 1 or first_word < known[2]:
+                best[text, item] = text, self.item_ids[item], first_word, end - first, 1.0
         return list(best.values())
 
 

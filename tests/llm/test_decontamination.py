@@ -83,10 +83,23 @@ def test_only_contaminated_rows_are_dropped(spark):
     item, clean = prose("item", 20), prose("clean", 20)
     rows = [doc(1, item), *[doc(1, clean)] * 2, doc(None, item), doc(None, None)]
     source = with_clashing_columns(documents(spark, rows))
-    kept = drop_contaminated(source, frame(spark, [(None, item), (2, " ".join(clean.split()[:4]))], BENCHMARK))
+    kept = drop_contaminated(source, frame(spark, [(None, item), (2, " ".join(clean.split()[:2]))], BENCHMARK))
     assert kept.columns == source.columns
     assert bag(kept.select("doc_id", "text")) == bag([(1, clean), (1, clean), (None, None)])
     assert drop_contaminated(source, frame(spark, [], BENCHMARK)).count() == len(rows)
+    kept = drop_contaminated(source, frame(spark, [(None, item), (2, " ".join(clean.split()[:4]))], BENCHMARK))
+    assert bag(kept.select("doc_id", "text")) == bag([(None, None)])
+
+
+def test_items_without_a_shingle_are_found_as_a_whole(spark):
+    # The questions are made up for the test.
+    short, chinese, mixed = "Define osmotic pressure briefly", "哪一条河流经的国家最多？", "如果 x 等于 3 那么结果是多少"
+    items = [(1, short), (2, chinese), (3, mixed), (4, "Yes"), (5, "?!")]
+    texts = ["Yes: DEFINE osmotic\npressure, briefly.", f"请回答{chinese}答案如下", f"题目{mixed}呢", f"re{short}"]
+    texts += ["Define osmotic", "pressure briefly", chinese[:-3], f"{'x' * 32_765} {short} {short}", None]
+    rows = documents(spark, [doc(i, text) for i, text in enumerate(texts)]).coalesce(1)
+    expected = [(0, 1, 1, 4, 1.0), (1, 2, 0, 1, 1.0), (2, 3, 0, 5, 1.0), (7, 1, 1, 4, 1.0)]
+    assert bag(find_leaks(rows, frame(spark, items, BENCHMARK)).drop("row_key")) == bag(expected)
 
 
 def test_long_shingles_weigh_more():
