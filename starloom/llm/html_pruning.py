@@ -23,12 +23,16 @@ class NodeStats(NamedTuple):
 
 
 def main_text(entries: Sequence[Entry], stats: Mapping[int, NodeStats], threshold: float) -> str:
-    """The text of the page's main branch, less its branches with under ``threshold`` times its importance."""
+    """The text of the page's main branch, less its branches with under ``threshold`` times its importance.
+
+    A declared article only sets that standard: the branches beside it stay too, if they reach it.
+    """
     page = _Page(entries, stats)
     main = page.main_branch()
     spared = {above for anchor in (page.headline(main), page.core(main)) for above in page.path(anchor)}
-    floor, kept = threshold * page.importance(main), {main}
-    for i in page.below(main):
+    floor = threshold * page.importance(main)
+    kept = {main, *(page.content_beside(main, floor) if entries[main].kind == ARTICLE else ())}
+    for i in page.below(0):
         if entries[i].parent in kept and (i in spared or not page.is_noise(i, floor)):
             kept.add(i)
     return " ".join(entries[i].text for i in sorted(kept) if entries[i].kind == TEXT)
@@ -60,9 +64,26 @@ class _Page:
             return kind == PLAIN and self.stats[i].pages >= PLAIN_EVIDENCE and self.importance(i) < floor
         return i in self.marked or self.importance(i) < floor or self.link_chars[i] > MAX_LINK_SHARE * self.chars[i]
 
+    def scope(self) -> int:
+        """The declared main element, or the whole page."""
+        return max(self._of_kind(MAIN, 0), key=self.weight.__getitem__, default=0)
+
+    def content_beside(self, branch: int, floor: float) -> Iterator[int]:
+        """The siblings of a branch, and of the elements around it within the scope, that are important enough."""
+        scope, around = self.scope(), set(self.path(branch))
+        for i in self.below(scope):
+            entry = self.entries[i]
+            if i in around or entry.parent == branch or entry.parent not in around:
+                continue
+            # Neither an element nor other pages speak for the loose text of a site's only page.
+            stray = entry.kind == TEXT and entry.parent == 0 and self.stats[i].pages == 1
+            linked = self.link_chars[i] > MAX_LINK_SHARE * self.chars[i]
+            if self.novel_chars[i] > 0 and self.importance(i) >= floor and not (stray or linked or i in self.marked):
+                yield i
+
     def main_branch(self) -> int:
         """The declared article; failing that, the smallest branch that holds the headline and a body for it."""
-        scope = max(self._of_kind(MAIN, 0), key=self.weight.__getitem__, default=0)
+        scope = self.scope()
         headline, core = self.headline(scope), self.core(scope)
         if articles := self._of_kind(ARTICLE, scope):
             headed = {above for i in self.below(scope) if self.entries[i].kind == HEADLINE for above in self.path(i)}

@@ -65,6 +65,22 @@ def test_templates_go_whatever_their_markup(spark, as_if_large, count):
     assert dict(found.select("url", "text").collect()) == {row[1]: text for row, text in pages}
 
 
+def test_the_style_tree_decides_what_stays_beside_an_article(spark):
+    templates = [
+        "<main><h1>{0}</h1><article>{1}</article><article>{2}</article></main>",
+        "<main><h1>{0}</h1><p>{same}</p><div><article>{1}</article>{same}</div><div><article>{2}</article></div>",
+        "<div>{same}</div><article><h1>{0}</h1><p>{1}</article><section><p>{2}</section><div class=ad>{0}</div>",
+        "<article><h1>{0}</h1><p>{1}</article>{2}<p><a href=next>{0}</a>",
+    ]
+    rows, expected = [], {}
+    for site, template in enumerate(templates):
+        for number in range(3 if site else 1):
+            url, parts = f"//site{site}/{number}", [prose((number, size), size) for size in (5, 40, 20)]
+            rows.append((number, url, template.format(*parts, same=prose("notice", 30))))
+            expected[url] = " ".join(parts)
+    assert dict(extract_main_text(frame(spark, rows, PAGES)).select("url", "text").collect()) == expected
+
+
 def test_only_pages_of_one_host_inform_each_other(spark):
     (_, _, first), article = page("nameless", 1)
     rows = [(1, "http://A.example:80/", first), (2, "//me@a.example?q", page("nameless", 2)[0][2])]
