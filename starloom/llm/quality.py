@@ -27,17 +27,19 @@ class Signal:
     name: str
     numerator: str
     denominator: str
-    min_spread: float
-    """The least interquartile range to reckon with. Most signals are zero in most texts, and so have none."""
+    max_allowance: float
+    """The most that may stand in for a narrower interquartile range, lest plentiful junk widen its own limits."""
     two_sided: bool = False
+    step: int = 1
+    """What one harmless occurrence adds to the numerator, such as a phrase said twice or a word in capitals."""
 
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.75, two_sided=True),
     Signal("symbols_per_word", "n_symbols", "n_words", 0.03),
     Signal("duplicate_line_share", "n_dup_lines", "n_lines", 0.13),
-    Signal("repeated_word_share", "n_repeat_words", "n_words", 0.13),
-    Signal("capital_share", "n_capitals", "word_chars", 0.08),
+    Signal("repeated_word_share", "n_repeat_words", "n_words", 0.13, step=2 * _PHRASE_WORDS),
+    Signal("capital_share", "n_capitals", "word_chars", 0.08, step=5),
 )
 
 
@@ -49,7 +51,11 @@ class QualityRules:
     max_repeat_percent: int = 50
     signals: Sequence[Signal] = SIGNALS
     fence: float = 3.0
-    """The limits lie this many interquartile ranges outside the quartiles."""
+    """The limits lie this many spreads outside the quartiles.
+
+    Most signals are zero in most texts, so that their quartiles coincide. The spread is therefore the interquartile
+    range or, if larger, an allowance: the group's range from the first to the last decile, plus one occurrence.
+    """
     min_group: int = 50
     """Documents that a group needs to set its own limits."""
     sketch_size: int = 2048
@@ -71,7 +77,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     group = _group_key("lang", "source")
     limits = adaptive_limits(measured.where("NOT base_failed"), rules).withColumn("group", group).drop("lang", "source")
     limited = lookup(measured.withColumn("group", group), materialize(limits), "group", "left")
-    outside = (F.when(_outside(signal), signal.name) for signal in rules.signals)
+    outside = (F.when(_outside(signal, rules.fence), signal.name) for signal in rules.signals)
     judged = limited.select(*measured.columns, F.array_compact(F.array(*outside)).alias("outliers"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0)).drop("lang", "source")
 
@@ -84,23 +90,26 @@ def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
 
 
 def adaptive_limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``lang`` and ``source``, one ``(low, high)`` column per signal.
+    """Per ``lang`` and ``source``, one column per signal with what its limits are drawn from: the ``lower`` and
+    ``upper`` quartile, the ``decile_range``, and the mean ``grain`` by which one occurrence moves the signal.
 
     The documents are sketched once. The sketches of languages and of the corpus are merged from those of the groups.
     """
     names = [signal.name for signal in rules.signals]
     sketched = (F.kll_sketch_agg_double(name, rules.sketch_size).alias(name) for name in names)
     ratios = measured.withColumns({signal.name: _ratio(signal) for signal in rules.signals})
-    groups = ratios.groupBy("lang", "source").agg(F.count("*").alias("n_docs"), *sketched)
+    grains = {f"{signal.name}_grains": _grain(signal) for signal in rules.signals}
+    summed = (F.sum(grain).alias(name) for name, grain in grains.items())
+    groups = ratios.groupBy("lang", "source").agg(F.count("*").alias("n_docs"), *sketched, *summed)
     levels = {"group": _group_key("lang", "source"), "language": _group_key("lang"), "corpus": F.lit(True)}
     groups = materialize(groups.withColumns(levels))
 
     def limits_of(level: str) -> DataFrame:
         merging = (F.kll_merge_agg_double(name, rules.sketch_size).alias(name) for name in names)
-        merged = groups.groupBy(level).agg(F.sum("n_docs").alias("n_docs"), *merging)
+        merged = groups.groupBy(level).agg(*(F.sum(name).alias(name) for name in ("n_docs", *grains)), *merging)
         trusted = merged if level == "corpus" else merged.where(F.col("n_docs") >= rules.min_group)
-        fences = F.struct(*(_fences(signal, rules.fence).alias(signal.name) for signal in rules.signals))
-        return trusted.select(level, fences.alias(f"{level}_limits"))
+        summaries = F.struct(*(_summary(signal).alias(signal.name) for signal in rules.signals))
+        return trusted.select(level, summaries.alias(f"{level}_limits"))
 
     offered = lookup_all(groups.drop(*names), {level: limits_of(level) for level in levels}, "left")
     nearest = F.coalesce(*(f"{level}_limits" for level in levels))
@@ -176,12 +185,21 @@ def _ratio(signal: Signal) -> Column:
     return F.col(signal.numerator) / F.greatest(signal.denominator, F.lit(1))
 
 
-def _fences(signal: Signal, width: float) -> Column:
-    lower, upper = (F.kll_sketch_get_quantile_double(signal.name, F.lit(rank)) for rank in (0.25, 0.75))
-    margin = width * F.greatest(upper - lower, F.lit(signal.min_spread))
-    low = lower - margin if signal.two_sided else F.lit(0.0)
-    return F.struct(low.alias("low"), (upper + margin).alias("high"))
+def _grain(signal: Signal) -> Column:
+    return signal.step / F.greatest(signal.denominator, F.lit(1))
+
+
+def _summary(signal: Signal) -> Column:
+    ranks = 0.1, 0.25, 0.75, 0.9
+    first, lower, upper, last = (F.kll_sketch_get_quantile_double(signal.name, F.lit(rank)) for rank in ranks)
+    grain = (F.col(f"{signal.name}_grains") / F.col("n_docs")).alias("grain")
+    return F.struct(lower.alias("lower"), upper.alias("upper"), (last - first).alias("decile_range"), grain)
 
 
-def _outside(signal: Signal) -> Column:
-    return ~_ratio(signal).between(F.col(signal.name)["low"], F.col(signal.name)["high"])
+def _outside(signal: Signal, width: float) -> Column:
+    group = F.col(signal.name)
+    # One occurrence weighs more in a text that is shorter than is usual in its group.
+    allowance = F.least(group["decile_range"] + F.greatest(group["grain"], _grain(signal)), F.lit(signal.max_allowance))
+    margin = width * F.greatest(group["upper"] - group["lower"], allowance)
+    low = group["lower"] - margin if signal.two_sided else F.lit(0.0)
+    return ~_ratio(signal).between(low, group["upper"] + margin)

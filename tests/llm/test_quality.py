@@ -44,6 +44,21 @@ def test_each_group_sets_its_own_limits_and_a_small_one_borrows(spark, as_if_lar
     assert sorted(rejected.collect()) == expected
 
 
+def test_margins_follow_the_spread_of_the_group(spark):
+    # The junk is made up for the test: prose with some symbols or capitals put in.
+    def marked(seed, count):
+        return prose(seed, 200).replace(" ", " #", count)
+
+    rows = [doc(0, prose(i, 200), source="tight") for i in range(60)]
+    rows += [doc(0, marked(i, i % 8), source="loose") for i in range(60)]
+    rows += [doc(1, marked(1, 12), source="tight"), doc(2, marked(1, 12), source="loose")]
+    rows += [doc(3, f"{prose(3, 30).upper()} {prose(4, 170)}", source="tight"), doc(4, marked(4, 2), source="tight")]
+    rows += [doc(5, marked(i, 60)) if i < 12 else doc(0, prose(i, 200)) for i in range(60)]
+    rejected = judge_quality(documents(spark, rows)).where("NOT kept").select("doc_id", "outliers")
+    symbols = ["symbols_per_word"]
+    assert sorted(rejected.collect()) == [(1, symbols), (3, ["capital_share"]), *[(5, symbols)] * 12]
+
+
 def test_filtering_keeps_columns_and_repeats(spark):
     good = prose(0, 50)
     rows = [*[doc(1, good)] * 2, doc(1, "short"), doc(None, good), doc(None, None)]
