@@ -9,7 +9,7 @@ from starloom.operators.relational import conform, first_per_group, latest_order
 from starloom.plans.sales import latest_members
 from starloom.plans.star import Star, build_dim_date
 from starloom.runtime.parallel import map_concurrently
-from starloom.runtime.scratch import materialize
+from starloom.runtime.scratch import materialize_partitioned
 from starloom.schemas import DIM_DATE, DIMENSIONS, TIMESTAMP, Dimension
 from starloom.sources.batch_tables import UpsertTable
 from starloom.sources.warehouse import Warehouse
@@ -43,15 +43,19 @@ class StableDimension:
         if last_key is None:
             return self._table.upsert(with_surrogate_key(members, [natural_id], key), batch_id).select(natural_id, key)
 
-        stored = self._table.read(before=batch_id, matching=raw.select(natural_id).distinct())
+        # Both uses of the members share one scan and one shuffle of the batch, and both windows share one sort.
+        stored = self._table.read(before=batch_id, matching=members.select(natural_id))
         contenders = union_all([stored, members]).withColumn("incoming", F.isnull(key))
-        keyed = contenders.withColumn(key, F.max(key).over(Window.partitionBy(natural_id)))
         order = [*latest_order(TIMESTAMP, self.dimension.attributes), "incoming"]
-        winners = materialize(first_per_group(keyed, [natural_id], order))
-        known, new = winners.where(F.isnotnull(key)), winners.where(F.isnull(key))
+        rivals = Window.partitionBy(natural_id).orderBy(*order)
+        stored_key = F.max(key).over(rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        winners = first_per_group(contenders.withColumn(key, stored_key), [natural_id], order)
+        outcome = F.when(F.isnull(key), "new").when(F.col("incoming"), "changed").otherwise("kept")
+        judged = materialize_partitioned(winners.withColumn("outcome", outcome), "outcome")
+        new, changed, kept = (judged.where(F.col("outcome") == name) for name in ("new", "changed", "kept"))
         numbered = with_surrogate_key(new, [natural_id], key, after=last_key)
-        written = self._table.upsert(union_all([known.where("incoming"), numbered]), batch_id)
-        return union_all([known.where("NOT incoming"), written]).select(natural_id, key)
+        written = self._table.upsert(union_all([changed, numbered]), batch_id)
+        return union_all([kept, written]).select(natural_id, key)
 
     def read_with_status(self, since: int) -> DataFrame:
         """The dimension with each member's ``status`` from batch ``since`` on: inserted, updated or unchanged."""

@@ -38,6 +38,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, compression:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, but split by a column of few values, so that a filter on it reads only its rows."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder, partitionBy=column)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """Like :func:`materialize`, but in sorted buckets, so that any number of joins by ``keys`` leave them in place."""
     spark, table = rows.sparkSession, f"starloom_{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -132,6 +133,37 @@ def shuffled_scans(rows):
     return list(scans(rows._jdf.queryExecution().executedPlan(), False))
 
 
+def executed_scans(rows):
+    """Run a DataFrame, and list its file scans as (folder name, rows read). A reused shuffle scans nothing."""
+
+    def scans(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            yield from scans(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from scans(node.plan())
+        elif re.match(r"Scan (orc|parquet)", name) and (count := node.metrics().apply("numOutputRows").value()):
+            yield node.relation().location().rootPaths().head().getName(), count
+        for i in range(children.size()):
+            yield from scans(children.apply(i))
+
+    rows.collect()
+    return list(scans(rows._jdf.queryExecution().executedPlan()))
+
+
+@contextmanager
+def scans_of_writes():
+    """Gather the :func:`executed_scans` of each write in the block."""
+    writes, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        writes.append(executed_scans(rows))
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recording):
+        yield writes
+
+
 @contextmanager
 def crash_after(owner, method, calls=1):
     """Make a method raise once it has done its work so many times, and expect the block to fail with that."""

@@ -6,10 +6,11 @@ from starloom.plans.order_merge import MergedStar
 from starloom.plans.orders import allocate_payments
 from starloom.plans.stable_dimensions import StableDimension
 from starloom.plans.star import select_from_star
+from starloom.runtime.scratch import materialize
 from starloom.schemas import CUSTOMER
 from starloom.sources.batch_tables import BatchConflictError
 from starloom.sources.warehouse import Warehouse
-from tests.support import crash_after, feed_frame, item, message, raw_frame, rows_of, stored_files
+from tests.support import crash_after, feed_frame, item, message, raw_frame, rows_of, scans_of_writes, stored_files
 
 
 def files_of_month(warehouse, month):
@@ -61,6 +62,32 @@ def test_only_new_ids_are_numbered(spark, warehouse, monkeypatch):
     assert numbered == [("new",)] and rows_of(keys) == [("new", 2), ("old", 1)]
 
 
+def test_upsert_scans_its_batch_once_and_then_only_new_and_changed_members(spark, warehouse, as_if_large):
+    customers, known = StableDimension(warehouse, CUSTOMER), [item(customer_id=f"c{i}") for i in range(50)]
+    customers.upsert(raw_frame(spark, known), 0)
+    batch = materialize(raw_frame(spark, [*known, *known, item(at="2025", customer_id="c7"), item(customer_id="new")]))
+    with scans_of_writes() as writes:
+        keys = customers.upsert(batch, 1)
+    judging, numbering, storing = (sorted(count for _, count in scans) for scans in writes)
+    # Numbering reads the new member twice: to choose the ranges, and to sort it into one.
+    assert judging == [50, 102] and numbering == [2] and storing == [1, 1]
+    assert rows_of(keys, "customer_key") == [(key,) for key in range(1, 52)]
+
+
+def test_upsert_takes_null_repeated_and_empty_input(spark, warehouse):
+    def upsert(batch_id, *rows):
+        batch = raw_frame(spark, [item(at=at, customer_id=name, customer_city=city) for name, at, city in rows])
+        return rows_of(customers.upsert(batch, batch_id))
+
+    customers, nameless = StableDimension(warehouse, CUSTOMER), [(None, "2025", "x"), ("", "2025", "x")]
+    upsert(0, ("a", None, None), ("b", None, None), ("c", "2024", None))
+    odd = [("a", None, None), ("b", None, "town"), ("c", None, "late"), (" ", None, None), *nameless]
+    assert upsert(1, *odd, *odd) == [(" ", 4), ("a", 1), ("b", 2), ("c", 3)]
+    assert upsert(2) == upsert(3, *nameless) == []
+    written = warehouse.read("stable_dim_customer_changes").where("changed_in > 0")
+    assert rows_of(written, "customer_key", "customer_id", "customer_city") == [(2, "b", "town"), (4, " ", None)]
+
+
 def test_backfill_leaves_earlier_files_alone_and_drops_emptied_months(spark, warehouse):
     def extract(revenue, *days):
         return raw_frame(spark, [item(at=day, item_revenue=revenue) for day in days])
