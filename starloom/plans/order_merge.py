@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.dates import month_key_of_date_key
+from starloom.functions.dates import date_key, month_key_of_date_key, purchase_date
 from starloom.functions.text import non_empty
 from starloom.operators.joins import lookup
-from starloom.operators.relational import digest, union_all
+from starloom.operators.relational import digest, latest_per_key, union_all
 from starloom.plans.monthly import write_months
+from starloom.plans.sales import sales
 from starloom.plans.stable_dimensions import StableDimensions
 from starloom.plans.star import Star, build_fact_sales
 from starloom.runtime import files
 from starloom.runtime.scratch import materialize, scratch_scope
-from starloom.schemas import FACT_SALES, ORDER_FEED
+from starloom.schemas import DIMENSIONS, FACT_SALES, MEASURES, ORDER_FEED, TIMESTAMP
 from starloom.sources.batch_tables import BatchConflictError, UpsertTable
 from starloom.sources.warehouse import Warehouse
 
 _FACT = "merged_fact_sales"
 _ORDERS = "order_id string, sent_at timestamp_ntz, months array<int>"
+_SALE_COLUMNS = ("order_id", TIMESTAMP, *(dimension.natural_id for dimension in DIMENSIONS), *MEASURES)
 # The month of the sales that have no date.
 _UNDATED = 0
 
@@ -83,16 +85,19 @@ class MergedStar:
 
     def _newest_versions(self, messages: DataFrame, batch_id: int) -> DataFrame:
         """Each order's greatest ``sent_at``, unless a greater one was merged before, and its stored ``months``."""
-        arrived = messages.groupBy("order_id").agg(F.max("sent_at").alias("sent_at"))
+        # Both uses of these rows share one scan and one shuffle; an aggregate would be planned anew for each.
+        arrived = latest_per_key(messages.select("order_id", "sent_at"), "order_id", "sent_at", [])
         stored = self._orders.read(batch_id, arrived.select("order_id")).withColumnRenamed("sent_at", "merged")
         return arrived.join(stored, "order_id", "left").where("merged IS NULL OR merged <= sent_at").drop("merged")
 
     def _store_versions(self, messages: DataFrame, newest: DataFrame, losing: list[int], batch_id: int) -> None:
         current = lookup(messages, newest.toDF("order_id", "newest"), "order_id").where("sent_at = newest")
-        facts = materialize(_facts(current, self._dimensions.upsert(messages, batch_id)))
+        # Stored before they get their keys, or else the search for hot keys would run the join above a second time.
+        sold = materialize(sales(current).select(*_SALE_COLUMNS, date_key(purchase_date()).alias("date_key")))
+        facts = _facts(sold, self._dimensions.upsert(messages, batch_id))
         earlier = self._warehouse.read(_FACT).where(F.col("month_key").isin(losing) & (F.col("batch_id") < batch_id))
         self._write(union_all([lookup(earlier, newest.select("order_id"), "order_id", "anti"), facts]), batch_id)
-        self._orders.upsert(newest.join(_months_by_order(facts), "order_id", "left"), batch_id)
+        self._orders.upsert(newest.join(_months_by_order(_with_month(sold)), "order_id", "left"), batch_id)
 
     def _write(self, facts: DataFrame, batch_id: int) -> None:
         write_months(self._warehouse, _FACT, facts.withColumn("batch_id", F.lit(batch_id)))
@@ -120,8 +125,11 @@ class MergedStar:
 
 
 def _facts(raw: DataFrame, dimensions: Star) -> DataFrame:
-    month = F.coalesce(month_key_of_date_key(), F.lit(_UNDATED))
-    return build_fact_sales(raw, dimensions).withColumn("month_key", month)
+    return _with_month(build_fact_sales(raw, dimensions))
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month_key", F.coalesce(month_key_of_date_key(), F.lit(_UNDATED)))
 
 
 def _months_by_order(facts: DataFrame) -> DataFrame:

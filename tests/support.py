@@ -134,7 +134,7 @@ def shuffled_scans(rows):
 
 
 def executed_scans(rows):
-    """Run a DataFrame, and list its file scans as (folder name, rows read). A reused shuffle scans nothing."""
+    """Run a DataFrame, and list its file scans as (table or format, rows read). A reused shuffle scans nothing."""
 
     def scans(node):
         name, children = node.nodeName(), node.children()
@@ -143,7 +143,7 @@ def executed_scans(rows):
         elif name.endswith("QueryStage"):
             yield from scans(node.plan())
         elif re.match(r"Scan (orc|parquet)", name) and (count := node.metrics().apply("numOutputRows").value()):
-            yield node.relation().location().rootPaths().head().getName(), count
+            yield name.split()[-1].rpartition(".")[2], count
         for i in range(children.size()):
             yield from scans(children.apply(i))
 

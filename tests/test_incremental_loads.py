@@ -1,5 +1,8 @@
+from datetime import datetime
+
 import pytest
 
+from starloom.operators import joins
 from starloom.plans import order_merge, stable_dimensions
 from starloom.plans.monthly import load_monthly_sales, monthly_totals
 from starloom.plans.order_merge import MergedStar
@@ -10,7 +13,17 @@ from starloom.runtime.scratch import materialize
 from starloom.schemas import CUSTOMER
 from starloom.sources.batch_tables import BatchConflictError
 from starloom.sources.warehouse import Warehouse
-from tests.support import crash_after, feed_frame, item, message, raw_frame, rows_of, scans_of_writes, stored_files
+from tests.support import (
+    crash_after,
+    feed_frame,
+    item,
+    message,
+    physical_plan,
+    raw_frame,
+    rows_of,
+    scans_of_writes,
+    stored_files,
+)
 
 
 def files_of_month(warehouse, month):
@@ -126,6 +139,53 @@ def test_merge_replaces_whole_orders_and_rewrites_only_their_months(spark, wareh
     assert (20240306,) in rows_of(star.read()["dim_date"], "date_key")
 
 
+def test_merge_scans_the_messages_once_to_find_the_newest_versions(spark, warehouse, as_if_large):
+    star = MergedStar(warehouse)
+    star.load(raw_frame(spark, [item("o1"), item("o2")]))
+    feed = [message(number, f"2025-01-0{number}", f"o{number % 3}") for number in range(1, 10)]
+    with scans_of_writes() as writes:
+        star.merge(feed_frame(spark, feed), 1)
+    (finding,) = (scans for scans in writes if "merged_orders_changes" in dict(scans))
+    assert sum(count for table, count in finding if table != "merged_orders_changes") == len(feed)
+
+
+def test_merge_runs_no_join_just_to_sample_it(spark, warehouse, as_if_large, monkeypatch):
+    star, sampled, hot_keys = MergedStar(warehouse), [], joins.hot_keys
+
+    def recording(rows, keys):
+        sampled.append(physical_plan(rows))
+        return hot_keys(rows, keys)
+
+    star.load(raw_frame(spark, [item("o1")]))
+    monkeypatch.setattr(joins, "hot_keys", recording)
+    star.merge(feed_frame(spark, [message(number, "2025-01-01", "o1") for number in range(30)]), 1)
+    assert sampled and not any("Join" in plan for plan in sampled)
+    assert rows_of(star.read()["fact_sales"], "order_id", "seller_key") == [("o1", 1)] * 30
+
+
+def test_merge_indexes_undated_spoilt_and_untimed_versions_and_takes_an_empty_feed(spark, warehouse):
+    star, sent = MergedStar(warehouse), datetime(2025, 1, 1)
+    star.load(raw_frame(spark, [item("spoilt"), item("untimed"), item("kept"), item("kept"), item(None)]))
+    feed = [
+        *[message(1, "2025-01-01", "split", "junk")] * 2,
+        message(2, "2025-01-01", "split", "2024-03-06"),
+        message(3, "2025-01-01", "split", "2024-04-06", product_id=None),
+        message(4, "2025-01-01", "split", "2024-05-06") | {"sent_at": None},
+        message(5, "2025-01-01", "spoilt", None),
+        message(6, "2025-01-01", "untimed") | {"sent_at": None},
+    ]
+    for batch_id, messages in enumerate([feed, []], 1):
+        star.merge(feed_frame(spark, messages), batch_id)
+        facts = rows_of(star.read()["fact_sales"], "order_id", "date_key")
+        assert facts == [("kept", 20240101), ("kept", 20240101), ("split", None), ("split", 20240306)]
+        assert rows_of(warehouse.read("merged_orders")) == [
+            ("kept", None, [202401]),
+            ("split", sent, [0, 202403]),
+            ("spoilt", sent, None),
+            ("untimed", None, None),
+        ]
+
+
 def test_merge_refuses_other_rows_under_a_used_number(spark, warehouse):
     star, raw = MergedStar(warehouse), raw_frame(spark, [item(customer_id="m")])
     feed = feed_frame(spark, [message(1, "2025-01-01", "o2", customer_id="c2")])
