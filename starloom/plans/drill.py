refresh_star_restart: let a retry swap in what is already staged

Symptom: The retry of a refresh that stopped between two swaps built all five tables again, though the stopped attempt had staged them in full.
Evidence: On 817,457 raw and 300,194 earlier rows, the retry repeated 31 stages and six scans of the extract, and read 5,989,959 rows to write the same tables.
Fix: Attempts at one load can share a load id, which is put on the tables once all are staged; a retry that finds it on every table does only the remaining swaps, and otherwise builds everything as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 842 -> 705 s, shuffle 3.05 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 1.84 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 182 -> 182 MB; at 6 GB of input CPU 3555 -> 2410 s, shuffle 31.24 -> 20.22 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 10.97 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 241 -> 239 MB; with hot keys, at 1 GB of input CPU 842 -> 545 s, shuffle 3.06 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.84 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 182 -> 182 MB.

@@ -1,5 +1,6 @@
 """A recovery drill: show on a trial warehouse that a refresh which dies halfway is repaired by its retry."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -28,5 +29,5 @@ class StoppingWarehouse(Warehouse):
 def rehearse_restart(warehouse: Warehouse, raw: DataFrame, stop_after: str) -> None:
     """Run a refresh that stops after replacing one table, log the failure, and retry once with no clean-up."""
     stopping = StoppingWarehouse(warehouse.spark, warehouse.database, warehouse.location, stop_after)
-    attempts = iter([stopping, warehouse])
-    with_retries(lambda: rebuild_star(next(attempts), raw), retries=1)
+    attempts, load_id = iter([stopping, warehouse]), uuid.uuid4().hex
+    with_retries(lambda: rebuild_star(next(attempts), raw, load_id), retries=1)

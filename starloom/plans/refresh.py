@@ -35,31 +35,44 @@ def reset_star(warehouse: Warehouse) -> None:
     ensure_star(warehouse)
 
 
-def load_tables(warehouse: Warehouse, raw: DataFrame, tables: Collection[str]) -> None:
+def load_tables(warehouse: Warehouse, raw: DataFrame, tables: Collection[str], load_id: str | None = None) -> None:
     """Rebuild the named star tables from ``raw``. The fact brings along the dimensions whose keys it holds.
 
     All tables are staged before the first is replaced, so an error in the long part of the load leaves the
     old star whole. The dimensions are then swapped in before the fact. Any error is passed on, and running
     the load again is all the repair that is needed.
+
+    Attempts at loading the same rows may share a ``load_id``; other rows need a new one. If an earlier attempt
+    staged every table and nothing has replaced any since, only the remaining swaps are done.
     """
     wanted = {*tables, *(_KEYED if "fact_sales" in tables else ())}
     if unknown := wanted - STAR_TABLES.keys():
         raise ValueError(f"not star tables: {sorted(unknown)}")
 
+    pending = [table for table in STAR_TABLES if table in wanted]
+    if load_id and all(warehouse.built_by(table) == load_id for table in wanted):
+        pending = [table for table in pending if warehouse.awaits_swap(table)]
+    else:
+        _stage_tables(warehouse, raw, wanted, load_id)
+    for table in pending:
+        warehouse.swap_in(table)
+        log.info("replaced %s.%s", warehouse.database, table)
+
+
+def rebuild_star(warehouse: Warehouse, raw: DataFrame, load_id: str | None = None) -> DataFrame:
+    """Rebuild all five tables from ``raw`` as :func:`load_tables` does, and return their stored row counts."""
+    load_tables(warehouse, raw, STAR_TABLES, load_id)
+    return row_counts(warehouse)
+
+
+def _stage_tables(warehouse: Warehouse, raw: DataFrame, tables: set[str], load_id: str | None) -> None:
     def stage_dimension(table: str) -> DataFrame:
         return warehouse.stage(table, build_dimension(raw, _KEYED[table]) if table in _KEYED else build_dim_date(raw))
 
     with scratch_scope(warehouse.spark):
-        dimensions = map_concurrently(warehouse.spark, stage_dimension, sorted(wanted - {"fact_sales"}))
-        if "fact_sales" in wanted:
+        dimensions = map_concurrently(warehouse.spark, stage_dimension, sorted(tables - {"fact_sales"}))
+        if "fact_sales" in tables:
             warehouse.stage("fact_sales", build_fact_sales(raw, dimensions))
-    for table in STAR_TABLES:
-        if table in wanted:
-            warehouse.swap_in(table)
-            log.info("replaced %s.%s", warehouse.database, table)
-
-
-def rebuild_star(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Rebuild all five tables from ``raw``, and return their stored row counts."""
-    load_tables(warehouse, raw, STAR_TABLES)
-    return row_counts(warehouse)
+    if load_id:
+        for table in tables:
+            warehouse.mark_staged(table, load_id)

@@ -18,6 +18,8 @@ from starloom.runtime.session import shuffle_partitions
 _STAGED, _REPLACED = "__staged", "__replaced"
 # Each table's folder holds its declaration under this name, which readers of the data ignore.
 _DECLARATION = "_table.json"
+# The table property that names the load which built a table.
+_LOAD_ID = "starloom.load_id"
 _NULL_PARTITION = ("__HIVE_DEFAULT_PARTITION__", "null")
 
 
@@ -97,6 +99,22 @@ class Warehouse:
         rows.write.insertInto(self.qualified(table + _STAGED))
         return self.read(table + _STAGED)
 
+    def mark_staged(self, table: str, load_id: str) -> None:
+        """Record which load built a table's staged contents. The mark stays with them when they are swapped in."""
+        mark = f"{sql_text(_LOAD_ID)} = {sql_text(load_id)}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(table + _STAGED)} SET TBLPROPERTIES ({mark})")
+
+    def built_by(self, table: str) -> str | None:
+        """The load that marked a table's newest contents, staged or swapped in; None if none did."""
+        for name in (table + _STAGED, table):
+            if self.exists(name):
+                return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()).get(_LOAD_ID)
+        return None
+
+    def awaits_swap(self, table: str) -> bool:
+        """Whether :meth:`swap_in` has anything left to do for a table."""
+        return self.exists(table + _STAGED) or self.exists(table + _REPLACED)
+
     def swap_in(self, table: str) -> None:
         """Replace a table with its staged contents. This renames folders and copies no rows.
 

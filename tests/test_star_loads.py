@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans.checks import EmptyTableError, row_counts, verification_report, verify_star
-from starloom.plans.drill import RefreshStopped, StoppingWarehouse
+from starloom.plans.drill import RefreshStopped, StoppingWarehouse, rehearse_restart
 from starloom.plans.nightly import run_nightly_load
 from starloom.plans.refresh import ensure_star, load_tables, read_star, rebuild_star, reset_star
 from starloom.plans.releases import StarReleases
@@ -14,7 +14,7 @@ from starloom.schemas import STAR_TABLES
 from starloom.sources.delimited import HEADER
 from starloom.sources.landing import land_rows
 from starloom.sources.warehouse import Warehouse
-from tests.support import item, raw_frame, rows_of, stored_files
+from tests.support import crash_after, item, raw_frame, rows_of, stored_files
 
 EDGE_CASES = [
     item(order, at, customer_id=customer, product_id=product, seller_id=seller, customer_city=city, price=float(price))
@@ -110,6 +110,42 @@ def test_a_retry_repairs_a_refresh_that_stopped_halfway(spark, loaded):
     assert contents(loaded) == contents(undisturbed) and loaded.table_names() == sorted(STAR_TABLES)
 
 
+@pytest.mark.parametrize("rows", [RENUMBERING, []], ids=["odd rows", "no rows"])
+def test_a_restart_builds_each_table_once_and_equals_an_undisturbed_refresh(spark, loaded, monkeypatch, caplog, rows):
+    raw, undisturbed, staged, stage = raw_frame(spark, rows), Warehouse.scratch(spark), [], Warehouse.stage
+
+    def recording(warehouse, table, rows):
+        staged.append(table)
+        return stage(warehouse, table, rows)
+
+    rebuild_star(undisturbed, raw)
+    monkeypatch.setattr(Warehouse, "stage", recording)
+    rehearse_restart(loaded, raw, stop_after="dim_customer")
+    assert "stopped after replacing dim_customer" in caplog.text
+    assert contents(loaded) == contents(undisturbed) and loaded.table_names() == sorted(STAR_TABLES)
+    assert sorted(staged) == sorted(STAR_TABLES)
+
+
+@pytest.mark.parametrize("step, calls", [("create_table", 5), ("mark_staged", 2), ("_rename", 3), ("_rename", 4)])
+def test_a_retry_under_the_same_load_id_repairs_any_crash(spark, loaded, step, calls):
+    raw = raw_frame(spark, RENUMBERING)
+    with crash_after(Warehouse, step, calls):
+        rebuild_star(loaded, raw, "tonight")
+    counts = dict(rebuild_star(loaded, raw, "tonight").collect())
+    assert counts == EDGE_COUNTS | {"dim_date": 6, "dim_customer": 6, "fact_sales": 10}
+    assert mismatches(loaded, raw) == 0 and loaded.table_names() == sorted(STAR_TABLES)
+
+
+def test_a_retry_builds_anew_if_another_load_came_between(spark, loaded):
+    raw = raw_frame(spark, RENUMBERING)
+    with crash_after(Warehouse, "swap_in", 2):
+        rebuild_star(loaded, raw, "tonight")
+    load_tables(loaded, raw_frame(spark, EDGE_CASES), ["dim_customer"])
+    rebuild_star(loaded, raw, "tonight")
+    assert mismatches(loaded, raw) == 0
+    assert dict(rebuild_star(loaded, raw_frame(spark, EDGE_CASES), "tomorrow").collect()) == EDGE_COUNTS
+
+
 def test_nightly_load_repeats_exactly_and_stops_at_an_empty_extract(spark, loaded, tmp_path):
     source, location = str(tmp_path / "delivery"), str(tmp_path / "warehouse")
     land_rows(raw_frame(spark, EDGE_CASES), source)
